@@ -95,7 +95,7 @@ def transitions(plays: DataFrame) -> DataFrame:
     """Each user's consecutive plays a -> b (ordered by viewed_at, then
     chapter_id) with a != b, counted per (src, dst)."""
     bucket = F.date_trunc("hour", "viewed_at")
-    nxt = next_in_order(plays, "user_id", bucket, ["viewed_at", "chapter_id"], "chapter_id", "_next")
-    return (nxt.where(F.col("_next").isNotNull() & (F.col("_next") != F.col("chapter_id")))
-            .groupBy(F.col("chapter_id").alias("src"), F.col("_next").alias("dst"))
+    nxt = next_in_order(plays, "user_id", bucket, ["viewed_at", "chapter_id"], "chapter_id", "next_chapter")
+    return (nxt.where(F.col("next_chapter").isNotNull() & (F.col("next_chapter") != F.col("chapter_id")))
+            .groupBy(F.col("chapter_id").alias("src"), F.col("next_chapter").alias("dst"))
             .agg(F.count(F.lit(1)).alias("weight")))
