@@ -9,7 +9,7 @@ recomputes at most the iterations since the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lectern.session import checkpoint_root
@@ -43,12 +43,21 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     return labels.withColumnRenamed("label", "group_id")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-             max_iterations: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             max_iterations: int = 300) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight). Nodes are every src
     and dst. rank(v) = (1-d)/N + d * (sum over in-edges of rank(u) * w/out(u)
     + dangling rank / N); ranks sum to 1. Iterates until the largest relative
-    change of any node is below ``tolerance``."""
+    change of any node is below ``tolerance`` (the distance to the fixed point
+    is then within about tolerance / (1 - d)).
+
+    Each iteration runs one job, the checkpoint of the partial ranks ``(1-d)/N + d * inflow``
+    (one join and one partial aggregate); an observation on that same job
+    returns their sum S and the largest change. Rank mass that dangling nodes
+    would spread evenly equals 1 - S, so it is added as the scalar (1 - S)/N
+    instead of a second pass over the nodes. The partial ranks are
+    checkpointed every iteration, which keeps each iteration's plan the same
+    size and bounds recomputation after a lost executor to one iteration."""
     spark = edges.sparkSession
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -57,25 +66,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = _cut(nodes.join(has_out, "node", "left")
-                 .select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"),
-                         F.lit(1.0 / n).alias("rank")))
-    for i in range(max_iterations):
-        dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", "_has_out", "rank",
-                       (F.lit((1 - damping) / n) +
-                        F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
-                       .alias("_new")))
-        new = new.select("node", "_has_out", F.col("_new").alias("rank"),
-                         (F.abs(F.col("_new") - F.col("rank")) / F.col("_new")).alias("_delta"))
-        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.max("_delta")).first()[0]
-        ranks.unpersist()
-        ranks = new.drop("_delta")
-        if delta is not None and delta < tolerance:
+    base = (1 - damping) / n
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_last"))
+    for _ in range(max_iterations):
+        inflow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
+        partial = (ranks.select("node", "_last").join(inflow, "node", "left")
+                   .select("node", "_last", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+                           .alias("_partial")))
+        watch = Observation()
+        partial = _cut(partial.observe(
+            watch, F.sum("_partial").alias("s"),
+            F.max(F.abs(F.col("_partial") - F.col("_last")) / F.col("_partial")).alias("delta")))
+        stats = watch.get
+        spread = (1.0 - stats["s"]) / n
+        ranks = partial.select("node", (F.col("_partial") + F.lit(spread)).alias("rank"),
+                               F.col("_partial").alias("_last"))
+        if stats["delta"] is not None and stats["delta"] < tolerance:
             break
     return ranks.select("node", "rank")
