@@ -191,3 +191,21 @@ def weekly_course_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     titles = t.courses.select("course_id", "title").distinct()
     return (weekly_scores(t.chapter_views, t.chapters).join(titles, "course_id")
             .select("week", "course_id", "title", "total_score"))
+
+
+def progress_merge(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-01 00:00:00",
+                   work: str | None = None) -> DataFrame:
+    """Build the progress table from plays that arrived before ``cutoff``,
+    store it, merge the plays from ``cutoff`` on into a new version, and
+    return the merged progress rows."""
+    from lectern.operators.merge import merge_progress, progress_state
+    work = work or scratch_path(spark, "progress-merge")
+    t = Tables(spark, base_dir)
+    arrived = F.col("ingested_at") < F.to_timestamp_ntz(F.lit(cutoff))
+    progress_state(t.chapter_views.where(arrived), t.chapters) \
+        .write.mode("overwrite").parquet(f"{work}/v0")
+    existing = spark.read.parquet(f"{work}/v0")
+    merge_progress(existing, t.chapter_views.where(~arrived), t.chapters) \
+        .write.mode("overwrite").parquet(f"{work}/v1")
+    return spark.read.parquet(f"{work}/v1").select(
+        "course_id", "user_id", "viewed", "total", "percent", "score")

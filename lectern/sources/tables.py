@@ -77,3 +77,16 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its Parquet files, with the declared
+    schema. A folder of files is streamed file by file as files land; a table
+    stored as one file is addressed through a one-file pattern (the file
+    source watches patterns and folders, not single files)."""
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
