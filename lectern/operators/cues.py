@@ -30,11 +30,14 @@ def cues(subtitles: DataFrame) -> DataFrame:
     lines = subtitles.select("course_id", "file", "line_no", "line")
     is_time = F.col("line").rlike(TIME_LINE_PATTERN)
     marked = lines.withColumn(
-        "_anchor", F.when(is_time, F.col("line_no")).when(F.col("line") == "", F.lit(-1)))
+        "_anchor", F.when(is_time, F.col("line_no") * 2 + 1).when(F.col("line") == "", F.col("line_no") * 2))
     bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
-    owned = carry_forward(marked, "file", bucket, ["line_no"], "_anchor", "_cue")
-    text = (owned.where(F.col("_anchor").isNull() & (F.col("_cue") > 0))
-            .groupBy("file", F.col("_cue").alias("line_no"))
+    # The anchor of a line is the last time line or empty line at or before
+    # it, coded as 2 * line_no plus 1 for a time line: the running maximum
+    # finds the latest anchor and its parity says which kind it is.
+    owned = carry_forward(marked, "file", bucket, "line_no", "_anchor", "_last")
+    text = (owned.where(F.col("_anchor").isNull() & (F.pmod(F.col("_last"), F.lit(2)) == 1))
+            .groupBy("file", F.floor(F.col("_last") / 2).cast("bigint").alias("line_no"))
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                           lambda s: s.getField("line")), "\n").alias("text")))
     times = lines.where(is_time).select(

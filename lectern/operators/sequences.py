@@ -53,21 +53,21 @@ def next_in_order(df: DataFrame, key: str, bucket: Column, order: list[str],
             .drop("_bucket", "_next", "_last", "_carry"))
 
 
-def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[str],
+def carry_forward(df: DataFrame, key: str, bucket: Column, order: str,
                   value: str, out: str) -> DataFrame:
-    """Add ``out`` = the last non-null ``value`` at or before each row of the
-    same ``key`` in ``order``."""
+    """Add ``out`` = the greatest non-null ``value`` among rows of the same
+    ``key`` at or before each row in ``order`` (rows tied in ``order``
+    included). For values that never decrease along ``order`` -- session
+    start times, anchor line numbers -- this is the latest value so far, and
+    tied rows always agree."""
     b = df.withColumn("_bucket", bucket)
-    w_run = (Window.partitionBy(key, "_bucket").orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_run", F.last(value, ignorenulls=True).over(w_run))
-    marks = (b.where(F.col(value).isNotNull()).groupBy(key, "_bucket")
-             .agg(F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-                  .getField("_v").alias("_mark")))
-    buckets = b.select(key, "_bucket").distinct().join(marks, [key, "_bucket"], "left")
+    w_run = (Window.partitionBy(key, "_bucket").orderBy(order)
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn("_run", F.max(value).over(w_run))
+    marks = b.groupBy(key, "_bucket").agg(F.max(value).alias("_mark"))
     w_b = (Window.partitionBy(key).orderBy("_bucket")
            .rowsBetween(Window.unboundedPreceding, -1))
-    carry = buckets.select(key, "_bucket", F.last("_mark", ignorenulls=True).over(w_b).alias("_carry"))
+    carry = marks.select(key, "_bucket", F.max("_mark").over(w_b).alias("_carry"))
     return (b.join(carry, [key, "_bucket"])
             .withColumn(out, F.coalesce(F.col("_run"), F.col("_carry")))
             .drop("_bucket", "_run", "_carry"))
@@ -84,7 +84,7 @@ def sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "_start", F.when(F.col("_prev_at").isNull() |
                          (F.col("viewed_at") > F.col("_prev_at") + F.expr(f"INTERVAL {gap_minutes} MINUTES")),
                          F.col("viewed_at")))
-    tagged = carry_forward(starts, "user_id", bucket, order, "_start", "session_start")
+    tagged = carry_forward(starts, "user_id", bucket, "viewed_at", "_start", "session_start")
     return (tagged.groupBy("user_id", "session_start")
             .agg(F.max("viewed_at").alias("session_end"),
                  F.count(F.lit(1)).alias("plays"),
