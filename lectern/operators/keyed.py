@@ -68,3 +68,41 @@ def global_position(df: DataFrame, order_cols: list, name: str = "position") ->
     return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
             .drop("_part", "_mid", "_first", "_offset"))
+
+
+def pairs_within_groups(df: DataFrame, group: str, item: str, weight: str | None = None,
+                        chunk: int = 256) -> DataFrame:
+    """Every unordered pair of distinct items that share a group, once per
+    group: (group, item_a, item_b[, weight_a, weight_b]) with item_a < item_b.
+    ``df`` holds one row per (group, item).
+
+    A plain self-join on the group makes every pair of a large group in one
+    task. Here each group of k items is cut into ceil(k / ``chunk``) chunks
+    by a hash of the item, every row is copied to each chunk pair it belongs
+    to, and the join key is (group, chunk pair) -- so no task ever pairs
+    more than ``chunk`` x ``chunk`` rows, however large the group."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    cols = [group, item] + ([weight] if weight else [])
+    d = (df.select(*cols).join(sizes, group)
+         .withColumn("_nb", F.ceil(F.col("_k") / F.lit(chunk)).cast("int"))
+         .withColumn("_c", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")).cast("int")))
+    # A row of chunk c is the low side of pairs (c, c..nb-1) and the high
+    # side of pairs (0..c, c).
+    low = d.select(group, F.col("_c").alias("_lo"),
+                   F.explode(F.sequence(F.col("_c"), F.col("_nb") - 1)).alias("_hi"),
+                   F.col(item).alias("_a"), *([F.col(weight).alias("_wa")] if weight else []))
+    high = d.select(group, F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_lo"),
+                    F.col("_c").alias("_hi"),
+                    F.col(item).alias("_b"), *([F.col(weight).alias("_wb")] if weight else []))
+    joined = low.join(high, [group, "_lo", "_hi"])
+    # Inside one chunk both orders meet; across chunks each pair meets once.
+    keep = F.when(F.col("_lo") == F.col("_hi"), F.col("_a") < F.col("_b")).otherwise(
+        F.col("_a") != F.col("_b"))
+    a_first = F.col("_a") < F.col("_b")
+    out = joined.where(keep).select(
+        group,
+        F.when(a_first, F.col("_a")).otherwise(F.col("_b")).alias(f"{item}_a"),
+        F.when(a_first, F.col("_b")).otherwise(F.col("_a")).alias(f"{item}_b"),
+        *([F.when(a_first, F.col("_wa")).otherwise(F.col("_wb")).alias(f"{weight}_a"),
+           F.when(a_first, F.col("_wb")).otherwise(F.col("_wa")).alias(f"{weight}_b")] if weight else []))
+    return out

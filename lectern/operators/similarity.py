@@ -1,9 +1,10 @@
 """Course vocabulary vectors: tf-idf distinctive words and cosine similarity.
 
 A course's vector is its per-word occurrence counts. The cosine of two
-courses is computed from the sparse vectors by a join on the word and a
-per-pair partial aggregate of products, with the norms joined afterwards; the
-top five per course are cut with a window group limit.
+courses is computed from the sparse vectors: course pairs sharing a word are
+made per word in bounded chunks (a word used by every course is spread over
+many tasks), products are summed per pair with a partial aggregate, and the
+norms are joined afterwards; the top five per course are cut per course.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.operators.keyed import pairs_within_groups
 from lectern.operators.words import top_words_per_group
 
 
@@ -36,11 +38,12 @@ def cosine_top_k(counts: DataFrame, k: int = 5) -> DataFrame:
     """For each course, the ``k`` other courses with the highest cosine
     similarity of word-count vectors (ties by other id), similarity > 0."""
     norms = counts.groupBy("course_id").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_norm"))
-    a = counts.select(F.col("course_id").alias("course_id"), "word", F.col("n").alias("_na"))
-    b = counts.select(F.col("course_id").alias("other_course_id"), "word", F.col("n").alias("_nb"))
-    dots = (a.join(b, "word").where(F.col("course_id") != F.col("other_course_id"))
-            .groupBy("course_id", "other_course_id")
-            .agg(F.sum(F.col("_na") * F.col("_nb")).alias("_dot")))
+    half = (pairs_within_groups(counts, "word", "course_id", "n")
+            .groupBy("course_id_a", "course_id_b")
+            .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("_dot")))
+    dots = (half.select(F.col("course_id_a").alias("course_id"), F.col("course_id_b").alias("other_course_id"), "_dot")
+            .unionByName(half.select(F.col("course_id_b").alias("course_id"),
+                                     F.col("course_id_a").alias("other_course_id"), "_dot")))
     na = norms.select("course_id", F.col("_norm").alias("_n1"))
     nb = norms.select(F.col("course_id").alias("other_course_id"), F.col("_norm").alias("_n2"))
     sims = (dots.join(na, "course_id").join(nb, "other_course_id")

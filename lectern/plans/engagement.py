@@ -162,14 +162,17 @@ def course_dropoff_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def co_viewed_courses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unordered pairs of courses with at least one common viewer and how many."""
+    """Unordered pairs of courses with at least one common viewer and how
+    many. Course pairs are made per viewer in bounded chunks, so a viewer who
+    played every course is spread over many tasks."""
     t = Tables(spark, base_dir)
+    from lectern.operators.keyed import pairs_within_groups
     pairs = (eng.viewed_per_course_user(eng.views_with_course(t.chapter_views, t.chapters))
              .select("user_id", "course_id"))
-    a = pairs.select("user_id", F.col("course_id").alias("course_a"))
-    b = pairs.select("user_id", F.col("course_id").alias("course_b"))
-    return (a.join(b, "user_id").where(F.col("course_a") < F.col("course_b"))
-            .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("shared_viewers")))
+    return (pairs_within_groups(pairs, "user_id", "course_id")
+            .groupBy("course_id_a", "course_id_b").agg(F.count(F.lit(1)).alias("shared_viewers"))
+            .select(F.col("course_id_a").alias("course_a"), F.col("course_id_b").alias("course_b"),
+                    "shared_viewers"))
 
 
 def course_viewer_groups(spark: SparkSession, base_dir: str) -> DataFrame:

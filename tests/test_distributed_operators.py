@@ -150,3 +150,17 @@ def test_heavy_hitters_bounds(spark):
     for w, est in got.items():
         assert abs(est - true[w]) <= 0.001 * total * 5
         assert est <= true[w]
+
+
+def test_pairs_within_groups_makes_each_pair_once(spark):
+    from lectern.operators.keyed import pairs_within_groups
+    rnd = random.Random(8)
+    rows = {(g, rnd.randint(0, 300)) for g in range(6) for _ in range(rnd.choice([1, 5, 40, 400]))}
+    rows |= {(99, i) for i in range(700)}  # one very large group
+    df = spark.createDataFrame(sorted(rows), "g bigint, item bigint")
+    got = sorted((r.g, r.item_a, r.item_b) for r in pairs_within_groups(df, "g", "item", chunk=64).collect())
+    by_group = {}
+    for g, i in rows:
+        by_group.setdefault(g, []).append(i)
+    want = sorted((g, a, b) for g, items in by_group.items() for a in items for b in items if a < b)
+    assert got == want
