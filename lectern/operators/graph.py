@@ -9,7 +9,7 @@ recomputes at most the iterations since the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.session import checkpoint_root
@@ -51,9 +51,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     change of any node is below ``tolerance`` (the distance to the fixed point
     is then within about tolerance / (1 - d)).
 
-    Each iteration runs one job, the checkpoint of the partial ranks ``(1-d)/N + d * inflow``
-    (one join and one partial aggregate); an observation on that same job
-    returns their sum S and the largest change. Rank mass that dangling nodes
+    Each iteration checkpoints the partial ranks ``(1-d)/N + d * inflow``
+    (one join and one partial aggregate) and reads back, from the
+    checkpointed rows, their sum S and the largest change. Rank mass that dangling nodes
     would spread evenly equals 1 - S, so it is added as the scalar (1 - S)/N
     instead of a second pass over the nodes. The partial ranks are
     checkpointed every iteration, which keeps each iteration's plan the same
@@ -74,11 +74,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         partial = (ranks.select("node", "_last").join(inflow, "node", "left")
                    .select("node", "_last", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                            .alias("_partial")))
-        watch = Observation()
-        partial = _cut(partial.observe(
-            watch, F.sum("_partial").alias("s"),
-            F.max(F.abs(F.col("_partial") - F.col("_last")) / F.col("_partial")).alias("delta")))
-        stats = watch.get
+        partial = _cut(partial)
+        stats = partial.agg(
+            F.sum("_partial").alias("s"),
+            F.max(F.abs(F.col("_partial") - F.col("_last")) / F.col("_partial")).alias("delta")).first()
         spread = (1.0 - stats["s"]) / n
         ranks = partial.select("node", (F.col("_partial") + F.lit(spread)).alias("rank"),
                                F.col("_partial").alias("_last"))
