@@ -7,28 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+
 
 def read_text_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
-    """One row per line, blank lines kept, line breaks removed."""
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])) \
-        .text(path).withColumnRenamed("value", column)
+    """One row per line of the text files under ``path`` (a file, folder or
+    pattern): blank lines kept, lines split at line feeds only, so a
+    carriage return inside a line is data."""
+    return (spark.read.schema(T.StructType([T.StructField("value", T.StringType())]))
+            .option("lineSep", "\n").text(path).withColumnRenamed("value", column))
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """A stop-word file: one verbatim word per line, repeats collapsed."""
+    """A stop-word file: one verbatim word per line (not trimmed, not
+    case-folded), repeats collapsed."""
     return read_text_lines(spark, path, "word").distinct()
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = ",", keep_source: bool = False) -> DataFrame:
-    """Bare delimited text: each line split at every ``sep``; quotes are
-    ordinary characters, extra fields are ignored and fields are not trimmed.
-    Fields are cast to ``schema`` with a null for a value that does not fit
-    (use ``lectern.sources.exports`` for a validating reader that keeps bad
-    lines aside)."""
-    raw = spark.read.text(path)
-    if keep_source:
-        raw = raw.withColumn("file", F.input_file_name())
-    cols = [F.expr(f"try_cast(get(split(value, '{sep}', -1), {i}) AS {f.dataType.simpleString()})")
-            .alias(f.name) for i, f in enumerate(schema.fields)]
-    return raw.select(*(["file"] if keep_source else []), *cols)
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   strict: bool = True) -> DataFrame:
+    """Bare delimited text with an explicit schema: each line is split at
+    every ``sep``; quotes are ordinary characters, fields are not trimmed and
+    fields past the schema are ignored. Integer fields must be plain base-10
+    digits with an optional minus. With ``strict``, a line whose
+    non-nullable field is missing or unreadable fails the job with the line
+    in the message; otherwise such a field reads as null."""
+    raw = read_text_lines(spark, path, "_line")
+    parts = F.split(F.col("_line"), _quote(sep), -1)
+    cols = []
+    for i, field in enumerate(schema.fields):
+        piece = F.get(parts, i)
+        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
+            value = F.when(piece.rlike(INTEGER_PATTERN), piece.try_cast(field.dataType))
+        else:
+            value = piece.cast(field.dataType)
+        if strict and not field.nullable:
+            message = F.concat(F.lit(f"unreadable {field.name} in line: "), F.col("_line"))
+            value = F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+        cols.append(value.alias(field.name))
+    return raw.select(*cols)
+
+
+def _quote(sep: str) -> str:
+    special = set("\\^$.|?*+()[]{}")
+    return "".join("\\" + ch if ch in special else ch for ch in sep)
