@@ -63,3 +63,12 @@ def test_ranking_and_keywords_round_trip_through_files(spark, sf001, workdir):
     got = files.keyword_ranking_from_files(spark, f"{workdir}/subs", f"{workdir}/stop")
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in words.keyword_ranking(spark, sf001).collect()]
     assert files.file_tokens(spark, f"{workdir}/subs").count() == words.subtitle_tokens(spark, sf001).count()
+
+
+def test_in_memory_inputs(spark):
+    from lectern.sources.memory import from_pairs, from_values
+    from lectern.operators.numeric import summarize
+    nums = from_values(spark, [35, 12, 90, 20], "number", "int")
+    assert tuple(summarize(nums).first()) == (157, 4, 4)
+    views = from_pairs(spark, [(14, 96), (13, 96), (13, 96)], "user_id", "chapter_id")
+    assert views.distinct().count() == 2
