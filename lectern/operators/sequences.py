@@ -73,18 +73,39 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: str,
             .drop("_bucket", "_run", "_carry"))
 
 
-def sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | None = None) -> DataFrame:
     """Group each user's plays into sessions: a play more than ``gap_minutes``
     after the user's previous play starts a new session. Input columns:
-    user_id, chapter_id, viewed_at (non-null). One row per session."""
-    bucket = F.date_trunc("hour", "viewed_at")
-    order = ["viewed_at", "chapter_id"]
-    with_prev = previous_in_order(plays, "user_id", bucket, order, "viewed_at", "_prev_at")
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_at").isNull() |
-                         (F.col("viewed_at") > F.col("_prev_at") + F.expr(f"INTERVAL {gap_minutes} MINUTES")),
-                         F.col("viewed_at")))
-    tagged = carry_forward(starts, "user_id", bucket, "viewed_at", "_start", "session_start")
+    user_id, chapter_id, viewed_at (non-null); with ``distinct_on``, rows
+    equal on those columns count once. One row per session.
+
+    One shuffle places every (user, hour) bucket in one task; exact
+    repeats are dropped, the in-bucket gaps found and the bucket summaries
+    taken on that same partitioning. Only the small per-bucket rows move
+    again, to pass the previous bucket's last play and the latest session
+    start forward along each user's buckets."""
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    base = plays.withColumn("_bucket", F.date_trunc("hour", "viewed_at")).repartition("user_id", "_bucket")
+    if distinct_on:
+        # _bucket follows from viewed_at; keeping it in the key lets the
+        # deduplication run on the (user, bucket) partitioning.
+        base = base.dropDuplicates(list(distinct_on) + ["_bucket"])
+    base = base.select("user_id", "_bucket", "chapter_id", "viewed_at")
+    by_user = Window.partitionBy("user_id").orderBy("_bucket")
+    bucket_edges = (base.groupBy("user_id", "_bucket").agg(F.max("viewed_at").alias("_last"))
+                    .select("user_id", "_bucket", F.lag("_last").over(by_user).alias("_prev_last")))
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("viewed_at")
+    rows = (base.join(bucket_edges, ["user_id", "_bucket"])
+            .withColumn("_prev", F.coalesce(F.lag("viewed_at").over(in_bucket), F.col("_prev_last")))
+            .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("viewed_at") > F.col("_prev") + gap),
+                                         F.col("viewed_at")))
+            .withColumn("_run", F.max("_start").over(
+                in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
+    carried = (rows.groupBy("user_id", "_bucket").agg(F.max("_start").alias("_mark"))
+               .select("user_id", "_bucket", F.max("_mark").over(
+                   by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    tagged = rows.join(carried, ["user_id", "_bucket"]).select(
+        "user_id", "chapter_id", "viewed_at", F.coalesce("_run", "_carry").alias("session_start"))
     return (tagged.groupBy("user_id", "session_start")
             .agg(F.max("viewed_at").alias("session_end"),
                  F.count(F.lit(1)).alias("plays"),

@@ -52,8 +52,12 @@ def _timed_plays(spark, base_dir) -> DataFrame:
 
 
 def viewing_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each user's plays grouped into sessions split by more than 30 idle minutes."""
-    return sessions(_timed_plays(spark, base_dir), gap_minutes)
+    """Each user's plays grouped into sessions split by more than 30 idle
+    minutes; exact repeated rows count once."""
+    v = Tables(spark, base_dir).chapter_views
+    plays = v.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() &
+                    F.col("viewed_at").isNotNull())
+    return sessions(plays, gap_minutes, distinct_on=["user_id", "chapter_id", "viewed_at", "ingested_at"])
 
 
 def chapter_transition_rank(spark: SparkSession, base_dir: str, damping: float = 0.85,
