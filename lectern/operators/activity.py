@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.scoring import percent, score_band
+from lectern.functions.times import seconds_between, week_start
 from lectern.operators.engagement import chapter_counts, chapter_courses
 
 LATE_SECONDS = 3600
 
 
-def seconds_between(later: str, earlier: str):
-    """later - earlier in (fractional) seconds for timestamp_ntz columns."""
-    return (F.unix_micros(F.col(later).cast("timestamp")) -
-            F.unix_micros(F.col(earlier).cast("timestamp"))) / 1e6
-
-
 def timed(views: DataFrame) -> DataFrame:
     return views.where(F.col("viewed_at").isNotNull())
 
@@ -66,7 +61,7 @@ def first_views(views: DataFrame) -> DataFrame:
 def weekly_scores(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per ISO week (its Monday), course and user: the completion score of
     that week's distinct views alone; summed per (week, course)."""
-    week = F.date_trunc("week", "viewed_at").cast("date")
+    week = week_start("viewed_at")
     v = (timed(views).where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
          .select(week.alias("week"), "user_id", "chapter_id").distinct()
          .join(chapter_courses(chapters), "chapter_id"))

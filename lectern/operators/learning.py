@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.scoring import percent
+from lectern.functions.times import seconds_between
 
 
 def hashed_tfidf_vectors(counts: DataFrame, dim: int = 2048) -> DataFrame:
@@ -70,8 +70,7 @@ def viewer_features(plays: DataFrame, progress: DataFrame, sessions: DataFrame)
     s = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("plays").alias("plays_per_session"),
-        F.avg((F.unix_micros(F.col("session_end").cast("timestamp")) -
-               F.unix_micros(F.col("session_start").cast("timestamp"))) / 6e7).alias("session_minutes"))
+        F.avg(seconds_between("session_end", "session_start") / 60).alias("session_minutes"))
     return (p.join(c, "user_id", "left").join(s, "user_id", "left")
             .fillna(0, ["courses", "mean_percent", "completed", "sessions", "plays_per_session",
                         "session_minutes"]))
@@ -110,8 +109,7 @@ def early_play_features(plays: DataFrame, chapters: DataFrame, first_plays: int
     feats = early.groupBy("course_id", "user_id").agg(
         F.count_distinct("chapter_id").alias("early_chapters"),
         F.min_by("chapter_id", "_r").alias("_opening"),
-        ((F.unix_micros(F.max("viewed_at").cast("timestamp")) -
-          F.unix_micros(F.min("viewed_at").cast("timestamp"))) / 3.6e9).alias("early_hours"))
+        (seconds_between(F.max("viewed_at"), F.min("viewed_at")) / 3600).alias("early_hours"))
     final = (v.select("course_id", "user_id", "chapter_id").distinct()
              .groupBy("course_id", "user_id").agg(F.count(F.lit(1)).alias("viewed")))
     return (feats.join(first_chapter, "course_id").join(final, ["course_id", "user_id"])

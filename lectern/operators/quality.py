@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.activity import seconds_between
+from lectern.functions.times import seconds_between
 
 
 def _unpivot(row: DataFrame, names: list[str]) -> DataFrame:

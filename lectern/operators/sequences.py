@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.times import hour_start
+
 
 def previous_in_order(df: DataFrame, key: str, bucket: Column, order: list[str],
                       value: str, out: str) -> DataFrame:
@@ -85,7 +87,7 @@ def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | N
     again, to pass the previous bucket's last play and the latest session
     start forward along each user's buckets."""
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    base = plays.withColumn("_bucket", F.date_trunc("hour", "viewed_at")).repartition("user_id", "_bucket")
+    base = plays.withColumn("_bucket", hour_start("viewed_at")).repartition("user_id", "_bucket")
     if distinct_on:
         # _bucket follows from viewed_at; keeping it in the key lets the
         # deduplication run on the (user, bucket) partitioning.
@@ -115,7 +117,7 @@ def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | N
 def transitions(plays: DataFrame) -> DataFrame:
     """Each user's consecutive plays a -> b (ordered by viewed_at, then
     chapter_id) with a != b, counted per (src, dst)."""
-    bucket = F.date_trunc("hour", "viewed_at")
+    bucket = hour_start("viewed_at")
     nxt = next_in_order(plays, "user_id", bucket, ["viewed_at", "chapter_id"], "chapter_id", "next_chapter")
     return (nxt.where(F.col("next_chapter").isNotNull() & (F.col("next_chapter") != F.col("chapter_id")))
             .groupBy(F.col("chapter_id").alias("src"), F.col("next_chapter").alias("dst"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.scoring import percent, score_band
+from lectern.functions.times import hour_start
 from lectern.operators.engagement import chapter_counts
 from lectern.session import scratch_path
 from lectern.sources.tables import Tables, stream_table
@@ -54,7 +55,7 @@ def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay
     A play is on time when it arrives at most ``close_after_minutes`` after
     the end of its viewed_at hour (when that hour closes), late otherwise."""
     rows = _deduplicated(plays.where(F.col("viewed_at").isNotNull()), resend_delay)
-    start = F.date_trunc("hour", "viewed_at").cast("timestamp_ntz")
+    start = hour_start("viewed_at")
     tagged = rows.select(start.alias("window_start"), "user_id", "ingested_at").withColumn(
         "_late", F.col("ingested_at") > F.col("window_start") +
         F.expr(f"INTERVAL {60 + close_after_minutes} MINUTES"))
