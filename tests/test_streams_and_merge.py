@@ -83,3 +83,43 @@ def test_merge_is_exact_and_idempotent(spark, sf001):
     cols = ["course_id", "user_id", "viewed", "total", "percent", "score"]
     assert rows_of(once.select(cols)) == rows_of(course_progress(views, chapters))
     assert rows_of(twice.select(cols)) == rows_of(once.select(cols))
+
+
+def test_log_minutes_and_error_windows_over_several_batches(spark, workdir):
+    from lectern.sources.tables import SCHEMAS
+    from lectern.streaming import logs as SL
+    from lectern.operators.logs import level_counts
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    split_table(src, "app_logs", f"{workdir}/landing", 4)
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["app_logs"]).option("maxFilesPerTrigger", "1") \
+            .parquet(f"{workdir}/landing")
+    SL.level_minutes(stream(), f"{workdir}/minutes", f"{workdir}/ckpt1")
+    got = latest_per_key(read_batches(spark, f"{workdir}/minutes"), ["window_start", "level"])
+    logs = spark.read.parquet(f"{src}/app_logs.parquet")
+    minute = F.make_timestamp_ntz(F.year("received_at"), F.month("received_at"), F.dayofmonth("received_at"),
+                                  F.hour("received_at"), F.minute("received_at"), F.lit(0))
+    want = level_counts(logs, [minute.alias("window_start")]).select("window_start", "level", "line_count")
+    assert rows_of(got) == rows_of(want)
+    SL.error_windows(stream(), f"{workdir}/errors", f"{workdir}/ckpt2")
+    got = latest_per_key(read_batches(spark, f"{workdir}/errors"), ["host", "window_start"])
+    assert got.agg(F.sum("error_lines")).first()[0] == logs.where(
+        F.substring_index("line", ":", 1).isin("ERROR", "FATAL")).count()
+
+
+def test_views_per_hour_over_several_batches(spark, workdir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    split_table(src, "chapter_views", f"{workdir}/landing", 5)
+    SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
+    got = SV.hourly_report(read_batches(spark, f"{workdir}/out"))
+    views = spark.read.parquet(f"{src}/chapter_views.parquet").where("viewed_at IS NOT NULL").distinct()
+    start = F.make_timestamp_ntz(F.year("viewed_at"), F.month("viewed_at"), F.dayofmonth("viewed_at"),
+                                 F.hour("viewed_at"), F.lit(0), F.lit(0))
+    late = F.col("ingested_at") > F.col("window_start") + F.expr("INTERVAL 2 HOURS")
+    want = (views.withColumn("window_start", start).groupBy("window_start").agg(
+        F.count(F.when(~late, 1)).alias("plays"), F.count(F.when(late, 1)).alias("late_plays"),
+        F.count_distinct(F.when(~late, F.col("user_id"))).alias("viewers"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                "plays", "late_plays", "viewers"))
+    assert rows_of(got) == rows_of(want)
