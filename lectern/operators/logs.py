@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.text import log_level, log_message, split_all, split_tokens
+from lectern.functions.text import log_level, log_message, split_all
 
 # Levels a well-formed line may start with.
 LEVELS = ["INFO", "WARN", "ERROR", "DEBUG", "FATAL"]

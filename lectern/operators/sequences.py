@@ -42,9 +42,10 @@ def next_in_order(df: DataFrame, key: str, bucket: Column, order: list[str],
     ``order`` (null for the last row)."""
     b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
-    w_in_desc = Window.partitionBy(key, "_bucket").orderBy(*[F.desc(c) for c in order])
+    # Both functions share one window (one sort), so tied rows agree on
+    # which of them is last.
     b = b.withColumn("_next", F.lead(value).over(w_in)).withColumn(
-        "_last", F.row_number().over(w_in_desc) == 1)
+        "_last", F.lead(F.lit(1)).over(w_in).isNull())
     first_of_bucket = (b.groupBy(key, "_bucket")
                        .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
                             .alias("_head")))

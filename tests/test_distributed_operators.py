@@ -164,3 +164,23 @@ def test_pairs_within_groups_makes_each_pair_once(spark):
         by_group.setdefault(g, []).append(i)
     want = sorted((g, a, b) for g, items in by_group.items() for a in items for b in items if a < b)
     assert got == want
+
+
+def test_previous_and_next_in_order_match_brute_force(spark):
+    from lectern.operators.sequences import next_in_order, previous_in_order
+    from lectern.functions.times import hour_start
+    rows = sorted({(u, c, t) for u, c, t in made_up_plays(1500, 6)})
+    df = spark.createDataFrame(rows, "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz")
+    order = ["viewed_at", "chapter_id"]
+    prev = previous_in_order(df, "user_id", hour_start("viewed_at"), order, "chapter_id", "prev")
+    nxt = next_in_order(df, "user_id", hour_start("viewed_at"), order, "chapter_id", "next")
+    got_prev = {(r.user_id, r.viewed_at, r.chapter_id): r.prev for r in prev.collect()}
+    got_next = {(r.user_id, r.viewed_at, r.chapter_id): r.next for r in nxt.collect()}
+    by_user = {}
+    for u, c, t in rows:
+        by_user.setdefault(u, []).append((t, c))
+    for u, plays in by_user.items():
+        plays.sort()
+        for i, (t, c) in enumerate(plays):
+            assert got_prev[(u, t, c)] == (plays[i - 1][1] if i else None)
+            assert got_next[(u, t, c)] == (plays[i + 1][1] if i + 1 < len(plays) else None)
