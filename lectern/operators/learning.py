@@ -47,6 +47,7 @@ def topic_clusters(counts: DataFrame, k: int = 8, dim: int = 2048, seed: int = 7
     n = vectors.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="topic").fit(vectors)
+    vectors.unpersist()
     topics = model.transform(vectors).select("course_id", F.col("topic").cast("int"))
     share = counts.join(counts.groupBy("course_id").agg(F.sum("n").alias("_t")), "course_id") \
         .select("course_id", "word", (F.col("n") / F.col("_t")).alias("_s"))
@@ -90,6 +91,7 @@ def segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         .fit(assembled).transform(assembled).cache()
     n = scaled.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="_x", predictionCol="segment").fit(scaled)
+    scaled.unpersist()
     return model.transform(scaled).select("user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
 
 

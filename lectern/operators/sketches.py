@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.session import checkpoint_root
+
 
 def _summarise(counters: int):
     import pandas as pd
@@ -44,7 +46,10 @@ def heavy_hitters(word_rows: DataFrame, support: float = 0.01, counters: int = 2
     least ``support`` * T occurrences is reported and none with fewer than
     ``support`` * T - 2 * T / 2001."""
     summaries = word_rows.select("word").mapInPandas(_summarise(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).cache()
+    checkpoint_root(word_rows.sparkSession)
+    # The merged summary is small (at most counters rows per task); it is
+    # checkpointed so that the total and the filter read the same rows.
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).first()["count"] or 0
     threshold = support * total - total / (counters + 1)
     out = (merged.where(F.col("word").isNotNull() & (F.col("count") >= F.lit(threshold)))
