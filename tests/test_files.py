@@ -22,6 +22,7 @@ def write(path, text):
 
 
 def test_bare_csv_keeps_spaces_and_cuts_at_commas(spark, workdir):
+    # made-up title lines for the test
     write(f"{workdir}/t.csv", '1,A \n2,"B, c"\n3,x,y\n')
     got = [tuple(r) for r in read_delimited(spark, f"{workdir}/t.csv", TITLES).collect()]
     assert got == [(1, "A "), (2, '"B'), (3, "x")]
@@ -29,6 +30,7 @@ def test_bare_csv_keeps_spaces_and_cuts_at_commas(spark, workdir):
 
 @pytest.mark.parametrize("line", ["5,x", "6", " 7,1", "8,", "9,99999999999999999999"])
 def test_bad_required_fields_fail(spark, workdir, line):
+    # deliberately malformed lines, made up for the test
     write(f"{workdir}/p.csv", "1,2,2020\n" + line + "\n")
     with pytest.raises(PySparkException):
         read_delimited(spark, f"{workdir}/p.csv", PAIRS).collect()

@@ -61,6 +61,7 @@ def test_derive_stop_words(spark):
 
 
 def test_level_counts_and_report(spark):
+    # made-up log lines for the test
     lines = ["WARN: Tuesday 4 September 0405", "ERROR: Tuesday 4 September 0408",
              "FATAL: Wednesday 5 September 1632", "ERROR: Friday 7 September 1854",
              "WARN: Saturday 8 September 1942"]
@@ -75,6 +76,7 @@ def test_level_counts_and_report(spark):
 
 def test_event_time_rolls_back_a_year(spark):
     import datetime as dt
+    # made-up log rows for the test, one with a lower-case level
     logs = spark.createDataFrame([
         (dt.datetime(2026, 1, 1, 0, 5), "h", "INFO: Wednesday 31 December 2358 late"),
         (dt.datetime(2026, 1, 5, 0, 8), "h", "WARN: Monday 5 January 0008"),
