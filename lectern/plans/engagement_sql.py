@@ -127,3 +127,15 @@ tot AS (SELECT week, course_id, CAST(sum(score) AS BIGINT) AS total_score FROM s
 SELECT tot.week, tot.course_id, ti.title, tot.total_score
 FROM tot JOIN (SELECT DISTINCT course_id, title FROM courses) ti USING (course_id)"""
 
+
+# Connected components of the course graph (courses linked by a shared
+# viewer), by the transitive closure of the links.
+COURSE_VIEWER_GROUPS_SQL = f"""
+WITH RECURSIVE {PROGRESS_CTES},
+e AS (SELECT DISTINCT a.course_id AS src, b.course_id AS dst FROM p a JOIN p b USING (user_id)),
+r(course_id, reach) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT r.course_id, e.dst FROM r JOIN e ON r.reach = e.src),
+g AS (SELECT course_id, min(reach) AS group_id FROM r GROUP BY course_id)
+SELECT course_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""

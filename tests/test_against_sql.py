@@ -30,6 +30,7 @@ CASES = [
     (engagement.course_dropoff_funnel, engagement_sql.COURSE_DROPOFF_FUNNEL_SQL),
     (engagement.co_viewed_courses, engagement_sql.CO_VIEWED_COURSES_SQL),
     (engagement.weekly_course_ranking, engagement_sql.WEEKLY_COURSE_RANKING_SQL),
+    (engagement.course_viewer_groups, engagement_sql.COURSE_VIEWER_GROUPS_SQL),
     (engagement.progress_merge, engagement_sql.USER_COURSE_PROGRESS_SQL),
     (words.keyword_ranking, words_sql.KEYWORD_RANKING_SQL),
     (words.word_counts, words_sql.WORD_COUNTS_SQL),
