@@ -44,40 +44,49 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_iterations: int = 300) -> DataFrame:
+             max_iterations: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight). Nodes are every src
     and dst. rank(v) = (1-d)/N + d * (sum over in-edges of rank(u) * w/out(u)
     + dangling rank / N); ranks sum to 1. Iterates until the largest relative
     change of any node is below ``tolerance`` (the distance to the fixed point
-    is then within about tolerance / (1 - d)).
+    is then within about tolerance * d / (1 - d)).
 
-    Each iteration checkpoints the partial ranks ``(1-d)/N + d * inflow``
-    (one join and one partial aggregate) and reads back, from the
-    checkpointed rows, their sum S and the largest change. Rank mass that dangling nodes
-    would spread evenly equals 1 - S, so it is added as the scalar (1 - S)/N
-    instead of a second pass over the nodes. The partial ranks are
-    checkpointed every iteration, which keeps each iteration's plan the same
-    size and bounds recomputation after a lost executor to one iteration."""
+    Each node also gets a self row in the edge table, so one join of the
+    edges with the current ranks and one grouped aggregate give every node
+    its inflow and its previous value together; the current ranks appear
+    once per iteration, the plan grows linearly, and the partial ranks are
+    kept in memory between checkpoints. Rank mass that dangling nodes would
+    spread evenly equals 1 - S for S the sum of the partial ranks, so it is
+    added as the scalar (1 - S) / N. The driver reads S and the largest
+    change (one small job per iteration)."""
     spark = edges.sparkSession
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = _cut(e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
     nodes = _cut(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
+    flows = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                          F.lit(None).cast("double").alias("p"))
+    table = _cut(flows.unionByName(selves))
     base = (1 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_last"))
-    for _ in range(max_iterations):
-        inflow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        partial = (ranks.select("node", "_last").join(inflow, "node", "left")
-                   .select("node", "_last", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                           .alias("_partial")))
-        partial = _cut(partial)
+    held = None
+    for i in range(max_iterations):
+        joined = table.join(ranks.select(F.col("node").alias("src"), "rank", "_last"), "src")
+        partial = joined.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(base) + F.lit(damping) * F.coalesce(
+                F.sum(F.when(F.col("p").isNotNull(), F.col("rank") * F.col("p"))), F.lit(0.0)))
+            .alias("_partial"),
+            F.max(F.when(F.col("p").isNull(), F.col("_last"))).alias("_last"))
+        partial = _cut(partial) if (i + 1) % checkpoint_every == 0 else partial.persist()
         stats = partial.agg(
             F.sum("_partial").alias("s"),
             F.max(F.abs(F.col("_partial") - F.col("_last")) / F.col("_partial")).alias("delta")).first()
+        if held is not None:
+            held.unpersist()
+        held = partial
         spread = (1.0 - stats["s"]) / n
         ranks = partial.select("node", (F.col("_partial") + F.lit(spread)).alias("rank"),
                                F.col("_partial").alias("_last"))
