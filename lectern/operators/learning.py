@@ -1,7 +1,8 @@
-"""Models learned from the viewing and subtitle tables with Spark ML:
-topic clusters of courses, viewer segments, an early completion predictor
-and course recommendations. Features are built with DataFrame expressions;
-fitting and scoring use Spark ML's distributed estimators."""
+"""Models learned from the viewing and subtitle tables: topic clusters of
+courses and viewer segments (Spark ML k-means), an early completion
+predictor (Spark ML logistic regression) and co-viewing course
+recommendations. Features are built with DataFrame expressions; fitting and
+scoring use Spark ML's distributed estimators."""
 
 from __future__ import annotations
 
@@ -9,7 +10,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,30 +145,24 @@ def completion_model(features: DataFrame, test_percent: int = 20) -> DataFrame:
                          F.col("label").cast("int").alias("actual"))
 
 
-def recommend_courses(progress: DataFrame, k: int = 5, rank: int = 16, seed: int = 7,
-                      light_user_courses: int = 50) -> DataFrame:
-    """Top ``k`` courses each viewer has not started, by implicit-feedback
-    ALS on (user, course, share of chapters seen). Candidates are taken per
-    user group so that filtering started courses still leaves k: users with
-    at most ``light_user_courses`` started courses get k + that many
-    candidates; the few heavier users get k + their group's maximum."""
-    ratings = progress.select("user_id", "course_id", (F.col("viewed") / F.col("total")).alias("strength"))
-    model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, alpha=10.0, seed=seed,
-                userCol="user_id", itemCol="course_id", ratingCol="strength",
-                coldStartStrategy="drop").fit(ratings)
-    started = progress.groupBy("user_id").agg(F.count(F.lit(1)).alias("_started"))
-    light = started.where(F.col("_started") <= light_user_courses)
-    heavy = started.where(F.col("_started") > light_user_courses)
-    heavy_max = heavy.agg(F.max("_started")).first()[0]
-    parts = [model.recommendForUserSubset(light.select("user_id"), k + light_user_courses)]
-    if heavy_max:
-        parts.append(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_max)))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.course_id").alias("course_id"), F.col("r.rating").alias("score"))
-    fresh = flat.join(progress.select("user_id", "course_id"), ["user_id", "course_id"], "left_anti")
+def recommend_courses(progress: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` courses each viewer has not started, scored by co-viewing:
+    a candidate's score is the number of other viewers it shares with each
+    of the user's started courses, summed (item-to-item collaborative
+    filtering). Course pairs are counted per viewer in bounded chunks; the
+    scores are summed with a partial aggregate and cut to ``k`` per user
+    before the final shuffle."""
+    from lectern.operators.keyed import pairs_within_groups
+    started = progress.select("user_id", "course_id").distinct()
+    shared = (pairs_within_groups(started, "user_id", "course_id")
+              .groupBy("course_id_a", "course_id_b").agg(F.count(F.lit(1)).alias("shared")))
+    links = (shared.select(F.col("course_id_a").alias("_from"), F.col("course_id_b").alias("_to"), "shared")
+             .unionByName(shared.select(F.col("course_id_b").alias("_from"),
+                                        F.col("course_id_a").alias("_to"), "shared")))
+    scores = (started.join(links, started.course_id == links._from)
+              .groupBy("user_id", F.col("_to").alias("course_id"))
+              .agg(F.sum("shared").cast("double").alias("score")))
+    fresh = scores.join(started, ["user_id", "course_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "course_id")
     return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "course_id", "score"))

@@ -42,7 +42,7 @@ def completion_predictor(spark: SparkSession, base_dir: str, first_plays: int =
 
 
 def course_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Top k courses per viewer among those not started, by collaborative
-    filtering over all users' progress."""
+    """Top k courses per viewer among those not started, scored by how many
+    viewers they share with the courses the viewer started."""
     t = Tables(spark, base_dir)
     return ML.recommend_courses(eng.course_progress(t.chapter_views, t.chapters), k)

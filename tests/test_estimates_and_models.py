@@ -79,3 +79,21 @@ def test_every_viewer_gets_a_segment(spark, sf001):
                .where("user_id IS NOT NULL AND chapter_id IS NOT NULL").select("user_id").distinct().count())
     assert seg.count() == viewers
     assert seg.select("segment").distinct().count() == 4
+
+
+def test_recommendations_recover_held_out_courses(spark, sf001):
+    """Hide one started course of every user with at least three and check
+    that it comes back in the top five far more often than chance."""
+    progress = engagement.user_course_progress(spark, sf001)
+    counts = progress.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = progress.join(counts.where("n >= 3"), "user_id").withColumn(
+        "_h", F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window
+                                  .partitionBy("user_id").orderBy(F.xxhash64("course_id", "user_id"))))
+    hidden = ranked.where("_h = 1").select("user_id", "course_id")
+    train = progress.join(hidden, ["user_id", "course_id"], "left_anti")
+    recs = ML.recommend_courses(train, k=5)
+    users = hidden.count()
+    hits = recs.join(hidden, ["user_id", "course_id"]).count()
+    n_courses = progress.select("course_id").distinct().count()
+    assert users > 20
+    assert hits / users > 3 * 5 / n_courses
