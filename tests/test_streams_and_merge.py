@@ -86,6 +86,7 @@ def test_merge_is_exact_and_idempotent(spark, sf001):
 
 
 def test_log_minutes_and_error_windows_over_several_batches(spark, workdir):
+    from lectern.functions.text import log_level
     from lectern.sources.tables import SCHEMAS
     from lectern.streaming import logs as SL
     from lectern.operators.logs import level_counts
@@ -95,17 +96,26 @@ def test_log_minutes_and_error_windows_over_several_batches(spark, workdir):
     def stream():
         return spark.readStream.schema(SCHEMAS["app_logs"]).option("maxFilesPerTrigger", "1") \
             .parquet(f"{workdir}/landing")
-    SL.level_minutes(stream(), f"{workdir}/minutes", f"{workdir}/ckpt1")
-    got = latest_per_key(read_batches(spark, f"{workdir}/minutes"), ["window_start", "level"])
     logs = spark.read.parquet(f"{src}/app_logs.parquet")
+    mark = SL.level_minutes(stream(), f"{workdir}/minutes", f"{workdir}/ckpt1")
+    closed = read_batches(spark, f"{workdir}/minutes").drop("batch")
+    # closed minutes are written once each, and most minutes are closed
+    assert closed.count() == closed.select("window_start", "level").distinct().count()
+    assert closed.count() > 0.9 * logs.select(F.date_trunc("minute", "received_at"), log_level("line")).distinct().count()
+    got = SL.with_open_windows(closed, logs.withColumn("level", log_level("line")), mark, 1, ["level"],
+                               lambda g: g.agg(F.count(F.lit(1)).alias("line_count")))
     minute = F.make_timestamp_ntz(F.year("received_at"), F.month("received_at"), F.dayofmonth("received_at"),
                                   F.hour("received_at"), F.minute("received_at"), F.lit(0))
     want = level_counts(logs, [minute.alias("window_start")]).select("window_start", "level", "line_count")
-    assert rows_of(got) == rows_of(want)
-    SL.error_windows(stream(), f"{workdir}/errors", f"{workdir}/ckpt2")
-    got = latest_per_key(read_batches(spark, f"{workdir}/errors"), ["host", "window_start"])
-    assert got.agg(F.sum("error_lines")).first()[0] == logs.where(
-        F.substring_index("line", ":", 1).isin("ERROR", "FATAL")).count()
+    assert rows_of(got.select("window_start", "level", "line_count")) == rows_of(want)
+
+    mark = SL.error_windows(stream(), f"{workdir}/errors", f"{workdir}/ckpt2", threshold=1)
+    closed = read_batches(spark, f"{workdir}/errors").drop("batch")
+    errors = logs.where(log_level("line").isin("ERROR", "FATAL"))
+    got = SL.with_open_windows(closed, errors, mark, 5, ["host"],
+                               lambda g: g.agg(F.count(F.lit(1)).alias("error_lines")))
+    assert got.agg(F.sum("error_lines")).first()[0] == errors.count()
+    assert got.count() == got.select("host", "window_start").distinct().count()
 
 
 def test_views_per_hour_over_several_batches(spark, workdir):
