@@ -49,26 +49,64 @@ def dedup_views_stream(spark: SparkSession, base_dir: str, work: str | None = No
 
 # -- plays per event hour --------------------------------------------------------
 
+def _ntz(value) -> "F.Column":
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay: str = "1 hour",
                     close_after_minutes: int = 60) -> None:
-    """Per micro-batch and (hour window, user): on-time and late plays.
+    """Count plays per event-time hour as plays arrive.
+
     A play is on time when it arrives at most ``close_after_minutes`` after
-    the end of its viewed_at hour (when that hour closes), late otherwise."""
+    the end of its viewed_at hour -- that is when the hour closes -- and late
+    otherwise. Each micro-batch N writes, under ``output``:
+
+    * ``partials/batch=N``: per (hour, user) on-time and late plays of the batch;
+    * ``marks/batch=N``: the latest arrival time seen so far;
+    * ``closed/batch=N``: the hours that closed with this batch (their close
+      time passed between the previous mark and this one), each with its
+      plays and viewers, so every hour is emitted exactly once.
+
+    A replayed batch rewrites its own three folders only."""
     rows = _deduplicated(plays.where(F.col("viewed_at").isNotNull()), resend_delay)
     start = hour_start("viewed_at")
+    close = F.expr(f"INTERVAL {60 + close_after_minutes} MINUTES")
     tagged = rows.select(start.alias("window_start"), "user_id", "ingested_at").withColumn(
-        "_late", F.col("ingested_at") > F.col("window_start") +
-        F.expr(f"INTERVAL {60 + close_after_minutes} MINUTES"))
-
-    def per_window_user(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", "user_id").agg(
-            F.count(F.when(~F.col("_late"), 1)).alias("on_time"),
-            F.count(F.when(F.col("_late"), 1)).alias("late"))
-    run_until_drained(tagged, batch_writer(output, per_window_user), checkpoint, "append")
+        "_late", F.col("ingested_at") > F.col("window_start") + close)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            (batch.groupBy("window_start", "user_id")
+             .agg(F.count(F.when(~F.col("_late"), 1)).alias("on_time"),
+                  F.count(F.when(F.col("_late"), 1)).alias("late"))
+             .write.mode("overwrite").parquet(f"{output}/partials/batch={batch_id}"))
+            arrived = batch.agg(F.max("ingested_at")).first()[0]
+        finally:
+            batch.unpersist()
+        marks = read_batches(spark, f"{output}/marks", "arrived_until timestamp_ntz")
+        previous = marks.where(F.col("batch") < batch_id).agg(F.max("arrived_until")).first()[0]
+        mark = max(x for x in (previous, arrived) if x is not None) if (previous or arrived) else None
+        spark.createDataFrame([(mark,)], "arrived_until timestamp_ntz") \
+            .write.mode("overwrite").parquet(f"{output}/marks/batch={batch_id}")
+        if mark is None:
+            return
+        closes = F.col("window_start") + close
+        closing = closes <= _ntz(mark)
+        if previous is not None:
+            closing = closing & (closes > _ntz(previous))
+        partials = read_batches(spark, f"{output}/partials", PARTIAL_SCHEMA)
+        (hourly_report(partials.where((F.col("batch") <= batch_id) & closing))
+         .write.mode("overwrite").parquet(f"{output}/closed/batch={batch_id}"))
+    run_until_drained(tagged, write, checkpoint, "append")
+
+
+PARTIAL_SCHEMA = "window_start timestamp_ntz, user_id bigint, on_time bigint, late bigint"
 
 
 def hourly_report(partials: DataFrame) -> DataFrame:
-    """One row per hour window from the per-batch partials."""
+    """One row per hour window from per-batch partials."""
     return (partials.groupBy("window_start")
             .agg(F.sum("on_time").cast("bigint").alias("plays"),
                  F.sum("late").cast("bigint").alias("late_plays"),
@@ -79,11 +117,12 @@ def hourly_report(partials: DataFrame) -> DataFrame:
 
 def views_per_hour_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Plays per event-time hour from the arriving plays; plays arriving more
-    than an hour after their hour ended are counted apart as late."""
+    than an hour after their hour ended are counted apart as late. Returns
+    the current table over all partials (closed hours, hours still open,
+    and late plays that arrived after an hour was emitted)."""
     work = work or scratch_path(spark, "views-per-hour")
     hourly_partials(stream_table(spark, base_dir, "chapter_views"), f"{work}/out", f"{work}/checkpoint")
-    return hourly_report(read_batches(
-        spark, f"{work}/out", "window_start timestamp_ntz, user_id bigint, on_time bigint, late bigint"))
+    return hourly_report(read_batches(spark, f"{work}/out/partials", PARTIAL_SCHEMA))
 
 
 # -- course progress ------------------------------------------------------------

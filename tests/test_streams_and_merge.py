@@ -122,7 +122,15 @@ def test_views_per_hour_over_several_batches(spark, workdir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     split_table(src, "chapter_views", f"{workdir}/landing", 5)
     SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
-    got = SV.hourly_report(read_batches(spark, f"{workdir}/out"))
+    SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
+    got = SV.hourly_report(read_batches(spark, f"{workdir}/out/partials"))
+    closed = read_batches(spark, f"{workdir}/out/closed")
+    # every hour is emitted at most once, and the closed hours carry the
+    # on-time plays the final table has for them
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    final = {r.window_start: (r.plays, r.viewers) for r in got.collect()}
+    for r in closed.collect():
+        assert (r.plays, r.viewers) == final[r.window_start]
     views = spark.read.parquet(f"{src}/chapter_views.parquet").where("viewed_at IS NOT NULL").distinct()
     start = F.make_timestamp_ntz(F.year("viewed_at"), F.month("viewed_at"), F.dayofmonth("viewed_at"),
                                  F.hour("viewed_at"), F.lit(0), F.lit(0))
