@@ -74,3 +74,13 @@ def test_in_memory_inputs(spark):
     assert tuple(summarize(nums).first()) == (157, 4, 4)
     views = from_pairs(spark, [(14, 96), (13, 96), (13, 96)], "user_id", "chapter_id")
     assert views.distinct().count() == 2
+
+
+def test_command_line_runs_a_job(spark, sf001, workdir, capsys):
+    from lectern.__main__ import main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "course_engagement_ranking:" in listed and "numeric_summary:" in listed
+    assert main(["numeric_summary", "--input", sf001, "--output", f"{workdir}/summary"]) == 0
+    row = spark.read.parquet(f"{workdir}/summary").first()
+    assert row.row_count == spark.read.parquet(f"{sf001}/numbers.parquet").count()
