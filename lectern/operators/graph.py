@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lectern.session import checkpoint_root
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -70,12 +73,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(None).cast("double").alias("p"))
     table = _cut(flows.unionByName(selves))
+    # The per-iteration shuffle is sized from the cluster's parallelism and
+    # the edge table (at most about a million rows per partition) rather than
+    # from the session's shuffle default, so a small graph does not pay for
+    # hundreds of near-empty shuffle files on every iteration and a large
+    # one still spreads over every core.
+    parts = max(spark.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_PARTITION))
     base = (1 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_last"))
     held = None
     for i in range(max_iterations):
         joined = table.join(ranks.select(F.col("node").alias("src"), "rank", "_last"), "src")
-        partial = joined.groupBy(F.col("dst").alias("node")).agg(
+        partial = joined.repartition(parts, "dst").groupBy(F.col("dst").alias("node")).agg(
             (F.lit(base) + F.lit(damping) * F.coalesce(
                 F.sum(F.when(F.col("p").isNotNull(), F.col("rank") * F.col("p"))), F.lit(0.0)))
             .alias("_partial"),
