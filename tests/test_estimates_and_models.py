@@ -97,3 +97,33 @@ def test_recommendations_recover_held_out_courses(spark, sf001):
     n_courses = progress.select("course_id").distinct().count()
     assert users > 20
     assert hits / users > 3 * 5 / n_courses
+
+
+TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, chapter_id, viewed_at, ingested_at FROM chapter_views
+           WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL AND viewed_at IS NOT NULL),
+n AS (SELECT chapter_id AS a,
+             lead(chapter_id) OVER (PARTITION BY user_id ORDER BY viewed_at, chapter_id) AS b FROM r)
+SELECT a, b, count(*) AS w FROM n WHERE b IS NOT NULL AND a <> b GROUP BY a, b"""
+
+
+def test_chapter_rank_is_the_pagerank_fixed_point(spark, sf001, duck):
+    import numpy as np
+    from lectern.plans import activity
+    got = {r.chapter_id: r.rank for r in activity.chapter_transition_rank(spark, sf001).collect()}
+    edges = duck.execute(TRANSITIONS_SQL).fetchall()
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[a] for a, _, _ in edges])
+    dst = np.array([idx[b] for _, b, _ in edges])
+    w = np.array([c for _, _, c in edges], dtype=float)
+    out = np.bincount(src, weights=w, minlength=n)
+    p = w / out[src]
+    r = np.full(n, 1.0 / n)
+    for _ in range(500):
+        inflow = np.bincount(dst, weights=r[src] * p, minlength=n)
+        r = 0.15 / n + 0.85 * (inflow + r[out == 0].sum() / n)
+    assert set(got) == set(nodes)
+    rel = max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes)
+    assert rel < 1e-4
