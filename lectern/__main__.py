@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
-    python -m lectern JOB --input DIR --output DIR [--format parquet|csv|text]
+    python -m lectern JOB --input DIR --output DIR [--format parquet|csv|json]
+    python -m lectern --input DIR --output DIR      (the numeric summary)
     python -m lectern --list
 """
 
@@ -12,6 +13,9 @@ import sys
 from lectern.jobs import JOBS
 from lectern.session import build_session
 
+# The job run when none is named: the one-row summary of the numbers table.
+DEFAULT_JOB = "numeric_summary"
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lectern", description=__doc__,
@@ -23,6 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
+    if not args.job and args.input and args.output:
+        args.job = DEFAULT_JOB
     if args.list or not args.job:
         for name, fn in sorted(JOBS.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
