@@ -65,6 +65,8 @@ def test_live_word_counts_in_several_batches(spark, workdir):
         .parquet(f"{workdir}/landing")
     boring = spark.read.parquet(f"{src}/boring_words.parquet")
     SW.word_count_updates(stream, boring, f"{workdir}/out", f"{workdir}/ckpt")
+    # a restart from the checkpoint finds nothing new and counts nothing twice
+    SW.word_count_updates(stream, boring, f"{workdir}/out", f"{workdir}/ckpt")
     got = latest_per_key(read_batches(spark, f"{workdir}/out"), ["word"])
     batches = read_batches(spark, f"{workdir}/out").select("batch").distinct().count()
     assert batches == 3
