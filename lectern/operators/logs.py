@@ -57,6 +57,17 @@ def daily_error_counts(logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count")))
 
 
+def host_error_rates(logs: DataFrame, levels: tuple = ("ERROR", "FATAL")) -> DataFrame:
+    """Per host and arrival day: all lines, ERROR or FATAL lines (verbatim
+    level) and their share, so a host that starts failing stands out even
+    when its volume changes. One pass with a partial aggregate per
+    (host, day)."""
+    is_error = log_level("line").isin(*levels)
+    return (logs.groupBy("host", F.to_date("received_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(is_error, 1)).alias("error_lines"))
+            .withColumn("error_share", F.col("error_lines") / F.col("lines")))
+
+
 def weekday_counts(logs: DataFrame) -> DataFrame:
     """Rows per second space-separated piece of the line (null when absent)."""
     return (logs.groupBy(F.get(split_all("line"), 1).alias("weekday"))

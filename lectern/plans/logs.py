@@ -48,6 +48,11 @@ def daily_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.daily_error_counts(_logs(spark, base_dir))
 
 
+def host_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, ERROR/FATAL lines and their share per host and arrival day."""
+    return L.host_error_rates(_logs(spark, base_dir))
+
+
 def log_weekday_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per weekday word (second space-separated piece)."""
     return L.weekday_counts(_logs(spark, base_dir))

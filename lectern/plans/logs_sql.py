@@ -25,6 +25,12 @@ DAILY_ERROR_COUNTS_SQL = f"""
 SELECT host, CAST(received_at AS DATE) AS day, {LEVEL_EXPR} AS level, count(*) AS line_count
 FROM app_logs WHERE {LEVEL_EXPR} IN ('ERROR', 'FATAL') GROUP BY 1, 2, 3"""
 
+HOST_ERROR_RATES_SQL = f"""
+SELECT host, CAST(received_at AS DATE) AS day, count(*) AS lines,
+       count(*) FILTER (WHERE {LEVEL_EXPR} IN ('ERROR', 'FATAL')) AS error_lines,
+       count(*) FILTER (WHERE {LEVEL_EXPR} IN ('ERROR', 'FATAL')) / count(*) AS error_share
+FROM app_logs GROUP BY 1, 2"""
+
 LOG_WEEKDAY_COUNTS_SQL = """
 SELECT string_split(line, ' ')[2] AS weekday, count(*) AS line_count FROM app_logs GROUP BY 1"""
 

@@ -56,6 +56,7 @@ CASES = [
     (logs.host_level_counts, logs_sql.HOST_LEVEL_COUNTS_SQL),
     (logs.daily_error_counts, logs_sql.DAILY_ERROR_COUNTS_SQL),
     (logs.log_weekday_counts, logs_sql.LOG_WEEKDAY_COUNTS_SQL),
+    (logs.host_error_rates, logs_sql.HOST_ERROR_RATES_SQL),
     (logs.filtered_log_tokens, logs_sql.FILTERED_LOG_TOKENS_SQL),
     (logs.log_token_counts, logs_sql.LOG_TOKEN_COUNTS_SQL),
     (logs.log_event_times, logs_sql.LOG_EVENT_TIMES_SQL),
