@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    python -m lectern JOB --input DIR --output DIR [--format parquet|csv|json]
+    python -m lectern JOB --input DIR --output DIR [--format parquet|csv|json|text]
     python -m lectern --input DIR --output DIR      (the numeric summary)
     python -m lectern --list
 """
@@ -23,7 +23,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("--input", help="folder with one Parquet file per table")
     parser.add_argument("--output", help="folder to write the result to")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"],
+                        help="text writes the last column, one line per row (report jobs)")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)
+    elif args.format == "text":
+        result.select(result.columns[-1]).write.mode("overwrite").text(args.output)
     else:
         getattr(writer, args.format)(args.output)
     return 0
