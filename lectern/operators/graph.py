@@ -72,7 +72,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     flows = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(None).cast("double").alias("p"))
-    table = _cut(flows.unionByName(selves))
+    table = _cut(flows.unionByName(selves)).persist()
     # The per-iteration shuffle is sized from the cluster's parallelism and
     # the edge table (at most about a million rows per partition) rather than
     # from the session's shuffle default, so a small graph does not pay for
@@ -101,4 +101,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                                F.col("_partial").alias("_last"))
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
+    table.unpersist()
     return ranks.select("node", "rank")
