@@ -90,7 +90,8 @@ def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay
         mark = max(x for x in (previous, arrived) if x is not None) if (previous or arrived) else None
         spark.createDataFrame([(mark,)], "arrived_until timestamp_ntz") \
             .write.mode("overwrite").parquet(f"{output}/marks/batch={batch_id}")
-        if mark is None:
+        if mark is None or arrived is None:
+            # nothing arrived: no hour can have closed since the last mark
             return
         closes = F.col("window_start") + close
         closing = closes <= _ntz(mark)
