@@ -45,6 +45,10 @@ def topic_clusters(counts: DataFrame, k: int = 8, dim: int = 2048, seed: int = 7
     weighted words (summed occurrence share over its courses)."""
     vectors = hashed_tfidf_vectors(counts, dim).cache()
     n = vectors.count()
+    if n == 0:
+        vectors.unpersist()
+        return counts.sparkSession.createDataFrame(
+            [], "course_id bigint, topic int, topic_size bigint, topic_words array<string>")
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="topic").fit(vectors)
     vectors.unpersist()
@@ -87,6 +91,9 @@ def segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
                              *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
     assembled = VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="_raw") \
         .transform(logged)
+    if assembled.limit(1).count() == 0:
+        return features.sparkSession.createDataFrame(
+            [], "user_id bigint, segment int, " + ", ".join(f"{c} double" for c in SEGMENT_FEATURES))
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True) \
         .fit(assembled).transform(assembled).cache()
     n = scaled.count()
@@ -136,6 +143,11 @@ def completion_model(features: DataFrame, test_percent: int = 20) -> DataFrame:
     held-out users: (course_id, user_id, probability, predicted, actual)."""
     assembler = VectorAssembler(inputCols=PREDICTOR_FEATURES, outputCol="features")
     train, test = holdout_split(features, "user_id", test_percent)
+    if train.select("label").distinct().count() < 2:
+        # one class only (or no rows): nothing to learn; predict that class
+        only = train.select(F.max("label")).first()[0] or 0.0
+        return test.select("course_id", "user_id", F.lit(float(only)).alias("probability"),
+                           F.lit(int(only)).alias("predicted"), F.col("label").cast("int").alias("actual"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01).fit(assembler.transform(train))
     scored = model.transform(assembler.transform(test))
