@@ -76,7 +76,7 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: str,
             .drop("_bucket", "_run", "_carry"))
 
 
-def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | None = None) -> DataFrame:
+def sessions_by_hour(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | None = None) -> DataFrame:
     """Group each user's plays into sessions: a play more than ``gap_minutes``
     after the user's previous play starts a new session. Input columns:
     user_id, chapter_id, viewed_at (non-null); with ``distinct_on``, rows
@@ -115,11 +115,88 @@ def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | N
                  F.count_distinct("chapter_id").alias("chapters")))
 
 
-def transitions(plays: DataFrame) -> DataFrame:
+def transitions_by_hour(plays: DataFrame) -> DataFrame:
     """Each user's consecutive plays a -> b (ordered by viewed_at, then
-    chapter_id) with a != b, counted per (src, dst)."""
+    chapter_id) with a != b, counted per (src, dst), on (user, hour) buckets."""
     bucket = hour_start("viewed_at")
     nxt = next_in_order(plays, "user_id", bucket, ["viewed_at", "chapter_id"], "chapter_id", "next_chapter")
     return (nxt.where(F.col("next_chapter").isNotNull() & (F.col("next_chapter") != F.col("chapter_id")))
             .groupBy(F.col("chapter_id").alias("src"), F.col("next_chapter").alias("dst"))
             .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def ordered_with_neighbours(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
+    """Sort ``rows`` globally by ``order`` and give each row a dense
+    sequence number ``_seq`` plus the ``keep`` columns of the row just before
+    it (``_prev_<col>``, null for the first row).
+
+    The sort is range-partitioned from a sample, so a key holding a large
+    share of all rows is split across many tasks instead of landing in one.
+    Sequence numbers come from the sorted partitions (checkpointed so that
+    every later pass sees the same rows and numbers); the previous row is
+    found by an equi-join on the sequence number, which no key can skew."""
+    from lectern.operators.keyed import global_position
+    numbered = global_position(rows, order, "_seq")
+    prev = numbered.select((F.col("_seq") + 1).alias("_seq"),
+                           *[F.col(c).alias(f"_prev_{c}") for c in keep])
+    return numbered.join(prev, "_seq", "left")
+
+
+def running_max_in_order(df: DataFrame, seq: str, value: Column, out: str,
+                         rows_per_block: int = 1 << 20) -> DataFrame:
+    """Add ``out`` = the maximum of ``value`` over all rows with a sequence
+    number at or below this row's. Rows are cut into fixed-size blocks of
+    consecutive sequence numbers (so every block is the same size, whatever
+    the keys); the window runs inside each block and the maxima of earlier
+    blocks are carried in from one small row per block."""
+    b = df.withColumn("_block", F.floor(F.col(seq) / rows_per_block)).withColumn("_v", value)
+    w_in = Window.partitionBy("_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_run", F.max("_v").over(w_in))
+    blocks = b.groupBy("_block").agg(F.max("_v").alias("_m"))
+    w_b = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("_block", F.max("_m").over(w_b).alias("_carry"))
+    return (b.join(carry, "_block")
+            .withColumn(out, F.greatest("_run", "_carry"))
+            .drop("_block", "_v", "_run", "_carry"))
+
+
+def sessions(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | None = None) -> DataFrame:
+    """Group each user's plays into sessions: a play more than ``gap_minutes``
+    after the user's previous play starts a new session. Input columns:
+    user_id, chapter_id, viewed_at (non-null); with ``distinct_on``, rows
+    equal on those columns count once. One row per session.
+
+    Computed on a global sort by (user, time): the range partitioning splits
+    any user, however many plays, over many tasks, and the previous play and
+    the running session start are found by sequence number, so no key and no
+    time bucket is ever handled by a single task. ``sessions_by_hour`` gives
+    the same result with one shuffle when no single (user, hour) is huge."""
+    if distinct_on:
+        plays = plays.dropDuplicates(list(distinct_on))
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    rows = plays.select("user_id", "chapter_id", "viewed_at")
+    seq = ordered_with_neighbours(rows, ["user_id", "viewed_at", "chapter_id"], ["user_id", "viewed_at"])
+    starts = seq.withColumn("_start", F.when(
+        F.col("_prev_user_id").isNull() | (F.col("_prev_user_id") != F.col("user_id")) |
+        (F.col("viewed_at") > F.col("_prev_viewed_at") + gap), F.col("viewed_at")))
+    # Sorted by user first, the latest (user, start) pair at or before a row
+    # is always the row's own user's latest session start.
+    tagged = running_max_in_order(starts, "_seq", F.struct("user_id", "_start").alias("s"), "_latest")
+    tagged = tagged.withColumn("session_start", F.col("_latest._start"))
+    return (tagged.groupBy("user_id", "session_start")
+            .agg(F.max("viewed_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("chapter_id").alias("chapters")))
+
+
+def transitions(plays: DataFrame) -> DataFrame:
+    """Each user's consecutive plays a -> b (ordered by viewed_at, then
+    chapter_id) with a != b, counted per (src, dst). Computed on a global
+    sort, so no user is handled by a single task; pairs are counted with a
+    partial aggregate."""
+    rows = plays.select("user_id", "chapter_id", "viewed_at")
+    seq = ordered_with_neighbours(rows, ["user_id", "viewed_at", "chapter_id"], ["user_id", "chapter_id"])
+    return (seq.where((F.col("_prev_user_id") == F.col("user_id")) &
+                      (F.col("_prev_chapter_id") != F.col("chapter_id")))
+            .groupBy(F.col("_prev_chapter_id").alias("src"), F.col("chapter_id").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("weight")))

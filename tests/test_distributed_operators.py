@@ -184,3 +184,20 @@ def test_previous_and_next_in_order_match_brute_force(spark):
         for i, (t, c) in enumerate(plays):
             assert got_prev[(u, t, c)] == (plays[i - 1][1] if i else None)
             assert got_next[(u, t, c)] == (plays[i + 1][1] if i + 1 < len(plays) else None)
+
+
+def test_hour_bucketed_sessions_equal_sorted_sessions(spark):
+    from lectern.operators.sequences import sessions_by_hour
+    rows = made_up_plays(2500, 9)
+    df = spark.createDataFrame(rows, "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz")
+    a = sorted(tuple(r) for r in sessions(df).collect())
+    b = sorted(tuple(r) for r in sessions_by_hour(df).collect())
+    assert a == b
+
+
+def test_hour_bucketed_transitions_equal_sorted_transitions(spark):
+    from lectern.operators.sequences import transitions_by_hour
+    rows = made_up_plays(2500, 10)
+    df = spark.createDataFrame(rows, "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz")
+    assert sorted(tuple(r) for r in transitions(df).collect()) == \
+        sorted(tuple(r) for r in transitions_by_hour(df).collect())
