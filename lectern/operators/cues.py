@@ -1,10 +1,10 @@
 """Subtitle cues: a time line ``HH:MM:SS,mmm --> HH:MM:SS,mmm`` with the text
 lines after it up to the next empty line, and the speaking rate per course.
 
-Lines are attached to their cue with a bucketed carry-forward over each file
-(see ``lectern.operators.sequences``), so even a very long file is split over
-many tasks; each cue's few text lines are then gathered with a grouped
-aggregate.
+Lines are attached to their cue by a running maximum along a global sort of
+(file, line_no) (see ``lectern.operators.sequences``), so even a very long
+file is split over many tasks; each cue's few text lines are then gathered
+with a grouped aggregate.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.sequences import carry_forward
+from lectern.operators.keyed import global_position
+from lectern.operators.sequences import running_max_in_order
 
 TIME_LINE_PATTERN = r"^(\d{2}):(\d{2}):(\d{2}),(\d{3}) --> (\d{2}):(\d{2}):(\d{2}),(\d{3})\z"
-LINES_PER_BUCKET = 4096
 
 
 def _ms(line, first_group: int):
@@ -31,11 +31,16 @@ def cues(subtitles: DataFrame) -> DataFrame:
     is_time = F.col("line").rlike(TIME_LINE_PATTERN)
     marked = lines.withColumn(
         "_anchor", F.when(is_time, F.col("line_no") * 2 + 1).when(F.col("line") == "", F.col("line_no") * 2))
-    bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
     # The anchor of a line is the last time line or empty line at or before
-    # it, coded as 2 * line_no plus 1 for a time line: the running maximum
-    # finds the latest anchor and its parity says which kind it is.
-    owned = carry_forward(marked, "file", bucket, "line_no", "_anchor", "_last")
+    # it in its file, coded as 2 * line_no plus 1 for a time line: the
+    # running maximum of (file, anchor) along the global (file, line_no)
+    # order finds the latest anchor of the line's own file, and its parity
+    # says which kind it is. The order is a range-partitioned sort, so a
+    # file of any length is spread over many tasks.
+    numbered = global_position(marked, ["file", "line_no"], "_seq")
+    owned = running_max_in_order(numbered, "_seq", F.struct("file", "_anchor"), "_latest")
+    owned = owned.withColumn("_last", F.when(F.col("_latest.file") == F.col("file"),
+                                             F.col("_latest._anchor")))
     text = (owned.where(F.col("_anchor").isNull() & (F.pmod(F.col("_last"), F.lit(2)) == 1))
             .groupBy("file", F.floor(F.col("_last") / 2).cast("bigint").alias("line_no"))
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),

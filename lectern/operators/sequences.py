@@ -2,11 +2,14 @@
 a whole key into one task.
 
 A plain ``Window.partitionBy(user)`` sorts every play of a user in one task,
-which stalls on a key that holds a large share of all rows. These operators
-split each key into ordered buckets (an hour of plays, a block of lines),
-run the window inside each (key, bucket), and stitch bucket edges together
-with a second window over one summary row per (key, bucket) -- a frame whose
-size is bounded by the number of buckets, not by the number of rows.
+which stalls on a key that holds a large share of all rows. Two ways round
+it are here. The default one sorts globally (range partitioning from a
+sample splits any key over many tasks), numbers the sorted rows, finds a
+row's predecessor by an equi-join on the number and carries running values
+along fixed-size blocks of numbers. The ``*_by_hour`` variants split each
+key into ordered time buckets, run the window inside each (key, bucket) and
+stitch bucket edges with a second window over one summary row per bucket:
+one shuffle, for inputs where no single bucket is huge.
 """
 
 from __future__ import annotations
@@ -56,26 +59,6 @@ def next_in_order(df: DataFrame, key: str, bucket: Column, order: list[str],
             .drop("_bucket", "_next", "_last", "_carry"))
 
 
-def carry_forward(df: DataFrame, key: str, bucket: Column, order: str,
-                  value: str, out: str) -> DataFrame:
-    """Add ``out`` = the greatest non-null ``value`` among rows of the same
-    ``key`` at or before each row in ``order`` (rows tied in ``order``
-    included). For values that never decrease along ``order`` -- session
-    start times, anchor line numbers -- this is the latest value so far, and
-    tied rows always agree."""
-    b = df.withColumn("_bucket", bucket)
-    w_run = (Window.partitionBy(key, "_bucket").orderBy(order)
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_run", F.max(value).over(w_run))
-    marks = b.groupBy(key, "_bucket").agg(F.max(value).alias("_mark"))
-    w_b = (Window.partitionBy(key).orderBy("_bucket")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = marks.select(key, "_bucket", F.max("_mark").over(w_b).alias("_carry"))
-    return (b.join(carry, [key, "_bucket"])
-            .withColumn(out, F.coalesce(F.col("_run"), F.col("_carry")))
-            .drop("_bucket", "_run", "_carry"))
-
-
 def sessions_by_hour(plays: DataFrame, gap_minutes: int = 30, distinct_on: list[str] | None = None) -> DataFrame:
     """Group each user's plays into sessions: a play more than ``gap_minutes``
     after the user's previous play starts a new session. Input columns:
