@@ -21,7 +21,10 @@ def split_table(src_dir, name, landing, parts):
     os.makedirs(landing, exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(landing, f"part-{i:03d}.parquet"))
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # files land in arrival order: the stream reads them by modification time
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def view_stream(spark, folder):
@@ -36,10 +39,10 @@ def test_progress_stream_restart_gives_the_batch_table(spark, workdir):
     files = sorted(os.listdir(f"{workdir}/all"))
     chapters = spark.read.parquet(f"{src}/chapters.parquet")
     for n in files[:2]:
-        shutil.copy(f"{workdir}/all/{n}", f"{workdir}/landing/{n}")
+        shutil.copy2(f"{workdir}/all/{n}", f"{workdir}/landing/{n}")
     SV.progress_updates(view_stream(spark, f"{workdir}/landing"), chapters, f"{workdir}/out", f"{workdir}/ckpt")
     for n in files[2:]:
-        shutil.copy(f"{workdir}/all/{n}", f"{workdir}/landing/{n}")
+        shutil.copy2(f"{workdir}/all/{n}", f"{workdir}/landing/{n}")
     SV.progress_updates(view_stream(spark, f"{workdir}/landing"), chapters, f"{workdir}/out", f"{workdir}/ckpt")
     got = SV.progress_table(spark, f"{workdir}/out")
     views = spark.read.parquet(f"{src}/chapter_views.parquet")
