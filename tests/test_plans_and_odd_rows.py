@@ -88,3 +88,14 @@ def odd_duck(odd_dir):
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_odd_rows(spark, odd_dir, odd_duck, job, sql):
     assert_same(job(spark, odd_dir), odd_duck, sql)
+
+
+@pytest.mark.parametrize("job", [activity.viewing_sessions, words.subtitle_cues])
+def test_sequences_have_no_per_key_window(spark, sf001, job):
+    # sessions and cues run on a global sort with sequence numbers: no window
+    # is keyed by the user or the file alone, so no key is one task
+    df = job(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "windowspecdefinition(user_id#" not in plan.replace(", _bucket", "")
+    assert "windowspecdefinition(file#" not in plan
