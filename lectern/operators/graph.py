@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import checkpoint_root
-
-
-ROWS_PER_PARTITION = 1_000_000
+from lectern.session import checkpoint_root, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -23,27 +20,49 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph: (node, component), with the
+    smallest node of the component as its name, for every node of an edge
+    between two different nodes.
+
+    Two steps alternate until the edges stay the same. The first links every
+    larger neighbour of a node to the smallest node around it, the second does
+    so for the node and its smaller neighbours. Both keep the components, and
+    distances shrink fast, so that a long chain takes a number of rounds that
+    grows with the logarithm of its length. At the end every node has one edge,
+    to its component's smallest."""
+    a, b = F.col(left), F.col(right)
+    links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+    links = stored(links.distinct(), "links")
+    before = None
+    while True:
+        around = links.union(links.select("other", "node"))
+        least = around.groupBy("node").agg(F.min("other").alias("least"))
+        large = (around.where("other > node").join(least, "node")
+                 .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+                 .distinct())
+        least = large.groupBy("node").agg(F.min("other").alias("least"))
+        small = (large.join(least, "node").where("other != least")
+                 .select(F.col("other").alias("node"), F.col("least").alias("other"))
+                 .union(least).distinct())
+        links = stored(small, "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select("node", F.col("other").alias("component")).union(
+                links.select("other", "other").distinct())
+        before = now
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of the ``right`` nodes of a bipartite graph whose
     edges are (left, right) pairs, e.g. courses linked through shared users.
     Returns (right, group_id) with group_id the smallest right id of its
-    component, by min-label propagation through the left nodes."""
-    e = _cut(edges.select(left, right).distinct())
-    labels = _cut(e.select(right).distinct().withColumn("label", F.col(right)))
-    for i in range(max_iterations):
-        left_labels = (e.join(labels, right).groupBy(left).agg(F.min("label").alias("label")))
-        new_labels = (e.join(left_labels, left).groupBy(right).agg(F.min("label").alias("new")))
-        merged = (labels.join(new_labels, right, "left")
-                  .select(right, F.least("label", F.coalesce("new", "label")).alias("label"),
-                          (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed")))
-        merged = _cut(merged) if (i + 1) % checkpoint_every == 0 else merged.cache()
-        changed = merged.where("_changed").limit(1).count()
-        labels.unpersist()
-        labels = merged.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
+    component. The neighbours of a left node are linked through their smallest."""
+    pairs = stored(edges.select(left, right).dropna().distinct(), "bipartite-edges")
+    first = pairs.groupBy(left).agg(F.min(right).alias("_first"))
+    found = connected_components(pairs.join(first, left), right, "_first")
+    return (pairs.select(right).distinct().join(found, F.col(right) == F.col("node"), "left")
+            .select(right, F.coalesce("component", right).alias("group_id")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
@@ -73,18 +92,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(None).cast("double").alias("p"))
     table = _cut(flows.unionByName(selves)).persist()
-    # The per-iteration shuffle is sized from the cluster's parallelism and
-    # the edge table (at most about a million rows per partition) rather than
-    # from the session's shuffle default, so a small graph does not pay for
-    # hundreds of near-empty shuffle files on every iteration and a large
-    # one still spreads over every core.
-    parts = max(spark.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_PARTITION))
     base = (1 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_last"))
     held = None
     for i in range(max_iterations):
         joined = table.join(ranks.select(F.col("node").alias("src"), "rank", "_last"), "src")
-        partial = joined.repartition(parts, "dst").groupBy(F.col("dst").alias("node")).agg(
+        partial = joined.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(base) + F.lit(damping) * F.coalesce(
                 F.sum(F.when(F.col("p").isNotNull(), F.col("rank") * F.col("p"))), F.lit(0.0)))
             .alias("_partial"),
@@ -100,6 +113,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         ranks = partial.select("node", (F.col("_partial") + F.lit(spread)).alias("rank"),
                                F.col("_partial").alias("_last"))
         if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    table.unpersist()
-    return ranks.select("node", "rank")
+            table.unpersist()
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:.1g} after {max_iterations} rounds")

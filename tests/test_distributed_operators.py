@@ -122,6 +122,14 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    order = random.Random(5).sample(range(500), 500)
+    chain = [(user, course) for user, pair in enumerate(zip(order, order[1:])) for course in pair]
+    df = spark.createDataFrame([*chain, (1000, 600)], "user_id bigint, course_id bigint")
+    got = {r.course_id: r.group_id for r in bipartite_components(df, "user_id", "course_id").collect()}
+    assert got == {**dict.fromkeys(range(500), 0), 600: 600}
+
+
 def test_global_position_is_a_dense_order(spark):
     rnd = random.Random(2)
     rows = [(f"w{rnd.randint(0, 400)}", rnd.randint(1, 9)) for _ in range(1500)]
