@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.tables import small_side, stored
+from lectern.llm.tables import small_side
+from lectern.session import stored
 
 RUN = 5
 LANES, LANE_BITS = 3, 21  # 63 bits; counts of up to 2^21 words fit in a lane

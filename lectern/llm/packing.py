@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.hashing import _SPACE, chunks, mix, prefix_sums
-from lectern.llm.tables import stored
+from lectern.session import stored
 
 # White space beyond ASCII that an ASCII white space character follows. A
 # tokenizer takes both as one run, so such texts are not cut into units.

@@ -1,24 +1,10 @@
-"""Intermediate tables of multi-step jobs, and joins with sides of a checked size."""
+"""Joins with sides of a checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that survive the loss of executors, and
-    work that several steps need is done once.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``."""
