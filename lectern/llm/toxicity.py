@@ -196,10 +196,12 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ke
     return ClassifierChain(models, thresholds)
 
 
-def score_chain(texts: DataFrame, chain: ClassifierChain, text: str = "text",
-                key: str = "doc_id") -> DataFrame:
-    """One row per text: the key, p_<category> of each category, rejected (by the last one)."""
+def score_chain(texts: DataFrame, chain: ClassifierChain, text: str = "text", key: str = "doc_id",
+                keep: list[str] | None = None) -> DataFrame:
+    """One row per text: the key (or the columns in ``keep``), p_<category> of each
+    category, and rejected (by the last one)."""
     names = [f"p_{c}" for c in chain.models]
+    keep = [key] if keep is None else keep
     limit = list(chain.thresholds.values())[-1]
     known = np.zeros(1 << BITS, dtype=bool)
     for model in chain.models.values():
@@ -209,18 +211,25 @@ def score_chain(texts: DataFrame, chain: ClassifierChain, text: str = "text",
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.unpackbits(where).astype(bool)
         for batch in batches:
-            for row, data, offsets in chunks(batch["text"]):
+            for row, data, offsets in chunks(batch[text]):
                 rows, features = text_features(data, offsets)
                 some = used[features]
                 p = chain.probabilities(*_distinct(rows[some], features[some]), len(offsets) - 1)
+                part = batch.slice(row, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["key"].slice(row, len(offsets) - 1), *[pa.array(x) for x in p.T],
-                     pa.array(p[:, -1] >= limit)], names=[key, *names, "rejected"])
+                    [*[part[c] for c in keep], *[pa.array(x) for x in p.T], pa.array(p[:, -1] >= limit)],
+                    names=[*keep, *names, "rejected"])
+
+    schema = ", ".join([f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep]
+                       + [f"`{n}` double" for n in names])
+    return texts.select(*dict.fromkeys([*keep, text])).mapInArrow(scored, schema + ", rejected boolean")
+
 
-    columns = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = (f"`{key}` " + columns.schema["key"].dataType.simpleString() + ", "
-              + ", ".join(f"`{n}` double" for n in names) + ", rejected boolean")
-    return columns.mapInArrow(scored, schema)
+def without_rejected(texts: DataFrame, chain: ClassifierChain, text: str = "text") -> DataFrame:
+    """The rows that the chain does not reject, with their columns."""
+    scored = score_chain(texts.select(*[F.col(c).alias(f"in_{c}") for c in texts.columns]), chain,
+                         f"in_{text}", keep=[f"in_{c}" for c in texts.columns])
+    return scored.where("not rejected").select(*[F.col(f"in_{c}").alias(c) for c in texts.columns])
 
 
 def document_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
