@@ -329,16 +329,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = SequencePlan(counts, capacity)
     ranked = numbered_within(pieces, "length", order, counts)
+    names = pieces.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sequence, offset = plan.find(batch["length"].to_numpy(), batch["rank"].to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [*[batch[c] for c in pieces.columns], pa.array(sequence), pa.array(offset)],
-                names=[*pieces.columns, "sequence_id", "offset"])
+                [*[batch[c] for c in names], pa.array(sequence), pa.array(offset)],
+                names=[*names, "sequence_id", "offset"])
 
-    return (ranked.select(*pieces.columns, F.col("rank").cast("long"))
+    return (ranked.select(*names, F.col("rank").cast("long"))
             .mapInArrow(placed, schema + ", sequence_id long, offset long"))
 
 
