@@ -13,9 +13,9 @@ n near copies costs about n comparisons and not n squared.
    the few that differ. Most sets have only unique hashes there and are done.
 3. A set is compared with the one that most of its first hashes point to.
    Links found partition the sets into groups.
-4. The token-group matrix holds the union of each group's sketches. A set that
-   shares a first hash with another group is looked up there: the hashes it has in
-   the union bound its overlap with every member. Only groups where that is
+4. The token-group matrix holds the union of each group's sets, for groups that
+   share first hashes. A set is looked up there: the hashes it has in another
+   group's union bound its overlap with every member. Only groups where that is
    enough are opened, and the members that share a first hash are compared.
 
 Comparisons use the whole sets and are exact. A sampled sketch can hide a link
@@ -135,6 +135,49 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(100 * shared >= round(100 * threshold) * total).select("a", "b"))
 
 
+def links_between_groups(prefix: DataFrame, links: DataFrame, sets: DataFrame,
+                         threshold: float) -> DataFrame:
+    """Links (a, b) between sets of different components of ``links``.
+
+    Only sets that share one of their first hashes (``prefix``) with another
+    component are looked at, now with all their hashes.
+    """
+    found = connected_components(links, "a", "b")
+    grouped = prefix.join(found, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "token", F.coalesce("component", "set_id").alias("grp"))
+    meeting = (grouped.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+               .where("low < high").select("token"))
+    candidates = stored(grouped.join(meeting, "token").select("set_id", "grp").distinct(), "open-sets")
+    hashes = (sets.join(small_side(candidates, MAX_BROADCAST_ROWS), "set_id")
+              .select("set_id", "grp", F.size("hashes").alias("n"), F.explode("hashes").alias("token")))
+
+    # The matrix: which groups' unions hold a hash. Hashes of a single group cannot link.
+    matrix = hashes.select("token", "grp").distinct()
+    several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
+    sure = F.ceil(F.lit(round(100 * threshold)) * F.col("n") / 100)
+    queries = stored(
+        hashes.join(several, "token").groupBy("set_id", "grp", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("tokens"))
+        .where(F.size("tokens") >= sure), "group-queries")
+    tokens = queries.select("set_id", "grp", "n", F.explode("tokens.token").alias("token"))
+    first = stored(queries.select("set_id", "grp", "n", F.explode(
+        F.slice("tokens", 1, (F.size("tokens") - sure + 1).cast("int"))).alias("t"))
+        .select("set_id", "grp", "n", "t.token"), "group-first-hashes")
+    unions = stored(tokens.select("token", F.col("grp").alias("other")).distinct(), "token-groups")
+    bounded = (first.join(unions, "token").where("grp < other").select("set_id", "other").distinct()
+               .join(tokens, "set_id").join(unions, ["token", "other"])
+               .groupBy("set_id", "other", "n").agg(F.count("*").alias("bound")).where(F.col("bound") >= sure))
+    qualified = stored(bounded.select("set_id", "other"), "qualified-groups")
+
+    member = first.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"),
+                          F.col("grp").alias("other"))
+    opened = stored(
+        first.join(small_side(qualified, MAX_BROADCAST_ROWS), "set_id").join(member, ["token", "other"])
+        .where(F.least("n", "m") >= threshold * F.greatest("n", "m"))
+        .select(F.col("set_id").alias("a"), "b").distinct(), "opened-pairs")
+    return verified(opened, sets, threshold)
+
+
 def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", run: int = 5,
                   threshold: float = 0.8) -> DataFrame:
     """One row per document: key, n_shingles (set size), component_id (smallest key linked to it)."""
@@ -151,13 +194,14 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
         sketch.join(frequent, "token").groupBy("set_id", "n", "size", "sure")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens")), "shared-hashes")
     first = F.slice("tokens", 1, F.greatest(F.size("tokens") - F.col("sure") + 1, F.lit(0)))
+    weight = F.aggregate("tokens", F.lit(0.0), lambda x, t: x + t["df"]) / F.col("size")
     prefix = stored(
-        shared.select("set_id", "n", "sure", F.explode(first).alias("t"))
-        .select("set_id", "n", "sure", "t.token"), "first-hashes")
+        shared.select("set_id", weight.alias("weight"), F.explode(first).alias("t"))
+        .select("set_id", "weight", "t.token"), "first-hashes")
 
-    # The set that most first hashes point to.
-    leaders = prefix.groupBy("token").agg(F.min(F.struct("set_id", "n")).alias("leader")).select(
-        "token", F.col("leader.set_id").alias("leader"))
+    # The set that most first hashes point to. A hash points to its most central
+    # set, whose hashes are the most frequent: of a group of edited copies, the original.
+    leaders = prefix.groupBy("token").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"))
     pairs = stored(
         prefix.join(leaders, "token").where("set_id != leader").groupBy("set_id", "leader")
         .agg(F.count("*").alias("hits")).groupBy(F.col("set_id").alias("a"))
@@ -168,32 +212,7 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
         "compared-sets")
     sets = stored(whole_sets(documents, wanted, text, key, run), "whole-sets")
     links = stored(verified(pairs, sets, threshold), "links")
-
-    # Other groups that a set shares a first hash with, and how much of it they can hold.
-    found = connected_components(links, "a", "b")
-    grouped = stored(prefix.join(found, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "n", "sure", "token", F.coalesce("component", "set_id").alias("grp")), "grouped")
-    meeting = (grouped.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
-               .where("low < high").select("token"))
-    open_rows = stored(grouped.join(meeting, "token"), "open-hashes")
-    matrix = open_rows.select("token", F.col("grp").alias("other")).distinct()
-    queries = (open_rows.join(matrix, "token").where("grp < other")
-               .select("set_id", "sure", "other").distinct())
-    union = (shared.join(found, F.col("set_id") == F.col("node"), "left")
-             .select(F.coalesce("component", "set_id").alias("other"), F.explode("tokens.token").alias("token"))
-             .distinct())
-    qualified = stored(
-        queries.join(shared.select("set_id", "sure", F.explode("tokens.token").alias("token")),
-                     ["set_id", "sure"])
-        .join(union, ["other", "token"]).groupBy("set_id", "sure", "other").agg(F.count("*").alias("bound"))
-        .where("bound >= sure").select("set_id", "sure", "other"), "qualified-groups")
-    member = open_rows.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"),
-                              F.col("grp").alias("other"))
-    opened = stored(
-        open_rows.join(qualified, ["set_id", "sure"]).join(member, ["token", "other"])
-        .where(F.least("n", "m") >= threshold * F.greatest("n", "m"))
-        .select(F.col("set_id").alias("a"), "b").distinct(), "opened-pairs")
-    links = links.union(verified(opened, sets, threshold))
+    links = links.union(links_between_groups(prefix, links, sets, threshold))
 
     component = connected_components(links, "a", "b")
     named = (members.join(component, F.col("set_id") == F.col("node"), "left")
