@@ -155,25 +155,48 @@ def links_between_groups(prefix: DataFrame, links: DataFrame, sets: DataFrame,
     matrix = hashes.select("token", "grp").distinct()
     several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
     sure = F.ceil(F.lit(round(100 * threshold)) * F.col("n") / 100)
+    # Each hash turns one of 512 bits over. Sets differ in at least as many hashes as bits.
+    parity = F.array(*[F.bit_xor(F.when(F.pmod("token", F.lit(8)) == k, F.expr(
+        "shiftleft(1L, cast(pmod(shiftright(token, 3), 64) as int))")).otherwise(0)) for k in range(8)])
     queries = stored(
         hashes.join(several, "token").groupBy("set_id", "grp", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("tokens"), parity.alias("parity"))
         .where(F.size("tokens") >= sure), "group-queries")
     tokens = queries.select("set_id", "grp", "n", F.explode("tokens.token").alias("token"))
-    first = stored(queries.select("set_id", "grp", "n", F.explode(
-        F.slice("tokens", 1, (F.size("tokens") - sure + 1).cast("int"))).alias("t"))
-        .select("set_id", "grp", "n", "t.token"), "group-first-hashes")
-    unions = stored(tokens.select("token", F.col("grp").alias("other")).distinct(), "token-groups")
-    bounded = (first.join(unions, "token").where("grp < other").select("set_id", "other").distinct()
-               .join(tokens, "set_id").join(unions, ["token", "other"])
-               .groupBy("set_id", "other", "n").agg(F.count("*").alias("bound")).where(F.col("bound") >= sure))
-    qualified = stored(bounded.select("set_id", "other"), "qualified-groups")
+    first = stored(queries.select("set_id", "grp", "n", "parity", F.size("tokens").alias("size"), F.posexplode(
+        F.slice("tokens", 1, (F.size("tokens") - sure + 1).cast("int"))).alias("at", "t"))
+        .select("set_id", "grp", "n", "parity", "size", "t.token", (F.col("size") - F.col("at")).alias("rest")),
+        "group-first-hashes")
+
+    def enough(shared: F.Column, n: F.Column, m: F.Column) -> F.Column:
+        """Whether sets of n and m hashes that share so many can be similar."""
+        return (100 + round(100 * threshold)) * shared >= round(100 * threshold) * (n + m)
+
+    # Where two similar sets first share a hash, enough hashes are left in both. A
+    # group with one such set is that set, which may differ in too many bits.
+    alone = F.min("set_id") == F.max("set_id")
+    groups = first.groupBy("token", F.col("grp").alias("other")).agg(
+        F.min("n").alias("m"), F.max("rest").alias("left"),
+        F.when(alone, F.first("parity")).alias("bits"), F.first("size").alias("held"))
+    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("bits")[k])) for k in range(8)),
+                    F.col("n") - F.col("size") + F.col("m") - F.col("held"))
+    near = (first.join(groups, "token")
+            .where((F.col("grp") < F.col("other"))
+                   & enough(F.least("rest", "left"), F.col("n"), F.col("m"))
+                   & (F.col("bits").isNull()
+                      | enough((F.col("n") + F.col("m") - differing) / 2, F.col("n"), F.col("m"))))
+            .groupBy("set_id", "other").agg(F.min("m").alias("m")))
+    unions = tokens.select("token", F.col("grp").alias("other")).distinct()
+    qualified = stored(
+        near.join(tokens, "set_id").join(unions, ["token", "other"]).groupBy("set_id", "other", "n", "m")
+        .agg(F.count("*").alias("bound")).where(enough(F.col("bound"), F.col("n"), F.col("m")))
+        .select("set_id", "other"), "qualified-groups")
 
     member = first.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"),
-                          F.col("grp").alias("other"))
+                          F.col("rest").alias("left"), F.col("grp").alias("other"))
     opened = stored(
         first.join(small_side(qualified, MAX_BROADCAST_ROWS), "set_id").join(member, ["token", "other"])
-        .where(F.least("n", "m") >= threshold * F.greatest("n", "m"))
+        .where(enough(F.least("rest", "left"), F.col("n"), F.col("m")))
         .select(F.col("set_id").alias("a"), "b").distinct(), "opened-pairs")
     return verified(opened, sets, threshold)
 
