@@ -211,10 +211,11 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
            .agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketches").alias("sketches")))
     sketch = one.select("set_id", "n", F.explode("sketches").alias("s")).select(
         "set_id", "n", "s.size", "s.sure", F.explode("s.hashes").alias("token"))
-    frequent = sketch.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    frequent = stored(sketch.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"),
+                      "frequent-hashes")
     # Hashes shared with another set, rarest first; unique ones come before all of them.
     shared = stored(
-        sketch.join(frequent, "token").groupBy("set_id", "n", "size", "sure")
+        sketch.join(small_side(frequent, MAX_BROADCAST_ROWS), "token").groupBy("set_id", "n", "size", "sure")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens")), "shared-hashes")
     first = F.slice("tokens", 1, F.greatest(F.size("tokens") - F.col("sure") + 1, F.lit(0)))
     weight = F.aggregate("tokens", F.lit(0.0), lambda x, t: x + t["df"]) / F.col("size")
