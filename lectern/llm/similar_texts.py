@@ -13,9 +13,9 @@ n near copies costs about n comparisons and not n squared.
    the few that differ. Most sets have only unique hashes there and are done.
 3. A set is compared with the one that most of its first hashes point to.
    Links found partition the sets into groups.
-4. The token-group matrix holds the union of each group's sets, for groups that
-   share first hashes. A set is looked up there: the hashes it has in another
-   group's union bound its overlap with every member. Only groups where that is
+4. Sets that share first hashes with another group are looked at with all their
+   hashes. The token-group matrix holds the union of each group's first hashes
+   and bounds the overlap of a set with any member. Only groups where that is
    enough are opened, and the members that share a first hash are compared.
 
 Comparisons use the whole sets and are exact. A sampled sketch can hide a link
@@ -162,7 +162,6 @@ def links_between_groups(prefix: DataFrame, links: DataFrame, sets: DataFrame,
         hashes.join(several, "token").groupBy("set_id", "grp", "n")
         .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("tokens"), parity.alias("parity"))
         .where(F.size("tokens") >= sure), "group-queries")
-    tokens = queries.select("set_id", "grp", "n", F.explode("tokens.token").alias("token"))
     first = stored(queries.select("set_id", "grp", "n", "parity", F.size("tokens").alias("size"), F.posexplode(
         F.slice("tokens", 1, (F.size("tokens") - sure + 1).cast("int"))).alias("at", "t"))
         .select("set_id", "grp", "n", "parity", "size", "t.token", (F.col("size") - F.col("at")).alias("rest")),
@@ -172,31 +171,29 @@ def links_between_groups(prefix: DataFrame, links: DataFrame, sets: DataFrame,
         """Whether sets of n and m hashes that share so many can be similar."""
         return (100 + round(100 * threshold)) * shared >= round(100 * threshold) * (n + m)
 
-    # Where two similar sets first share a hash, enough hashes are left in both. A
-    # group with one such set is that set, which may differ in too many bits.
+    def similar(m: str, left: str, bits: str, held: str) -> F.Column:
+        """Whether the set can be similar to one with m hashes: where they first share a hash,
+        enough are left in both, and they don't differ in too many bits."""
+        differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col(bits)[k])) for k in range(8)),
+                        F.col("n") - F.col("size") + F.col(m) - F.col(held))
+        return enough(F.least("rest", left), F.col("n"), F.col(m)) & (
+            F.col(bits).isNull() | enough((F.col("n") + F.col(m) - differing) / 2, F.col("n"), F.col(m)))
+
+    # The union of each group's first hashes, with bounds that hold for all its sets.
     alone = F.min("set_id") == F.max("set_id")
     groups = first.groupBy("token", F.col("grp").alias("other")).agg(
         F.min("n").alias("m"), F.max("rest").alias("left"),
         F.when(alone, F.first("parity")).alias("bits"), F.first("size").alias("held"))
-    differing = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("bits")[k])) for k in range(8)),
-                    F.col("n") - F.col("size") + F.col("m") - F.col("held"))
-    near = (first.join(groups, "token")
-            .where((F.col("grp") < F.col("other"))
-                   & enough(F.least("rest", "left"), F.col("n"), F.col("m"))
-                   & (F.col("bits").isNull()
-                      | enough((F.col("n") + F.col("m") - differing) / 2, F.col("n"), F.col("m"))))
-            .groupBy("set_id", "other").agg(F.min("m").alias("m")))
-    unions = tokens.select("token", F.col("grp").alias("other")).distinct()
     qualified = stored(
-        near.join(tokens, "set_id").join(unions, ["token", "other"]).groupBy("set_id", "other", "n", "m")
-        .agg(F.count("*").alias("bound")).where(enough(F.col("bound"), F.col("n"), F.col("m")))
-        .select("set_id", "other"), "qualified-groups")
-
-    member = first.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"),
-                          F.col("rest").alias("left"), F.col("grp").alias("other"))
+        first.join(groups, "token").where((F.col("grp") < F.col("other"))
+                                          & similar("m", "left", "bits", "held"))
+        .select("set_id", "other").distinct(), "qualified-groups")
+    member = first.select(
+        "token", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("m"),
+        F.col("rest").alias("left"), F.col("parity").alias("bits"), F.col("size").alias("held"))
     opened = stored(
         first.join(small_side(qualified, MAX_BROADCAST_ROWS), "set_id").join(member, ["token", "other"])
-        .where(enough(F.least("rest", "left"), F.col("n"), F.col("m")))
+        .where(similar("m", "left", "bits", "held"))
         .select(F.col("set_id").alias("a"), "b").distinct(), "opened-pairs")
     return verified(opened, sets, threshold)
 

@@ -31,6 +31,8 @@ from lectern.llm.hashing import Words, chunks
 
 BITS = 22
 BEGINNINGS = (5, 6, 7, 8)
+# Texts of the sample that a feature must occur in.
+FEWEST = 3
 
 
 @dataclass
@@ -91,7 +93,7 @@ def _select(rows: np.ndarray, features: np.ndarray, target: np.ndarray, most: in
     present = np.bincount(features, minlength=1 << BITS).astype(float)
     hits = np.bincount(features, target[rows], minlength=1 << BITS)
     share = target.mean()
-    known = np.flatnonzero(present >= 3)
+    known = np.flatnonzero(present >= FEWEST)
     expected = present[known] * share
     score = (hits[known] - expected) ** 2 / (expected * (1 - share))
     best = np.argsort(-score, kind="stable")[:most]
@@ -175,8 +177,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ke
     sample = labelled.mapInArrow(hashed, schema).toArrow().sort_by("key").combine_chunks()
     n = sample.num_rows
     lists = sample["features"].combine_chunks()
-    features = lists.flatten().to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(n), lists.value_lengths().to_numpy() if n else [])
+    features = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy() if n else [])
+    # Rarer features are never selected.
+    common = (np.bincount(features, minlength=1 << BITS) >= FEWEST)[features]
+    features, rows = features[common], rows[common]
     fold = np.random.default_rng(0).permutation(n) % folds
     earlier = np.zeros((n, len(categories)))
     models, thresholds = {}, {}
