@@ -17,7 +17,7 @@ MONTHS = ["January", "February", "March", "April", "May", "June", "July", "Augus
 # LEVEL: Weekday D Month HHMM, optionally followed by a space and more text.
 WELL_FORMED_PATTERN = (r"^(" + "|".join(LEVELS) + r"): (" + "|".join(WEEKDAYS) + r") "
                        r"([1-9]|[12][0-9]|3[01]) (" + "|".join(MONTHS) + r") "
-                       r"([0-9]{4})( .*)?\z")
+                       r"([0-9]{4})( (?s:.*))?\z")
 
 
 def parse_lines(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def event_times(logs: DataFrame) -> DataFrame:
     """For each well-formed line: level, day of month and the event time.
     The year is that of received_at, or the previous one when the event time
     would otherwise fall more than one day after received_at (lines written
-    just before a new year)."""
+    just before a new year). A day that the year does not have gives null."""
     m = logs.where(F.col("line").rlike(WELL_FORMED_PATTERN))
     level = F.regexp_extract("line", WELL_FORMED_PATTERN, 1)
     day = F.regexp_extract("line", WELL_FORMED_PATTERN, 3).cast("int")
@@ -109,5 +109,5 @@ def event_times(logs: DataFrame) -> DataFrame:
     prev_year = F.expr("try_make_timestamp_ntz(_y - 1, _m, day_of_month, _h, _mi, 0)")
     too_late = this_year > F.col("received_at") + F.expr("INTERVAL 1 DAY")
     return base.select("received_at", "host", "level", "day_of_month",
-                       F.when(this_year.isNull() | too_late, prev_year)
+                       F.when(too_late, prev_year)
                        .otherwise(this_year).alias("event_time"))

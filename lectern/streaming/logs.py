@@ -1,10 +1,9 @@
 """Streaming jobs over arriving log lines, windowed on arrival time.
 
-Windows are closed by an arrival-time watermark and appended exactly once
-when they close (append mode), so the output tables hold closed windows
-only and never repeat one. A bounded replay ends with its last windows still
-open; ``with_open_windows`` completes such a result from the rows after the
-final watermark, without writing them.
+Every micro-batch appends its counts per window, and readers add them up. The
+sums do not depend on the order in which files land, and a restart neither
+loses nor repeats a line. Windows are cut on the arrival time as written,
+without a time zone.
 """
 
 from __future__ import annotations
@@ -14,93 +13,55 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import log_level
 from lectern.session import scratch_path
-from lectern.sources.tables import Tables, stream_table
+from lectern.sources.tables import stream_table
 from lectern.streaming.sinks import batch_writer, read_batches, run_until_drained
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
 
-def _arrivals(logs: DataFrame, delay: str) -> DataFrame:
-    return (logs.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", delay).withColumn("level", log_level("line")))
+def _window_start(minutes: int):
+    return F.window("received_at", f"{minutes} minutes").start.alias("window_start")
 
 
-def _window_start():
-    return F.col("window.start").cast("timestamp_ntz").alias("window_start")
+def level_minutes(logs: DataFrame, output: str, checkpoint: str) -> None:
+    """Append each micro-batch's lines per (arrival minute, level) to ``output``."""
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(_window_start(1), log_level("line").alias("level"))
+                .agg(F.count(F.lit(1)).alias("line_count")))
+    run_until_drained(logs, batch_writer(output, count), checkpoint, "append")
 
 
-def final_watermark(query) -> str | None:
-    """The event-time watermark a finished query reached (ISO-8601, UTC)."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+def level_minute_table(spark: SparkSession, output: str) -> DataFrame:
+    """Lines per (arrival minute, level) over all batches so far."""
+    rows = read_batches(spark, output, "window_start timestamp_ntz, level string, line_count bigint")
+    return rows.groupBy("window_start", "level").agg(F.sum("line_count").alias("line_count"))
 
 
-def _window_of(col: str, minutes: int):
-    """Start of the ``minutes``-long window of a timestamp_ntz column,
-    computed the way the streaming window is (through the session time zone),
-    so batch and stream agree on boundaries."""
-    return F.window(F.col(col).cast("timestamp"), f"{minutes} minutes").start.cast("timestamp_ntz")
-
-
-def level_minutes(logs: DataFrame, output: str, checkpoint: str, delay: str = "1 minute") -> str | None:
-    """Append rows per (arrival minute, level) to ``output`` as each minute
-    closes; returns the watermark reached."""
-    agg = (_arrivals(logs, delay).groupBy(F.window("_arrival", "1 minute"), "level")
-           .agg(F.count(F.lit(1)).alias("line_count"))
-           .select(_window_start(), "level", "line_count"))
-    return final_watermark(run_until_drained(agg, batch_writer(output), checkpoint, "append"))
+def log_levels_per_minute_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Log lines per level per arrival minute from the log stream."""
+    work = work or scratch_path(spark, "levels-per-minute")
+    level_minutes(stream_table(spark, base_dir, "app_logs"), f"{work}/out", f"{work}/checkpoint")
+    return level_minute_table(spark, f"{work}/out")
 
 
-def with_open_windows(closed: DataFrame, source: DataFrame, watermark: str | None, minutes: int,
-                      keys: list[str], aggregate) -> DataFrame:
-    """Closed windows from the stream's table plus the windows still open
-    at ``watermark``, aggregated in batch from ``source`` rows (received_at)
-    whose window ends after it."""
-    start = _window_of("received_at", minutes)
-    tail = source.withColumn("window_start", start)
-    if watermark is not None:
-        mark = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")
-        tail = tail.where(F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES") > mark)
-    return closed.unionByName(aggregate(tail.groupBy("window_start", *keys)))
+def error_windows(logs: DataFrame, output: str, checkpoint: str) -> None:
+    """Append each micro-batch's ERROR and FATAL lines per host and five minutes to ``output``."""
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.where(log_level("line").isin(*ERROR_LEVELS)).groupBy("host", _window_start(5))
+                .agg(F.count(F.lit(1)).alias("error_lines")))
+    run_until_drained(logs, batch_writer(output, count), checkpoint, "append")
 
 
-def log_levels_per_minute_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """Log lines per level per arrival minute from the log stream: the
-    minutes the stream closed, plus those still open at the end of input."""
-    work = work or scratch_path(spark, "levels-per-minute")
-    mark = level_minutes(stream_table(spark, base_dir, "app_logs"), f"{work}/out", f"{work}/checkpoint")
-    closed = read_batches(spark, f"{work}/out", "window_start timestamp_ntz, level string, line_count bigint") \
-        .drop("batch")
-    logs = Tables(spark, base_dir).app_logs.withColumn("level", log_level("line"))
-    return with_open_windows(closed, logs, mark, 1, ["level"],
-                             lambda g: g.agg(F.count(F.lit(1)).alias("line_count"))) \
-        .select("window_start", "level", "line_count")
-
-
-def error_windows(logs: DataFrame, output: str, checkpoint: str, threshold: int = 5,
-                  delay: str = "1 minute") -> str | None:
-    """Append an alert (host, window, lines) to ``output`` when a five-minute
-    arrival window closes with at least ``threshold`` ERROR or FATAL lines;
-    returns the watermark reached."""
-    agg = (_arrivals(logs, delay).where(F.col("level").isin(*ERROR_LEVELS))
-           .groupBy("host", F.window("_arrival", "5 minutes"))
-           .agg(F.count(F.lit(1)).alias("error_lines"))
-           .where(F.col("error_lines") >= threshold)
-           .select("host", _window_start(), "error_lines"))
-    return final_watermark(run_until_drained(agg, batch_writer(output), checkpoint, "append"))
+def error_alerts(spark: SparkSession, output: str, threshold: int) -> DataFrame:
+    """Hosts and windows with at least ``threshold`` error lines over all batches so far."""
+    rows = read_batches(spark, output, "host string, window_start timestamp_ntz, error_lines bigint")
+    return (rows.groupBy("host", "window_start").agg(F.sum("error_lines").alias("error_lines"))
+            .where(F.col("error_lines") >= threshold))
 
 
 def error_burst_alerts(spark: SparkSession, base_dir: str, threshold: int = 5,
                        work: str | None = None) -> DataFrame:
-    """Hosts with at least ``threshold`` ERROR/FATAL lines in a five-minute
-    window: alerts emitted as windows closed, plus windows still open at the
-    end of input."""
+    """Hosts with at least ``threshold`` ERROR/FATAL lines in a five-minute window."""
     work = work or scratch_path(spark, "error-bursts")
-    mark = error_windows(stream_table(spark, base_dir, "app_logs"), f"{work}/out", f"{work}/checkpoint",
-                         threshold)
-    closed = read_batches(spark, f"{work}/out", "host string, window_start timestamp_ntz, error_lines bigint") \
-        .drop("batch")
-    errors = Tables(spark, base_dir).app_logs.where(log_level("line").isin(*ERROR_LEVELS))
-    merged = with_open_windows(closed, errors, mark, 5, ["host"],
-                               lambda g: g.agg(F.count(F.lit(1)).alias("error_lines")))
-    return merged.where(F.col("error_lines") >= threshold).select("host", "window_start", "error_lines")
+    error_windows(stream_table(spark, base_dir, "app_logs"), f"{work}/out", f"{work}/checkpoint")
+    return error_alerts(spark, f"{work}/out", threshold)

@@ -53,8 +53,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema + f", {BATCH_COLUMN} int")
 

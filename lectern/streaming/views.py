@@ -1,10 +1,8 @@
 """Streaming jobs over arriving chapter plays.
 
-Event-time watermarks need a TIMESTAMP column, so the arrival time
-(``ingested_at``, timestamp_ntz) is carried alongside as ``_arrival``; plays
-arrive in ingested_at order, which makes it the natural watermark for
-deduplicating exact resends (a resend repeats all four columns, including
-ingested_at, so its state can be dropped once the watermark passes).
+Files may land in any order, so no job drops rows behind a watermark. Resent
+plays are recognised in the stored plays of the same arrival day: a resend
+repeats all four columns, the arrival time included.
 """
 
 from __future__ import annotations
@@ -22,29 +20,37 @@ from lectern.streaming.sinks import batch_writer, latest_per_key, read_batches,
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "ingested_at"]
 
 
-def _deduplicated(plays: DataFrame, resend_delay: str) -> DataFrame:
-    """Drop exact resends (all four columns equal, nulls equal) within
-    ``resend_delay`` of arrival."""
-    return (plays.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("_arrival", resend_delay)
-            .dropDuplicates(["user_id", "chapter_id", "viewed_at", "_arrival"]))
+def new_plays(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the plays of a micro-batch that no earlier batch has, and return them.
+
+    They go to ``path``/batch=N by arrival day, and only the days that occur in
+    the batch are searched. A replayed batch rewrites its own folder only."""
+    rows = batch.select(*VIEW_COLUMNS).distinct().withColumn("arrival_day", F.to_date("ingested_at"))
+    earlier = read_batches(batch.sparkSession, path, PLAY_SCHEMA).where(F.col("batch") < batch_id)
+    earlier = earlier.join(rows.select("arrival_day").distinct(), "arrival_day", "left_semi").alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in [*VIEW_COLUMNS, "arrival_day"]]
+    own = f"{path}/batch={batch_id}"
+    (rows.alias("new").join(earlier, same, "left_anti")
+     .write.mode("overwrite").partitionBy("arrival_day").parquet(own))
+    return read_batches(batch.sparkSession, path, PLAY_SCHEMA).where(F.col("batch") == batch_id)
+
+
+PLAY_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp_ntz, ingested_at timestamp_ntz, "
+               "arrival_day date")
 
 
 # -- exact resends --------------------------------------------------------------
 
-def dedup_views(plays: DataFrame, output: str, checkpoint: str, resend_delay: str = "1 hour") -> None:
+def dedup_views(plays: DataFrame, output: str, checkpoint: str) -> None:
     """Append each play once to ``output``."""
-    rows = _deduplicated(plays, resend_delay).select(*VIEW_COLUMNS)
-    run_until_drained(rows, batch_writer(output), checkpoint, "append")
+    run_until_drained(plays, lambda batch, n: new_plays(batch, output, n) and None, checkpoint, "append")
 
 
 def dedup_views_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Stream chapter_views, drop resent rows, return the deduplicated table."""
     work = work or scratch_path(spark, "dedup-views")
     dedup_views(stream_table(spark, base_dir, "chapter_views"), f"{work}/out", f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/out",
-                        "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz, ingested_at timestamp_ntz"
-                        ).select(*VIEW_COLUMNS)
+    return read_batches(spark, f"{work}/out", PLAY_SCHEMA).select(*VIEW_COLUMNS)
 
 
 # -- plays per event hour --------------------------------------------------------
@@ -53,7 +59,7 @@ def _ntz(value) -> "F.Column":
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay: str = "1 hour",
+def hourly_partials(plays: DataFrame, output: str, checkpoint: str,
                     close_after_minutes: int = 60) -> None:
     """Count plays per event-time hour as plays arrive.
 
@@ -61,21 +67,23 @@ def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay
     the end of its viewed_at hour -- that is when the hour closes -- and late
     otherwise. Each micro-batch N writes, under ``output``:
 
+    * ``plays/batch=N``: the batch's plays that are not resends;
     * ``partials/batch=N``: per (hour, user) on-time and late plays of the batch;
     * ``marks/batch=N``: the latest arrival time seen so far;
     * ``closed/batch=N``: the hours that closed with this batch (their close
       time passed between the previous mark and this one), each with its
-      plays and viewers, so every hour is emitted exactly once.
+      plays and viewers, so every hour is emitted once. An hour whose on-time
+      plays land in a later file is emitted again; its latest row counts.
 
-    A replayed batch rewrites its own three folders only."""
-    rows = _deduplicated(plays.where(F.col("viewed_at").isNotNull()), resend_delay)
+    A replayed batch rewrites its own folders only."""
     start = hour_start("viewed_at")
     close = F.expr(f"INTERVAL {60 + close_after_minutes} MINUTES")
-    tagged = rows.select(start.alias("window_start"), "user_id", "ingested_at").withColumn(
-        "_late", F.col("ingested_at") > F.col("window_start") + close)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def write(plays_batch: DataFrame, batch_id: int) -> None:
+        spark = plays_batch.sparkSession
+        batch = (new_plays(plays_batch, f"{output}/plays", batch_id).where(F.col("viewed_at").isNotNull())
+                 .select(start.alias("window_start"), "user_id", "ingested_at")
+                 .withColumn("_late", F.col("ingested_at") > F.col("window_start") + close))
         batch.persist()
         try:
             (batch.groupBy("window_start", "user_id")
@@ -94,13 +102,15 @@ def hourly_partials(plays: DataFrame, output: str, checkpoint: str, resend_delay
             # nothing arrived: no hour can have closed since the last mark
             return
         closes = F.col("window_start") + close
-        closing = closes <= _ntz(mark)
-        if previous is not None:
-            closing = closing & (closes > _ntz(previous))
-        partials = read_batches(spark, f"{output}/partials", PARTIAL_SCHEMA)
-        (hourly_report(partials.where((F.col("batch") <= batch_id) & closing))
+        partials = read_batches(spark, f"{output}/partials", PARTIAL_SCHEMA).where(
+            (F.col("batch") <= batch_id) & (closes <= _ntz(mark)))
+        # Hours that closed with this batch, and closed ones that older files have added to.
+        fresh = (F.col("batch") == batch_id) & (F.col("on_time") > 0)
+        fresh = fresh | (F.lit(True) if previous is None else closes > _ntz(previous))
+        hours = partials.where(fresh).select("window_start").distinct()
+        (hourly_report(partials.join(hours, "window_start", "left_semi"))
          .write.mode("overwrite").parquet(f"{output}/closed/batch={batch_id}"))
-    run_until_drained(tagged, write, checkpoint, "append")
+    run_until_drained(plays, write, checkpoint, "append")
 
 
 PARTIAL_SCHEMA = "window_start timestamp_ntz, user_id bigint, on_time bigint, late bigint"

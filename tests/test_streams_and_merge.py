@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ def split_table(src_dir, name, landing, parts):
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     os.makedirs(landing, exist_ok=True)
     step = -(-table.num_rows // parts)
-    for i in range(parts):
+    for i in reversed(range(parts)):  # the newest rows land first
         path = os.path.join(landing, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
-        # files land in arrival order: the stream reads them by modification time
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def view_stream(spark, folder):
@@ -54,7 +53,7 @@ def test_dedup_stream_restart_does_not_repeat_rows(spark, workdir):
     split_table(src, "chapter_views", f"{workdir}/landing", 3)
     SV.dedup_views(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
     SV.dedup_views(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
-    got = read_batches(spark, f"{workdir}/out").drop("batch")
+    got = read_batches(spark, f"{workdir}/out").select(*SV.VIEW_COLUMNS)
     views = spark.read.parquet(f"{src}/chapter_views.parquet")
     assert rows_of(got) == rows_of(views.distinct())
 
@@ -90,49 +89,15 @@ def test_merge_is_exact_and_idempotent(spark, sf001):
     assert rows_of(twice.select(cols)) == rows_of(once.select(cols))
 
 
-def test_log_minutes_and_error_windows_over_several_batches(spark, workdir):
-    from lectern.functions.text import log_level
-    from lectern.sources.tables import SCHEMAS
-    from lectern.streaming import logs as SL
-    from lectern.operators.logs import level_counts
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    split_table(src, "app_logs", f"{workdir}/landing", 4)
-
-    def stream():
-        return spark.readStream.schema(SCHEMAS["app_logs"]).option("maxFilesPerTrigger", "1") \
-            .parquet(f"{workdir}/landing")
-    logs = spark.read.parquet(f"{src}/app_logs.parquet")
-    mark = SL.level_minutes(stream(), f"{workdir}/minutes", f"{workdir}/ckpt1")
-    closed = read_batches(spark, f"{workdir}/minutes").drop("batch")
-    # closed minutes are written once each, and most minutes are closed
-    assert closed.count() == closed.select("window_start", "level").distinct().count()
-    assert closed.count() > 0.9 * logs.select(F.date_trunc("minute", "received_at"), log_level("line")).distinct().count()
-    got = SL.with_open_windows(closed, logs.withColumn("level", log_level("line")), mark, 1, ["level"],
-                               lambda g: g.agg(F.count(F.lit(1)).alias("line_count")))
-    minute = F.make_timestamp_ntz(F.year("received_at"), F.month("received_at"), F.dayofmonth("received_at"),
-                                  F.hour("received_at"), F.minute("received_at"), F.lit(0))
-    want = level_counts(logs, [minute.alias("window_start")]).select("window_start", "level", "line_count")
-    assert rows_of(got.select("window_start", "level", "line_count")) == rows_of(want)
-
-    mark = SL.error_windows(stream(), f"{workdir}/errors", f"{workdir}/ckpt2", threshold=1)
-    closed = read_batches(spark, f"{workdir}/errors").drop("batch")
-    errors = logs.where(log_level("line").isin("ERROR", "FATAL"))
-    got = SL.with_open_windows(closed, errors, mark, 5, ["host"],
-                               lambda g: g.agg(F.count(F.lit(1)).alias("error_lines")))
-    assert got.agg(F.sum("error_lines")).first()[0] == errors.count()
-    assert got.count() == got.select("host", "window_start").distinct().count()
-
-
 def test_views_per_hour_over_several_batches(spark, workdir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     split_table(src, "chapter_views", f"{workdir}/landing", 5)
     SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
     SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
     got = SV.hourly_report(read_batches(spark, f"{workdir}/out/partials"))
-    closed = read_batches(spark, f"{workdir}/out/closed")
-    # every hour is emitted at most once, and the closed hours carry the
-    # on-time plays the final table has for them
-    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    closed = latest_per_key(read_batches(spark, f"{workdir}/out/closed"), ["window_start"])
+    # the closed hours carry the on-time plays the final table has for them
+    assert closed.count() > 0
     final = {r.window_start: (r.plays, r.viewers) for r in got.collect()}
     for r in closed.collect():
         assert (r.plays, r.viewers) == final[r.window_start]
@@ -146,3 +111,42 @@ def test_views_per_hour_over_several_batches(spark, workdir):
         .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                 "plays", "late_plays", "viewers"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_log_counts_survive_order_and_restarts(spark, workdir):
+    from lectern.sources.tables import SCHEMAS
+    from lectern.streaming import logs as SL
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    split_table(src, "app_logs", f"{workdir}/landing", 3)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for _ in range(2):
+            stream = spark.readStream.schema(SCHEMAS["app_logs"]).option("maxFilesPerTrigger", "1") \
+                .parquet(f"{workdir}/landing")
+            SL.level_minutes(stream, f"{workdir}/levels", f"{workdir}/levels-ckpt")
+            SL.error_windows(stream, f"{workdir}/errors", f"{workdir}/errors-ckpt")
+        levels = SL.level_minute_table(spark, f"{workdir}/levels").collect()
+        alerts = SL.error_alerts(spark, f"{workdir}/errors", 1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines, errors = Counter(), Counter()
+    for row in pq.read_table(os.path.join(src, "app_logs.parquet")).to_pylist():
+        at, level = row["received_at"].replace(second=0, microsecond=0), row["line"].split(":")[0]
+        lines[at, level] += 1
+        if level in ("ERROR", "FATAL"):
+            errors[row["host"], at.replace(minute=at.minute // 5 * 5)] += 1
+    assert {(r.window_start, r.level): r.line_count for r in levels} == lines
+    assert len(levels) == len(lines)
+    assert {(r.host, r.window_start): r.error_lines for r in alerts} == errors
+
+
+def test_hourly_plays_count_every_row_in_any_order(spark, workdir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    split_table(src, "chapter_views", f"{workdir}/landing", 4)
+    for _ in range(2):
+        SV.hourly_partials(view_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
+    got = SV.hourly_report(read_batches(spark, f"{workdir}/out/partials")).agg(
+        F.sum(F.col("plays") + F.col("late_plays"))).first()[0]
+    views = spark.read.parquet(f"{src}/chapter_views.parquet").distinct()
+    assert got == views.where("viewed_at is not null").count()

@@ -1,11 +1,15 @@
 """Tokenising, normalising, keywords, log-line fields and numbers on small
 hand-built inputs."""
 
+import datetime
+
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.operators.logs import event_times
+from lectern.sources.exports import parse_export_lines
 from lectern.functions.text import log_level, log_message, normalize, split_tokens
 from lectern.operators import logs as L
 from lectern.operators import numeric as N
@@ -97,3 +101,20 @@ def test_numbers(spark):
     assert (s.total, s.row_count, s.value_count) == (4294967290, 4, 3)
     assert math.isnan(N.with_roots(odd).where("number = -4").first().root)
     assert N.summarize(spark.createDataFrame([(None,)], "number int")).first().total is None
+
+
+def test_event_times_of_odd_lines(spark):
+    at = datetime.datetime(2025, 3, 1, 12)
+    lines = {"INFO: Saturday 29 February 1000": None,  # 2025 has no such day
+             "WARN: Saturday 1 March 1000 two\rparts": datetime.datetime(2025, 3, 1, 10),
+             "ERROR: Tuesday 31 December 2350": datetime.datetime(2024, 12, 31, 23, 50)}
+    df = spark.createDataFrame([(at, line, "h") for line in lines],
+                               "received_at timestamp_ntz, line string, host string")
+    assert [r.event_time for r in event_times(df).collect()] == list(lines.values())
+
+
+def test_export_times_need_seconds_below_sixty(spark):
+    df = spark.createDataFrame([("f", 1, "1,2,2026-01-05 10:00:60"), ("f", 2, "1,2,2026-01-05 10:00:59")],
+                               "file string, line_no long, line string")
+    assert [r.viewed_at for r in parse_export_lines(df).collect()] == [
+        None, datetime.datetime(2026, 1, 5, 10, 0, 59)]
