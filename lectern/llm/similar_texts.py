@@ -183,18 +183,22 @@ def links_between_groups(prefix: DataFrame, links: DataFrame, sets: DataFrame,
     alone = F.min("set_id") == F.max("set_id")
     groups = first.groupBy("token", F.col("grp").alias("other")).agg(
         F.min("n").alias("m"), F.max("rest").alias("left"),
-        F.when(alone, F.first("parity")).alias("bits"), F.first("size").alias("held"))
+        F.when(alone, F.first("parity")).alias("bits"), F.first("size").alias("held"),
+        F.when(alone, F.min("set_id")).alias("only"))
+    # Where one set of the group has the hash, the pair is known; else the group is opened.
     qualified = stored(
         first.join(groups, "token").where((F.col("grp") < F.col("other"))
                                           & similar("m", "left", "bits", "held"))
-        .select("set_id", "other").distinct(), "qualified-groups")
+        .select("set_id", "other", "only").distinct(), "qualified-groups")
+    larger = stored(qualified.where("only is null").select("set_id", "other"), "opened-groups")
     member = first.select(
         "token", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("m"),
         F.col("rest").alias("left"), F.col("parity").alias("bits"), F.col("size").alias("held"))
     opened = stored(
-        first.join(small_side(qualified, MAX_BROADCAST_ROWS), "set_id").join(member, ["token", "other"])
+        first.join(small_side(larger, MAX_BROADCAST_ROWS), "set_id").join(member, ["token", "other"])
         .where(similar("m", "left", "bits", "held"))
-        .select(F.col("set_id").alias("a"), "b").distinct(), "opened-pairs")
+        .select(F.col("set_id").alias("a"), "b")
+        .union(qualified.where("only is not null").select("set_id", "only")).distinct(), "opened-pairs")
     return verified(opened, sets, threshold)
 
 
