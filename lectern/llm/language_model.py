@@ -6,9 +6,15 @@ the same text, and its probability is the sum over all of them. Pieces do not
 cross word ends, so that sum is found word by word, with a forward recursion in
 log space over the word's lattice of pieces. It runs once per distinct word.
 
-The pieces' probabilities start from the scores in the vocabulary file and are
-re-estimated from the corpus: each round counts how often each piece is expected
-in the training words, given the current probabilities.
+Each word of the training texts is a piece of its own as well, one more path
+through its lattice, so that common words that the vocabulary lacks cost what
+they should. Its count there is lowered by the share that words new to a text
+make up (absolute discounting), and what that frees goes to the spelled paths.
+
+The vocabulary's pieces start from the scores in its file and are re-estimated
+from the corpus: each round counts how often each piece is expected in the
+distinct training words, given the current probabilities. Words that are new to
+the model resemble those more than they resemble the few common words.
 
 Distinct words are counted over all texts. Words with at least a 2^-20 share of
 all occurrences (so at most 2^20 words) are sent to every task; occurrences of
@@ -45,7 +51,6 @@ class PieceModel:
 
     pieces: list[bytes]
     log_p: np.ndarray
-    log_end: float
 
     def __post_init__(self) -> None:
         data = np.frombuffer(b"".join(self.pieces), dtype=np.uint8)
@@ -136,7 +141,7 @@ def vocabulary_model(path: str) -> PieceModel:
         if b" " not in piece[1:]:
             ranks[piece] = min(ranks.get(piece, math.inf), 3 - vocabulary.get_score(k))
     weight = 1 / np.array(list(ranks.values()))
-    return PieceModel(list(ranks), np.log(weight / weight.sum()), 0.0)
+    return PieceModel(list(ranks), np.log(weight / weight.sum()))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -179,36 +184,59 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def reestimated(model: PieceModel, words: DataFrame, n_texts: int) -> PieceModel:
-    """The model with piece probabilities from their expected counts in the training words."""
+def reestimated(model: PieceModel, words: DataFrame) -> PieceModel:
+    """The model with piece probabilities from their expected counts in the distinct training words."""
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(model.pieces))
         for table in _gathered(batches):
-            weight = table["n"].to_numpy().astype(float)
-            for at, data, offsets in chunks(table["word"]):
-                total += model.word_scores(data, offsets, weight[at:at + len(offsets) - 1])[1]
+            for _, data, offsets in chunks(table["word"]):
+                total += model.word_scores(data, offsets, np.ones(len(offsets) - 1))[1]
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)),
                                           pa.array(total[total > 0])], ["piece", "n"])
 
-    counts = (words.where("n > 0").select("word", "n").mapInArrow(expected, "piece long, n double")
+    counts = (words.where("n > 0").select("word").mapInArrow(expected, "piece long, n double")
               .groupBy("piece").agg(F.sum("n").alias("n")).toArrow())
     weight = np.full(len(model.pieces), 0.01)
     weight[counts["piece"].to_numpy()] += counts["n"].to_numpy()
-    ends = n_texts + 0.01
-    everything = weight.sum() + ends
-    return PieceModel(model.pieces, np.log(weight / everything), math.log(ends / everything))
+    return PieceModel(model.pieces, np.log(weight / weight.sum()))
+
+
+@dataclass
+class WordShares:
+    """How training counts and spelling share the probability of a word.
+
+    ``tokens`` training tokens (words and ends), ``distinct`` words among them;
+    ``discount`` is taken from each word's count. One word and one end are added,
+    so that no text is impossible, whatever the training texts are.
+    """
+
+    tokens: int
+    distinct: int
+    discount: float
+
+    def word(self, n: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Log probability of words seen n times whose pieces have the log probability ``spelled``."""
+        with np.errstate(divide="ignore"):
+            seen = np.log(np.maximum(n - self.discount, 0))
+        return (np.logaddexp(seen, math.log(self.discount * self.distinct + 1) + spelled)
+                - math.log(self.tokens + 2))
+
+    def end(self, n_texts: int) -> float:
+        """Log probability of the end of a text."""
+        return math.log((n_texts + 1) / (self.tokens + 2))
 
 
-def scored_words(model: PieceModel, words: DataFrame) -> DataFrame:
+def scored_words(model: PieceModel, shares: WordShares, words: DataFrame) -> DataFrame:
     """The word table as (hash, n, total, log_p)."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches):
             for at, data, offsets in chunks(table["word"]):
                 part = table.slice(at, len(offsets) - 1).combine_chunks()
+                log_p = shares.word(part["n"].to_numpy(), model.word_scores(data, offsets)[0])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(Words(data, offsets).hash.view(np.int64)),
                      *[part[c].combine_chunks() for c in ("n", "total")],
-                     pa.array(model.word_scores(data, offsets)[0])], ["hash", "n", "total", "log_p"])
+                     pa.array(log_p)], ["hash", "n", "total", "log_p"])
 
     return words.mapInArrow(scored, "hash long, n long, total long, log_p double")
 
@@ -219,26 +247,28 @@ def score_texts(documents: DataFrame, held_out: F.Column, vocabulary_path: str,
 
     Returns key, held_out, n_tokens (words and the end), n_known (those seen in
     training), train_tokens, base_score (log10 probability under smoothed word
-    frequencies) and score (log10 probability under the piece model).
+    frequencies) and score (log10 probability under the model of pieces and words).
     """
     read = documents.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             F.col(text).alias("text"))
     words = stored(count_words(read), "words")
     n_texts = read.where("not held_out").count()
-    sums = words.agg(F.sum("n"), F.sum(F.when(F.col("n") > 0, 1)), F.sum("total")).first()
+    sums = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("total"),
+                     F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     n_train = (sums[0] or 0) + n_texts
-    n_distinct = (sums[1] or 0) + (n_texts > 0)
+    n_distinct = sums[1] + (n_texts > 0)
+    shares = WordShares(n_train, sums[1], (sums[3] + 1) / (sums[3] + 2 * sums[4] + 2))
     model = vocabulary_model(vocabulary_path)
     for _ in range(rounds):
-        model = reestimated(model, words, n_texts)
-    known = stored(scored_words(model, words), "scored-words")
+        model = reestimated(model, words)
+    known = stored(scored_words(model, shares, words), "scored-words")
     least = -(-(sums[2] or 0) // FREQUENT)
     frequent = known.where(F.col("total") >= least).select("hash", "n", "log_p").toArrow()
     below = math.log10(n_train + 0.5 * (n_distinct + 1))
     shared = documents.sparkSession.sparkContext.broadcast(
         (frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(),
          frequent["log_p"].to_numpy() / math.log(10)))
-    end = (int(n_texts > 0), math.log10(n_texts + 0.5) - below, model.log_end / math.log(10))
+    end = (int(n_texts > 0), math.log10(n_texts + 0.5) - below, shares.end(n_texts) / math.log(10))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, n, log_p = shared.value

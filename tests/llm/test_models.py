@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lectern.llm.hashing import chunks
-from lectern.llm.language_model import PieceModel, score_texts
+from lectern.llm.language_model import PieceModel, WordShares, score_texts
 from lectern.llm.neighbours import nearest_vectors
 from lectern.llm.packing import SequencePlan, UnitEncoder, pack_documents, piece_starts
 from lectern.llm.revisits import resolve_revisits
@@ -135,7 +135,7 @@ def test_packed_pieces_hold_the_tokens(spark):
 def test_lattice_sums_all_segmentations():
     pieces = [b" ", b" a", b"a", b"ab", b"b", b" ab", b"ba"]
     p = np.array([0.1, 0.2, 0.1, 0.15, 0.15, 0.2, 0.1])
-    model = PieceModel(pieces, np.log(p), 0.0)
+    model = PieceModel(pieces, np.log(p))
     words = [b"ab", b"abab", b"b", b"aaaa"]
 
     def total(rest):
@@ -149,6 +149,14 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose((expected * lengths).sum(), sum(len(w) + 1 for w in words))
 
 
+def test_word_and_end_probabilities_sum_to_one():
+    spelled = np.log([0.5, 0.2, 0.2, 0.1])  # of every word there is; two of them were seen
+    for counts, n_texts in ([7, 1, 0, 0], 3), ([0, 0, 0, 0], 5), ([0, 0, 0, 0], 0):
+        n = np.array(counts)
+        shares = WordShares(int(n.sum()) + n_texts, int((n > 0).sum()), 0.6)
+        assert math.isclose(np.exp(shares.word(n, spelled)).sum() + math.exp(shares.end(n_texts)), 1)
+
+
 def test_text_scores_match_plain_counts(spark):
     rnd = random.Random(8)
     texts = [" ".join(rnd.choices(["The", "cat", "sat", "mat", "café", f"n{k}"], k=30)) for k in range(60)] + ODD
