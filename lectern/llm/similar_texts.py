@@ -127,11 +127,13 @@ def whole_sets(documents: DataFrame, wanted: DataFrame, text: str, key: str, run
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets are similar enough."""
+    others = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("other")).join(
+        small_side(stored(pairs.select("b").distinct(), "other-sets"), MAX_BROADCAST_ROWS), "b")
     shared = F.size(F.array_intersect("hashes", "other"))
     total = F.size("hashes") + F.size("other") - shared
     return (sets.join(small_side(pairs, MAX_BROADCAST_ROWS), F.col("set_id") == F.col("a"))
             .select("a", "b", "hashes")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("other")), "b")
+            .join(others, "b")
             .where(100 * shared >= round(100 * threshold) * total).select("a", "b"))
 
 
