@@ -2,7 +2,10 @@
 
     python -m lectern JOB --input DIR --output DIR [--format parquet|csv|json|text]
     python -m lectern --input DIR --output DIR      (the numeric summary)
+    python -m lectern FILE_JOB --input PATH [PATH ...] --output DIR
     python -m lectern --list
+
+File jobs read plain text files; --list names the paths they need, in order.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lectern.jobs import JOBS
+from lectern.jobs import FILE_JOBS, JOBS
 from lectern.session import build_session
 
 # The job run when none is named: the one-row summary of the numbers table.
@@ -21,7 +24,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lectern", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
-    parser.add_argument("--input", help="folder with one Parquet file per table")
+    parser.add_argument("--input", nargs="+",
+                        help="folder with one Parquet file per table, or the paths of a file job")
     parser.add_argument("--output", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"],
                         help="text writes the last column, one line per row (report jobs)")
@@ -33,11 +37,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         for name, fn in sorted(JOBS.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+        for name, (fn, paths) in FILE_JOBS.items():
+            print(f"{name} --input {' '.join(paths)}: {' '.join(fn.__doc__.split())}")
         return 0
-    if args.job not in JOBS or not args.input or not args.output:
+    job, paths = FILE_JOBS.get(args.job) or (JOBS.get(args.job), ["DIR"])
+    if not job or not args.input or not args.output:
         parser.error("give a known job, --input and --output")
+    if len(args.input) != len(paths):
+        parser.error(f"{args.job} needs --input {' '.join(paths)}")
     spark = build_session(args.master, app_name=f"lectern-{args.job}")
-    result = JOBS[args.job](spark, args.input)
+    result = job(spark, *args.input)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

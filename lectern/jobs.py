@@ -1,6 +1,6 @@
 """The job catalog: every end-to-end job by name, for the command line."""
 
-from lectern.plans import activity, engagement, learning, logs, numeric, words
+from lectern.plans import activity, engagement, files, learning, logs, numeric, words
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import views as stream_views
 from lectern.streaming import words as stream_words
@@ -13,3 +13,10 @@ JOBS = {
     and getattr(getattr(module, name), "__module__", "") == module.__name__
     and getattr(module, name).__code__.co_varnames[:2] == ("spark", "base_dir")
 }
+
+# Jobs over plain files: each takes one path or pattern for each argument after the session.
+FILE_JOBS = {
+    "course_ranking_from_files": (files.course_ranking_from_files, ["VIEWS", "CHAPTERS", "TITLES"]),
+    "keyword_ranking_from_files": (files.keyword_ranking_from_files, ["TEXT", "STOP_WORDS"]),
+    "file_tokens": (files.file_tokens, ["TEXT"]),
+}

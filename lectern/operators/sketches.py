@@ -1,57 +1,27 @@
-"""Heavy hitters in one pass with bounded memory (mergeable Misra-Gries).
+"""Heavy hitters in one pass with bounded memory, from Spark's frequent-items sketch.
 
-Each task keeps at most ``counters`` (word, count) pairs: a batch of words is
-counted, merged into the running summary, and when the summary grows past
-``counters`` the (counters+1)-th largest count is subtracted from every entry
-and non-positive entries dropped. Every task therefore under-counts any word
-by at most (its words) / (counters + 1); the per-task summaries are then
-added with a partial aggregate (the merge of Misra-Gries summaries), so the
-total under-count is at most T / (counters + 1) for T words overall. Each
-task also reports how many words it saw, which gives T exactly.
+Every task keeps a sketch of at most ``tracked`` words, and only the sketches
+are shuffled and merged. With room for ``tracked`` words an estimate exceeds the
+true count by less than 3.5 / ``tracked`` of all words, and is never below it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import checkpoint_root
-
-
-def _summarise(counters: int):
-    import pandas as pd
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            words = pdf["word"]
-            seen += len(words)
-            if words.empty:
-                continue
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"word": [None], "count": [seen]})], ignore_index=True)
-        yield out
-    return run
 
+def heavy_hitters(word_rows: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Words whose estimated count reaches ``support`` of all words.
 
-def heavy_hitters(word_rows: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Words whose estimated count reaches ``support`` * T minus the error
-    bound, with their estimated (never over-) counts. With the default 2000
-    counters the estimate is within T/2001 of the truth, so every word with at
-    least ``support`` * T occurrences is reported and none with fewer than
-    ``support`` * T - 2 * T / 2001."""
-    summaries = word_rows.select("word").mapInPandas(_summarise(counters), "word string, count long")
-    checkpoint_root(word_rows.sparkSession)
-    # The merged summary is small (at most counters rows per task); it is
-    # checkpointed so that the total and the filter read the same rows.
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint(eager=True)
-    total = merged.where(F.col("word").isNull()).first()["count"] or 0
-    threshold = support * total - total / (counters + 1)
-    out = (merged.where(F.col("word").isNotNull() & (F.col("count") >= F.lit(threshold)))
-           .select("word", F.col("count").cast("bigint").alias("approx_occurrences")))
-    return out
+    Holds every word that truly reaches it, and none below ``support`` less the
+    error. Null words are not counted.
+    """
+    # Twice the words that can reach the support: room for those just below it.
+    k = 2 * math.ceil(1 / support)
+    found = word_rows.where("word is not null").agg(
+        F.expr(f"approx_top_k(word, {k}, {max(tracked, k)})").alias("top"), F.count("word").alias("total"))
+    return (found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= support * F.col("total"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_occurrences")))

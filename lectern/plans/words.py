@@ -84,10 +84,10 @@ def course_similarity(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
 
 
 def approx_top_keywords(spark: SparkSession, base_dir: str, support: float = 0.01,
-                        counters: int = 2000) -> DataFrame:
+                        tracked: int = 10_000) -> DataFrame:
     """Heavy-hitter words (at least 1% of all non-boring words) with
     estimated counts, from one pass with bounded memory per task."""
-    return heavy_hitters(_content(Tables(spark, base_dir)), support, counters)
+    return heavy_hitters(_content(Tables(spark, base_dir)), support, tracked)
 
 
 def normalized_subtitle_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ingest exported view files as they land in a folder.
 
-Each file is read whole (the text source's ``wholetext`` mode), so its lines
-keep their 1-based numbers; lines are then validated with the same
-expressions as the batch ingest. Typed rows and quarantined lines are
-appended per micro-batch; the file source's checkpoint records which files
-were read, so a restart reads only new files.
+A plain file is read whole (the text source's ``wholetext`` mode), so its lines
+keep their 1-based numbers. Exports too large for one task land as numbered
+lines instead: JSON rows of line_no and line in a folder ``file=NAME``, in any
+number of parts. Lines are validated with the same expressions as the batch
+ingest. Typed rows and quarantined lines are appended per micro-batch; the file
+source's checkpoint records which files were read, so a restart reads only new
+files.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from lectern.streaming.sinks import batch_writer, multi_writer, read_batches, ru
 
 TYPED_SCHEMA = "file string, line_no bigint, user_id bigint, chapter_id bigint, viewed_at timestamp_ntz"
 QUARANTINE_SCHEMA = "file string, line_no bigint, line string"
+# Files in a micro-batch. They are spread over its tasks.
+FILES_PER_BATCH = 1000
 
 
 def export_lines(files: DataFrame) -> DataFrame:
@@ -30,13 +34,16 @@ def export_lines(files: DataFrame) -> DataFrame:
 
 
 def ingest_export_files(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = FILES_PER_BATCH, numbered: bool = False) -> None:
     """Read new files in ``landing`` (``files_per_batch`` per micro-batch),
     append typed rows to ``output``/views and bad lines to
-    ``output``/quarantine."""
-    files = (spark.readStream.schema("value string")
-             .option("maxFilesPerTrigger", str(files_per_batch)).text(landing, wholetext=True))
-    parsed = parse_export_lines(export_lines(files))
+    ``output``/quarantine. ``numbered`` tells that the files hold numbered lines."""
+    files = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
+    if numbered:
+        lines = files.schema(QUARANTINE_SCHEMA).json(landing)
+    else:
+        lines = export_lines(files.schema("value string").text(landing, wholetext=True))
+    parsed = parse_export_lines(lines)
     writer = multi_writer([batch_writer(f"{output}/views", valid_exports),
                            batch_writer(f"{output}/quarantine", bad_exports)])
     run_until_drained(parsed, writer, checkpoint, "append")

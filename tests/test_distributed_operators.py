@@ -147,7 +147,7 @@ def test_heavy_hitters_bounds(spark):
     words += [f"tail{rnd.randint(0, 5000)}" for _ in range(8000)]
     rnd.shuffle(words)
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    got = {r.word: r.approx_occurrences for r in heavy_hitters(df, 0.01, 200).collect()}
+    got = {r.word: r.approx_occurrences for r in heavy_hitters(df).collect()}
     total = len(words)
     true = {w: words.count(w) for w in set(words)}
     for w, c in true.items():
@@ -156,8 +156,7 @@ def test_heavy_hitters_bounds(spark):
         if c < 0.005 * total:
             assert w not in got
     for w, est in got.items():
-        assert abs(est - true[w]) <= 0.001 * total * 5
-        assert est <= true[w]
+        assert 0 <= est - true[w] <= 0.001 * total
 
 
 def test_pairs_within_groups_makes_each_pair_once(spark):

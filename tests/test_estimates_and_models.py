@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lectern.operators import learning as ML
-from lectern.plans import engagement, learning
+from lectern.plans import engagement, learning, words
 
 
 def test_approx_viewers_within_five_percent(spark, sf001, duck):
@@ -19,6 +19,14 @@ def test_approx_viewers_within_five_percent(spark, sf001, duck):
         assert abs(got[c] - n) <= 0.05 * n
 
 
+def test_top_keywords_within_their_bounds(spark, sf001):
+    true = {r.word: r.occurrences for r in words.word_counts(spark, sf001).collect()}
+    got = {r.word: r.approx_occurrences for r in words.approx_top_keywords(spark, sf001).collect()}
+    total = sum(true.values())
+    assert {w for w, n in true.items() if n >= 0.01 * total} <= set(got)
+    assert all(true[w] >= 0.005 * total and abs(n - true[w]) <= 0.001 * total for w, n in got.items())
+
+
 def test_percentiles_within_one_percent_of_rank(spark, sf001):
     got = {r.course_id: (r.pairs, r.p50, r.p90) for r in engagement.completion_percentiles(spark, sf001).collect()}
     progress = engagement.user_course_progress(spark, sf001).select("course_id", "percent").collect()

@@ -1,5 +1,7 @@
 """Plain-file readers and the file jobs: bare CSV rules and round trips."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
@@ -8,6 +10,7 @@ from lectern.operators import engagement as eng
 from lectern.plans import files, words
 from lectern.sources.tables import Tables
 from lectern.sources.text import read_delimited, read_stop_words, read_text_lines
+from lectern.streaming.exports import ingest_export_files, ingested_views, quarantined_lines
 
 from .helpers import rows_of
 
@@ -67,6 +70,28 @@ def test_ranking_and_keywords_round_trip_through_files(spark, sf001, workdir):
     assert files.file_tokens(spark, f"{workdir}/subs").count() == words.subtitle_tokens(spark, sf001).count()
 
 
+def test_landed_exports_are_read_once(spark, workdir):
+    # made-up export lines, some of them deliberately broken
+    lines = {"a.csv": ["1,2,2026-01-05 10:00:00", "", "x,2"], "b.csv": ["3, 4 ,later"], "c.csv": ["5,6", "7"]}
+    want_views = {("a.csv", 1, 1, 2), ("b.csv", 1, 3, 4), ("c.csv", 1, 5, 6)}
+    want_bad = {("a.csv", 2, ""), ("a.csv", 3, "x,2"), ("c.csv", 2, "7")}
+    os.makedirs(f"{workdir}/plain")
+    for names in (["a.csv", "b.csv"], ["c.csv"], []):  # the last run finds nothing new
+        for name in names:
+            write(f"{workdir}/plain/{name}", "\n".join(lines[name]) + "\n")
+        rows = [(name, i + 1, line) for name in names for i, line in enumerate(lines[name])]
+        (spark.createDataFrame(rows, "file string, line_no long, line string").write.mode("append")
+         .partitionBy("file").json(f"{workdir}/numbered"))
+        for kind in ("plain", "numbered"):
+            ingest_export_files(spark, f"{workdir}/{kind}", f"{workdir}/{kind}-out", f"{workdir}/{kind}-state",
+                                numbered=kind == "numbered")
+    for kind in ("plain", "numbered"):
+        views = ingested_views(spark, f"{workdir}/{kind}-out").collect()
+        bad = quarantined_lines(spark, f"{workdir}/{kind}-out").collect()
+        assert len(views) == 3 and {(r.file, r.line_no, r.user_id, r.chapter_id) for r in views} == want_views
+        assert len(bad) == 3 and {(r.file, r.line_no, r.line) for r in bad} == want_bad
+
+
 def test_in_memory_inputs(spark):
     from lectern.sources.memory import from_pairs, from_values
     from lectern.operators.numeric import summarize
@@ -82,5 +107,12 @@ def test_command_line_runs_a_job(spark, sf001, workdir, capsys):
     listed = capsys.readouterr().out
     assert "course_engagement_ranking:" in listed and "numeric_summary:" in listed
     assert main(["numeric_summary", "--input", sf001, "--output", f"{workdir}/summary"]) == 0
+    write(f"{workdir}/text.txt", "spark joins the spark tables\n")
+    write(f"{workdir}/stop.txt", "the\n")
+    assert main(["keyword_ranking_from_files", "--input", f"{workdir}/text.txt", f"{workdir}/stop.txt",
+                 "--output", f"{workdir}/words"]) == 0
+    assert spark.read.parquet(f"{workdir}/words").count() == 3
+    with pytest.raises(SystemExit):
+        main(["file_tokens", "--input", "a", "b", "--output", f"{workdir}/never"])
     row = spark.read.parquet(f"{workdir}/summary").first()
     assert row.row_count == spark.read.parquet(f"{sf001}/numbers.parquet").count()
