@@ -244,8 +244,11 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
     component = connected_components(links, "a", "b")
     named = (members.join(component, F.col("set_id") == F.col("node"), "left")
              .select("key", "n", F.coalesce("component", "set_id").alias("component")))
-    names = named.where("component is not null").groupBy("component").agg(F.min("key").alias("name"))
-    return named.join(names, "component", "left").select(
+    # A component of one row is named by it already. The others' names are few beside the rows.
+    names = stored(named.where("component is not null").groupBy("component")
+                   .agg(F.min("key").alias("name"), F.count("*").alias("rows")).where("rows > 1")
+                   .select("component", "name"), "component-names")
+    return named.join(small_side(names, MAX_BROADCAST_ROWS), "component", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.coalesce("name", "key").alias("component_id"))
 
