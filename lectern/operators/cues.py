@@ -9,7 +9,7 @@ with a grouped aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.keyed import global_position
@@ -23,6 +23,11 @@ def _ms(line, first_group: int):
     return ((g[0] * 3600 + g[1] * 60 + g[2]) * 1000 + g[3])
 
 
+def duration_ms(line: str) -> Column:
+    """End minus start of a time line, in milliseconds."""
+    return _ms(line, 5) - _ms(line, 1)
+
+
 def cues(subtitles: DataFrame) -> DataFrame:
     """One row per time line: file, line_no, course_id, cue_no (the line
     before it when all digits), start_ms, end_ms and text (its text lines

@@ -111,3 +111,13 @@ def event_times(logs: DataFrame) -> DataFrame:
     return base.select("received_at", "host", "level", "day_of_month",
                        F.when(too_late, prev_year)
                        .otherwise(this_year).alias("event_time"))
+
+
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """Lines grouped by what is left without their first event time and with a #
+    for every number: rows, distinct hosts, first and last arrival."""
+    event_time = "(?:" + "|".join(WEEKDAYS) + ") [0-9]{1,2} (?:" + "|".join(MONTHS) + ") [0-9]{4}"
+    untimed = F.regexp_replace("line", f"^((?s:.*?)) ?{event_time}", "$1")
+    return logs.groupBy(F.regexp_replace(untimed, "[0-9]+", "#").alias("pattern")).agg(
+        F.count("*").alias("line_count"), F.count_distinct("host").alias("hosts"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))

@@ -94,3 +94,13 @@ def course_title_audit(courses: DataFrame, chapters: DataFrame) -> DataFrame:
         F.coalesce("empty", F.lit(False)).alias("empty"),
         F.coalesce("has_chapters", F.lit(False)).alias("has_chapters"))
     return out.where((F.col("title_rows") != 1) | F.col("padded") | F.col("empty") | ~F.col("has_chapters"))
+
+
+def plays_by_source(exported: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Per (user_id, chapter_id): exported lines and distinct recorded plays. Both
+    sources are counted in one aggregate, so no pair is lost or joined."""
+    ids = ["user_id", "chapter_id"]
+    lines = exported.select(*ids, F.lit(1).alias("exported"), F.lit(0).alias("recorded"))
+    plays = recorded.dropna(subset=ids).distinct().select(*ids, F.lit(0), F.lit(1))
+    return lines.union(plays).groupBy(*ids).agg(F.sum("exported").alias("exported_plays"),
+                                                F.sum("recorded").alias("recorded_plays"))

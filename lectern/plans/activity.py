@@ -118,3 +118,19 @@ def course_ranking_from_exports(spark: SparkSession, base_dir: str, output: str
         .alias("report_line"))
     write_ordered_report(report, f"{out}/report", ["total_score", "course_id", "title"])
     return ranking
+
+
+def export_reconciliation(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The (user, chapter) pairs that exported files and recorded views count
+    differently. Bad lines go to ``output``/quarantine, and the numbers of pairs
+    that agree and differ to ``output``/summary."""
+    out = output or scratch_path(spark, "export-reconciliation")
+    t = Tables(spark, base_dir)
+    parsed = parse_export_lines(t.view_exports)
+    bad_exports(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    Q.plays_by_source(valid_exports(parsed), t.chapter_views).write.mode("overwrite").parquet(f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    agree = F.col("exported_plays") == F.col("recorded_plays")
+    pairs.agg(F.count_if(agree).alias("agree"), F.count_if(~agree).alias("differ")) \
+        .write.mode("overwrite").parquet(f"{out}/summary")
+    return pairs.where(~agree)

@@ -115,3 +115,10 @@ tot AS (SELECT course_id, CAST(sum(score) AS BIGINT) AS total_score FROM s GROUP
 SELECT tot.course_id, ti.title, tot.total_score
 FROM tot JOIN (SELECT DISTINCT course_id, title FROM courses) ti USING (course_id)
 ORDER BY total_score, course_id, title"""
+
+EXPORT_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT user_id, chapter_id, count(*) AS n FROM ({VIEW_EXPORT_INGEST_SQL}) GROUP BY 1, 2),
+r AS (SELECT user_id, chapter_id, count(*) AS n FROM (SELECT DISTINCT * FROM chapter_views)
+      WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, chapter_id, coalesce(e.n, 0) AS exported_plays, coalesce(r.n, 0) AS recorded_plays
+FROM e FULL JOIN r USING (user_id, chapter_id) WHERE coalesce(e.n, 0) <> coalesce(r.n, 0)"""

@@ -71,3 +71,9 @@ def log_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event time written in each well-formed line."""
     return L.event_times(_logs(spark, base_dir))
+
+
+def log_message_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines that differ only in times and numbers, with their hosts and first
+    and last arrival."""
+    return L.message_patterns(Tables(spark, base_dir).app_logs)

@@ -66,3 +66,12 @@ SELECT received_at, host, level, day_of_month,
        CASE WHEN this_year IS NULL OR this_year > received_at + INTERVAL 1 DAY THEN prev_year ELSE this_year END
          AS event_time
 FROM t"""
+
+LOG_MESSAGE_PATTERNS_SQL = """
+WITH p AS (SELECT host, received_at, regexp_replace(regexp_replace(line,
+    ' ?(Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday) [0-9]{1,2} (January|February|March|April|May|June'
+    || '|July|August|September|October|November|December) [0-9]{4}', ''), '[0-9]+', '#', 'g') AS pattern
+  FROM app_logs)
+SELECT pattern, count(*) AS line_count, count(DISTINCT host) AS hosts,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM p GROUP BY pattern"""

@@ -44,6 +44,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    # subtitle lines of lectures added later
+    "later_subtitles": T.StructType([
+        T.StructField("course_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
+    # catalog: the chapter that a subtitle file belongs to
+    "lectures": T.StructType([
+        T.StructField("file", T.StringType()),
+        T.StructField("chapter_id", T.LongType()),
+    ]),
+    # catalog: accounts of the staff
+    "staff_accounts": T.StructType([
+        T.StructField("user_id", T.LongType()),
+    ]),
     # serving-host log lines
     "app_logs": T.StructType([
         T.StructField("received_at", T.TimestampNTZType()),

@@ -7,7 +7,7 @@ import pytest
 from lectern.session import build_session
 
 TABLES = ["courses", "chapters", "boring_words", "chapter_views", "view_exports", "subtitles",
-          "app_logs", "numbers"]
+          "app_logs", "numbers", "later_subtitles", "lectures", "staff_accounts"]
 
 
 def data_dir(scale: str) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import activity, activity_sql, engagement, engagement_sql, logs, logs_sql
+from lectern.plans import activity, activity_sql, engagement, engagement_sql, lectures, lectures_sql, logs, logs_sql
 from lectern.plans import numeric, numeric_sql, words, words_sql
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import streaming_sql
@@ -74,6 +74,15 @@ CASES = [
     (activity.course_title_audit, activity_sql.COURSE_TITLE_AUDIT_SQL),
     (activity.view_export_ingest, activity_sql.VIEW_EXPORT_INGEST_SQL),
     (activity.course_ranking_from_exports, activity_sql.COURSE_RANKING_FROM_EXPORTS_SQL),
+    (lectures.lecture_search_index, lectures_sql.LECTURE_SEARCH_INDEX_SQL),
+    (lectures.heard_keyword_ranking, lectures_sql.HEARD_KEYWORD_RANKING_SQL),
+    (lectures.subtitle_vocabulary_growth, lectures_sql.SUBTITLE_VOCABULARY_GROWTH_SQL),
+    (lectures.chapter_pace_retention, lectures_sql.CHAPTER_PACE_RETENTION_SQL),
+    (lectures.course_completion_funnel_by_week, lectures_sql.COURSE_COMPLETION_FUNNEL_BY_WEEK_SQL),
+    (lectures.viewer_retention_cohorts, lectures_sql.VIEWER_RETENTION_COHORTS_SQL),
+    (lectures.staff_view_share, lectures_sql.STAFF_VIEW_SHARE_SQL),
+    (logs.log_message_patterns, logs_sql.LOG_MESSAGE_PATTERNS_SQL),
+    (activity.export_reconciliation, activity_sql.EXPORT_RECONCILIATION_SQL),
     (stream_views.dedup_views_stream, streaming_sql.DEDUP_VIEWS_SQL),
     (stream_views.views_per_hour_stream, streaming_sql.VIEWS_PER_HOUR_SQL),
     (stream_views.course_progress_stream, streaming_sql.COURSE_PROGRESS_SQL),
