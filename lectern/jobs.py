@@ -18,5 +18,7 @@ JOBS = {
 FILE_JOBS = {
     "course_ranking_from_files": (files.course_ranking_from_files, ["VIEWS", "CHAPTERS", "TITLES"]),
     "keyword_ranking_from_files": (files.keyword_ranking_from_files, ["TEXT", "STOP_WORDS"]),
+    "course_report_from_files": (files.course_report_from_files, ["VIEWS", "CHAPTERS", "TITLES"]),
+    "keyword_report_from_files": (files.keyword_report_from_files, ["TEXT", "STOP_WORDS"]),
     "file_tokens": (files.file_tokens, ["TEXT"]),
 }

@@ -15,6 +15,7 @@ fails the job (use the export ingest to quarantine bad lines instead).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.operators import engagement as eng
@@ -47,9 +48,21 @@ def keyword_ranking_from_files(spark: SparkSession, text_path: str, stop_words_p
     return W.top_words(W.word_counts(lines, read_stop_words(spark, stop_words_path)), k)
 
 
+def course_report_from_files(spark: SparkSession, views_path: str, chapters_path: str,
+                             titles_path: str) -> DataFrame:
+    """The lines "(score,title)" of the course ranking, in its order."""
+    ranking = course_ranking_from_files(spark, views_path, chapters_path, titles_path)
+    return ranking.select(F.format_string("(%d,%s)", "total_score", "title").alias("report_line"))
+
+
+def keyword_report_from_files(spark: SparkSession, text_path: str, stop_words_path: str) -> DataFrame:
+    """The lines "(count,word)" of the keyword ranking, in its order."""
+    ranking = keyword_ranking_from_files(spark, text_path, stop_words_path)
+    return ranking.select(F.format_string("(%d,%s)", "occurrences", "word").alias("report_line"))
+
+
 def file_tokens(spark: SparkSession, text_path: str) -> DataFrame:
     """Every space-separated token of every line of the text files, empty
     tokens included (Java split semantics)."""
-    from pyspark.sql import functions as F
     from lectern.functions.text import split_tokens
     return read_text_lines(spark, text_path).select(F.explode(split_tokens("line")).alias("token"))
