@@ -6,6 +6,8 @@ scoring use Spark ML's distributed estimators."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.times import seconds_between
+from lectern.session import stored
 
 
 def hashed_tfidf_vectors(counts: DataFrame, dim: int = 2048) -> DataFrame:
@@ -104,7 +107,7 @@ def segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 def early_play_features(plays: DataFrame, chapters: DataFrame, first_plays: int = 3) -> DataFrame:
     """Per (course, user): features of the first ``first_plays`` plays (by
-    time) of the course -- distinct chapters, their share of the course,
+    time, resent rows once) of the course -- distinct chapters, their share of the course,
     whether the first play was the course's first chapter, hours spanned --
     and the label: final completion over 90 percent."""
     cc = chapters.select("chapter_id", "course_id")
@@ -112,7 +115,7 @@ def early_play_features(plays: DataFrame, chapters: DataFrame, first_plays: int
                                                       F.count(F.lit(1)).alias("total"))
     v = (plays.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull() &
                      F.col("viewed_at").isNotNull())
-         .select("user_id", "chapter_id", "viewed_at").join(cc, "chapter_id"))
+         .select("user_id", "chapter_id", "viewed_at").distinct().join(cc, "chapter_id"))
     w = Window.partitionBy("course_id", "user_id").orderBy("viewed_at", "chapter_id")
     early = v.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= first_plays)
     feats = early.groupBy("course_id", "user_id").agg(
@@ -132,29 +135,34 @@ def early_play_features(plays: DataFrame, chapters: DataFrame, first_plays: int
 PREDICTOR_FEATURES = ["early_chapters", "early_share", "starts_at_first", "early_hours", "log_total"]
 
 
-def holdout_split(df: DataFrame, key: str = "user_id", test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Deterministic split by a hash of ``key`` (a user is wholly in one side)."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(100))
-    return df.where(bucket >= test_percent), df.where(bucket < test_percent)
-
+def completion_model(features: DataFrame, folds: int = 3) -> DataFrame:
+    """Whether each user completes each course: (course_id, user_id, probability,
+    predicted, actual).
 
-def completion_model(features: DataFrame, test_percent: int = 20) -> DataFrame:
-    """Fit a logistic regression on the training users and score the
-    held-out users: (course_id, user_id, probability, predicted, actual)."""
+    Every user is scored by a logistic regression that was fitted on the users of
+    the other folds. Completions are rare, so both outcomes weigh the same in the
+    fit; a probability of one half is then the point where the two are as likely
+    to be found."""
     assembler = VectorAssembler(inputCols=PREDICTOR_FEATURES, outputCol="features")
-    train, test = holdout_split(features, "user_id", test_percent)
-    if train.select("label").distinct().count() < 2:
-        # one class only (or no rows): nothing to learn; predict that class
-        only = train.select(F.max("label")).first()[0] or 0.0
-        return test.select("course_id", "user_id", F.lit(float(only)).alias("probability"),
-                           F.lit(int(only)).alias("predicted"), F.col("label").cast("int").alias("actual"))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.01).fit(assembler.transform(train))
-    scored = model.transform(assembler.transform(test))
-    return scored.select("course_id", "user_id",
-                         vector_to_array("probability")[1].alias("probability"),
-                         F.col("prediction").cast("int").alias("predicted"),
-                         F.col("label").cast("int").alias("actual"))
+    rows = stored(features.withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds))), "early-plays")
+    scored = []
+    for fold in range(folds):
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+        if len(sizes) < 2:
+            # one outcome only (or no rows): nothing to learn; predict that outcome
+            part = test.withColumn("p", F.lit(float(max(sizes, default=0.0))))
+        else:
+            weight = F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0])
+            weighted = train.withColumn("weight", weight * sum(sizes.values()) / 2)
+            model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50,
+                                       regParam=0.01).fit(assembler.transform(weighted))
+            part = model.transform(assembler.transform(test)).withColumn(
+                "p", vector_to_array("probability")[1])
+        scored.append(part.select("course_id", "user_id", F.col("p").alias("probability"),
+                                  (F.col("p") > 0.5).cast("int").alias("predicted"),
+                                  F.col("label").cast("int").alias("actual")))
+    return reduce(DataFrame.union, scored)
 
 
 def recommend_courses(progress: DataFrame, k: int = 5) -> DataFrame:

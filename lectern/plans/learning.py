@@ -35,8 +35,9 @@ def viewer_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame
 
 
 def completion_predictor(spark: SparkSession, base_dir: str, first_plays: int = 3) -> DataFrame:
-    """Held-out predictions of whether a (course, user) passes 90 percent,
-    from the user's first plays of the course."""
+    """Whether each user passes 90 percent of each course they started, predicted
+    from their first plays of it by a model fitted on other users. Plays without a
+    time have no place among the first ones and are left out."""
     t = Tables(spark, base_dir)
     return ML.completion_model(ML.early_play_features(t.chapter_views, t.chapters, first_plays))
 

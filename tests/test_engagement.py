@@ -11,9 +11,9 @@ COURSES = "course_id bigint, title string"
 
 
 def small_course_tables(spark):
-    views = spark.createDataFrame([(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)], VIEWS)
+    views = spark.createDataFrame([(7, 1), (7, 2), (7, 2), (7, 3), (8, 5), (7, 10), (9, 11), (9, 12), (9, 13)], VIEWS)
     chapters = spark.createDataFrame(
-        [(c, 1) for c in (96, 97, 98)] + [(99, 2)] + [(c, 3) for c in range(100, 110)], CHAPTERS)
+        [(c, 1) for c in range(1, 5)] + [(5, 2)] + [(c, 3) for c in range(10, 20)], CHAPTERS)
     courses = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], COURSES)
     return views, chapters, courses
 
@@ -22,9 +22,9 @@ def test_small_course_progress_and_ranking(spark):
     views, chapters, courses = small_course_tables(spark)
     progress = {(r.course_id, r.user_id): (r.viewed, r.total, r.score)
                 for r in eng.course_progress(views, chapters).collect()}
-    assert progress == {(1, 13): (1, 3, 2), (1, 14): (2, 3, 4), (2, 14): (1, 1, 10), (3, 13): (1, 10, 0)}
+    assert progress == {(1, 7): (3, 4, 4), (2, 8): (1, 1, 10), (3, 7): (1, 10, 0), (3, 9): (3, 10, 2)}
     ranking = [tuple(r) for r in eng.course_ranking(views, chapters, courses).collect()]
-    assert ranking == [(3, "C", 0), (1, "A", 6), (2, "B", 10)]
+    assert ranking == [(3, "C", 2), (1, "A", 4), (2, "B", 10)]
 
 
 def boundary_tables(spark):
@@ -63,17 +63,17 @@ def test_repeated_title_rows_give_one_row_and_distinct_titles_two(spark):
     views, chapters, _ = small_course_tables(spark)
     courses = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (2, "B "), (3, "")], COURSES)
     got = [tuple(r) for r in eng.course_ranking(views, chapters, courses).collect()]
-    assert got == [(3, "", 0), (1, "A", 6), (2, "B", 10), (2, "B ", 10)]
+    assert got == [(3, "", 2), (1, "A", 4), (2, "B", 10), (2, "B ", 10)]
 
 
 def test_report_lines(spark):
     views, chapters, courses = small_course_tables(spark)
     lines = eng.ranking_report_lines(eng.course_ranking(views, chapters, courses))
-    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [(1, "(0,C)"), (2, "(6,A)"), (3, "(10,B)")]
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [(1, "(2,C)"), (2, "(4,A)"), (3, "(10,B)")]
 
 
 def test_lookup_of_missing_course_is_empty(spark):
     _, chapters, _ = small_course_tables(spark)
     assert eng.chapter_count_lookup(chapters, 42).count() == 0
     assert eng.chapter_count_lookup(chapters, 3).first().chapter_count == 10
-    assert eng.course_chapters(chapters, 2).select(F.collect_list("chapter_id")).first()[0] == [99]
+    assert eng.course_chapters(chapters, 2).select(F.collect_list("chapter_id")).first()[0] == [5]

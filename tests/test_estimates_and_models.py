@@ -45,14 +45,15 @@ def test_percentiles_within_one_percent_of_rank(spark, sf001):
             assert ranks and min(abs(r - target) for r in ranks) <= slack + 1
 
 
-def test_completion_predictor_beats_majority_on_held_out_users(spark, sf001):
+def test_completion_predictor_finds_completions(spark, sf001, duck):
     scored = learning.completion_predictor(spark, sf001).cache()
-    n = scored.count()
-    assert n > 0
-    accuracy = scored.where(F.col("predicted") == F.col("actual")).count() / n
-    positives = scored.where(F.col("actual") == 1).count() / n
-    assert accuracy >= max(positives, 1 - positives)
-    assert accuracy > 0.8
+    started = duck.execute("""SELECT count(DISTINCT (course_id, user_id)) FROM chapter_views JOIN chapters
+        USING (chapter_id) WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL""").fetchone()[0]
+    assert scored.count() == started
+    right = {r.actual: r.share for r in scored.groupBy("actual").agg(
+        F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("share")).collect()}
+    # A constant answer is right for one of the two outcomes, 0.5 on average.
+    assert right[1] > 0.5 and (right[0] + right[1]) / 2 > 0.6, right
 
 
 def test_topics_separate_distinct_vocabularies(spark):

@@ -66,16 +66,14 @@ def test_derive_stop_words(spark):
 
 def test_level_counts_and_report(spark):
     # made-up log lines for the test
-    lines = ["WARN: Tuesday 4 September 0405", "ERROR: Tuesday 4 September 0408",
-             "FATAL: Wednesday 5 September 1632", "ERROR: Friday 7 September 1854",
-             "WARN: Saturday 8 September 1942"]
+    lines = ["INFO: Monday 2 March 0915", "ERROR: Monday 2 March 0917 disk full", "INFO: Thursday 12 March 2230"]
     logs = spark.createDataFrame([(x,) for x in lines], "line string")
     counts = {r.level: r.line_count for r in L.level_counts(logs).collect()}
-    assert counts == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    assert counts == {"INFO": 2, "ERROR": 1}
     report = sorted(r[0] for r in L.level_report_lines(L.level_counts(logs)).collect())
-    assert report == ["ERROR has 2 instances", "FATAL has 1 instances", "WARN has 2 instances"]
+    assert report == ["ERROR has 1 instances", "INFO has 2 instances"]
     tokens = L.filtered_tokens(logs, [])
-    assert tokens.count() == 20 and tokens.where(F.col("token") == "WARN:").count() == 2
+    assert tokens.count() == 15 and tokens.where(F.col("token") == "INFO:").count() == 2
 
 
 def test_event_time_rolls_back_a_year(spark):
