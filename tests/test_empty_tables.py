@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lectern.plans import activity, engagement, learning, logs, numeric, words
+from lectern.plans import activity, engagement, learning, lectures, logs, numeric, words
 from lectern.sources.tables import SCHEMAS
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import views as stream_views
@@ -26,6 +26,9 @@ JOBS = [engagement.course_engagement_ranking, engagement.course_viewer_groups, e
         words.keyword_ranking, words.word_frequency_ranking, words.approx_top_keywords, words.subtitle_cues,
         words.course_similarity, logs.log_level_counts, logs.log_event_times, activity.viewing_sessions,
         activity.chapter_transition_rank, activity.view_export_ingest, learning.course_topic_clusters,
+        lectures.lecture_search_index, lectures.heard_keyword_ranking, lectures.subtitle_vocabulary_growth,
+        lectures.chapter_pace_retention, lectures.course_completion_funnel_by_week,
+        lectures.viewer_retention_cohorts, lectures.staff_view_share,
         learning.completion_predictor, learning.course_recommendations, stream_views.views_per_hour_stream,
         stream_logs.log_levels_per_minute_stream]
 
