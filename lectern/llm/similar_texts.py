@@ -228,14 +228,19 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
 
     # The set that most first hashes point to. A hash points to its most central
     # set, whose hashes are the most frequent: of a group of edited copies, the original.
-    leaders = prefix.groupBy("token").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"))
-    pairs = stored(
-        prefix.join(leaders, "token").where("set_id != leader").groupBy("set_id", "leader")
+    # Sets that only lead have no b here, but can be similar to any set they share a hash with.
+    leaders = (prefix.groupBy("token")
+               .agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"),
+                    (F.min("set_id") < F.max("set_id")).alias("several"))
+               .where("several").select("token", "leader"))
+    other = F.col("set_id") != F.col("leader")
+    meeting = stored(
+        prefix.join(leaders, "token").groupBy("set_id", "leader")
         .agg(F.count("*").alias("hits")).groupBy(F.col("set_id").alias("a"))
-        .agg(F.max_by("leader", F.struct("hits", "leader")).alias("b")), "first-pairs")
+        .agg(F.max_by("leader", F.when(other, F.struct("hits", "leader"))).alias("b")), "first-pairs")
+    pairs = meeting.where("b is not null")
     wanted = stored(
-        pairs.select("a").union(pairs.select("b")).distinct()
-        .join(one.select("set_id", "key"), F.col("a") == F.col("set_id")).select("set_id", "key"),
+        meeting.join(one.select("set_id", "key"), F.col("a") == F.col("set_id")).select("set_id", "key"),
         "compared-sets")
     sets = stored(whole_sets(documents, wanted, text, key, run), "whole-sets")
     links = stored(verified(pairs, sets, threshold), "links")

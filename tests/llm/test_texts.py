@@ -66,6 +66,19 @@ def test_similar_texts_match_all_pairs(spark, copies):
     assert len(found) == len(copies)
 
 
+def test_a_set_that_only_leads_is_linked(spark):
+    rnd, texts = random.Random(0), []
+    for _ in range(6):  # which first hashes a set has depends on the words
+        x, z, passage = prose(rnd, 44), prose(rnd, 44), prose(rnd, 10)
+        texts += [x, f"{x} {passage}", f"{z} {passage}", f"{x} {prose(rnd, 36)}",
+                  *[f"{z} {prose(rnd, 36)}" for _ in range(3)]]
+    texts = list(enumerate(texts))
+    expected = linked(texts)
+    assert all(expected[k + 1] == (50, k) for k in range(0, len(texts), 7))
+    found = similar_texts(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_one_text_stays_of_each_group(spark, copies):
     kept = one_of_each(frame(spark, copies))
     assert kept.columns == ["doc_id", "text", "place", "size", "token"]
