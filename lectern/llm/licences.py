@@ -79,41 +79,52 @@ _RULES = [
 ]
 
 
-def known_sentences() -> dict[str, str]:
-    """Identifiers by normalised sentence."""
-    out = {normalised(s): name for name, group in _SENTENCES.items() for s in group}
+def licence_texts() -> list[tuple[str, str]]:
+    """Licence sentences with their identifiers, cut where texts are cut."""
+    out = [(s, name) for name, group in _SENTENCES.items() for s in group]
     for short, full in _GNU.items():
+        # What comes before, "This program is free software:", is a sentence that names no licence.
+        grant = (f"you can redistribute it and/or modify it under the terms of the {full} as published by "
+                 "the Free Software Foundation")
+        out.append((f"{grant};", f"{short}Terms"))
         for v in _GNU_VERSIONS:
             for start in ("This work is licensed under the", "Licensed under the",
                           "This program is licensed under the"):
-                out[normalised(f"{start} {full}, version {v}.")] = f"{short}-{v}"
-            for who in ("program", "library"):
-                grant = (f"This {who} is free software: you can redistribute it and/or modify it under the "
-                         f"terms of the {full} as published by the Free Software Foundation, either "
-                         f"version {v} of the License, or (at your option) any later version.")
-                out[normalised(grant)] = out[normalised(grant.replace("software:", "software;"))] = \
-                    f"{short}-{v}-or-later"
+                out.append((f"{start} {full}, version {v}.", f"{short}-{v}"))
+            out.append((f"{grant}, {_or_later(v)}", f"{short}-{v}-or-later"))
+    out += [(_or_later(v), f"Version{v}OrLater") for v in _GNU_VERSIONS]
     for kind in _CREATIVE_COMMONS:
         for v in _CREATIVE_COMMONS_VERSIONS:
             for start in ("Licensed under", "This work is licensed under"):
-                out[normalised(f"{start} CC {kind} {v}.")] = f"CC-{kind}-{v}"
-    for name in _SPDX:
-        out[normalised(f"SPDX-License-Identifier: {name}")] = f"SPDX-{name}"
-    return out
+                out.append((f"{start} CC {kind} {v}.", f"CC-{kind}-{v}"))
+    return out + [(f"SPDX-License-Identifier: {name}", f"SPDX-{name}") for name in _SPDX]
+
+
+def _or_later(version: str) -> str:
+    return f"either version {version} of the License, or (at your option) any later version."
+
+
+def known_sentences() -> dict[str, str]:
+    """Identifiers by normalised sentence."""
+    return {normalised(s): name for s, name in licence_texts()}
 
 
 def licence_rules() -> list[tuple[list[str], str]]:
-    """The ordered rules, with one for each identifier that names its licence itself."""
+    """The ordered rules, with those for GNU notices and for identifiers that name their licence."""
     own = {name for name in known_sentences().values()
            if name.startswith(("GPL-", "LGPL-", "AGPL-", "CC-", "SPDX-"))}
-    return _RULES + [([name], name.removeprefix("SPDX-")) for name in sorted(own)]
+    # Notices of versions 2 and 2.1 have a semicolon before the version, so it stands apart.
+    apart = [([f"{short}Terms", f"Version{v}OrLater"], f"{short}-{v}-or-later")
+             for short in _GNU for v in _GNU_VERSIONS]
+    return _RULES + apart + [([name], name.removeprefix("SPDX-")) for name in sorted(own)]
 
 
 # Each known sentence has one of these, so texts without any are not cut into sentences.
 SIGNS = ("license", "licence", "permission", "redistribution", "public domain")
 
 # A sentence ends at its stop, at an empty line, and where a line begins like a licence notice.
-_BOUNDARY = (r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[^A-Za-z\n]*(?:Licen[cs]ed|Released|Permission|Redistribution"
+# The stop in "v. 2.0" ends none.
+_BOUNDARY = (r"(?<=[.!?;:])(?!(?<=\b[Vv]\.)[^A-Za-z0-9]+[0-9])\s+|\n\s*\n|\n(?=[^A-Za-z\n]*(?:Licen[cs]ed|Released|Permission|Redistribution"
              r"|This|The above|You may|SPDX)\b)")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.llm.decontamination import find_leaks, without_leaks
-from lectern.llm.licences import SIGNS, find_licences, known_sentences
+from lectern.llm.licences import SIGNS, find_licences, known_sentences, licence_texts
 from lectern.llm.repeated_sentences import remove_repeats
 from lectern.llm.similar_texts import one_of_each, similar_texts
 
@@ -135,6 +135,31 @@ def test_licences_from_sentences(spark):
     assert found == {0: (["Apache-2.0"], []), 1: (["MIT"], []), 2: (["MIT"], []), 3: ([], ["MITInclusion"])}
 
 
+def test_every_licence_sentence_is_found_in_a_text(spark):
+    known = licence_texts()
+    texts = [f"Some words. {sentence}\nMore words." if sentence[-1] in ".;:" else sentence for sentence, _ in known]
+    found = {r.doc_id: r.sentences for r in find_licences(frame(spark, enumerate(texts))).collect()}
+    assert found == {k: [name] for k, (_, name) in enumerate(known)}
+
+
+def test_notices_as_licences_give_them(spark):
+    gnu = """ * This {} is free software{} you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public
+ * License as published by the Free Software Foundation{} either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    texts = [gnu.format("program", ":", "", ",", "3"), gnu.format("program", ";", "", ";", "2"),
+             gnu.format("library", ";", "Lesser ", ";", "2.1"), gnu.format("program", ":", "Affero ", ",", "3"),
+             mpl, mpl.replace("v. 2.0", "v.\n * 2.0")]
+    found = {r.doc_id: (r.licences, r.unused) for r in find_licences(frame(spark, enumerate(texts))).collect()}
+    assert found == {k: ([name], []) for k, name in enumerate(
+        ["GPL-3-or-later", "GPL-2-or-later", "LGPL-2.1-or-later", "AGPL-3-or-later", "MPL-2.0", "MPL-2.0"])}
+
+
 def test_every_licence_sentence_has_a_sign():
     missing = [s for s in known_sentences() if not any(sign in s for sign in SIGNS)]
     assert not missing
