@@ -131,7 +131,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
                   key: str = "doc_id", **options: object) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_leaks(documents, benchmark, text, key, **options)
-    held = leaks.select(F.col(key).alias("leaking")).distinct()
-    return documents.join(held, F.col(key).eqNullSafe(F.col("leaking")), "left_anti")
+    """The documents that hold no benchmark item, judged row by row, also where ids are null or repeated."""
+    row = F.xxhash64(F.col(key), F.col(text))
+    rows = documents.select(row.alias("row"), F.col(text).alias("text"))
+    held = find_leaks(rows, benchmark, "text", "row", **options).select(F.col("row").alias("leaking")).distinct()
+    return documents.join(held, row == F.col("leaking"), "left_anti")

@@ -260,7 +260,14 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
 
 def one_of_each(documents: DataFrame, text: str = "text", key: str = "doc_id",
                 **options: object) -> DataFrame:
-    """The documents without those that are linked to one with a smaller id."""
-    later = similar_texts(documents, text, key, **options).where(
-        F.col(key) != F.col("component_id")).select(F.col(key).alias("later"))
-    return documents.join(later, F.col(key) == F.col("later"), "left_anti").dropDuplicates([key])
+    """The documents without those that are linked to one with a smaller id.
+
+    Rows are judged one by one, also where ids are null or repeated. Null ids
+    come last. Rows with equal id and text are one.
+    """
+    row = F.struct(F.col(key).isNull().alias("unknown"), F.col(key).alias("id"),
+                   F.xxhash64(F.col(text)).alias("text"))
+    rows = documents.select(row.alias("row"), F.col(text).alias("text"))
+    later = similar_texts(rows, "text", "row", **options).where(
+        F.col("row") != F.col("component_id")).select(F.col("row").alias("later"))
+    return documents.join(later, row == F.col("later"), "left_anti").dropDuplicates([key, text])

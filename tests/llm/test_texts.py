@@ -85,6 +85,20 @@ def test_one_text_stays_of_each_group(spark, copies):
     assert {r.doc_id for r in kept.collect()} == {name for _, name in linked(copies).values()}
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):
+    rnd = random.Random(11)
+    a, b, c, d, e, item = [prose(rnd, 40) for _ in range(6)]
+    rows = [(None, a), (None, b), (None, c), (1, c), (2, d), (2, e), (2, e), (3, d), (0, d), (None, None)]
+    kept = one_of_each(frame(spark, rows))
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
+        [(None, a), (None, b), (1, c), (2, e), (0, d), (None, None)])
+    rows = [(None, a), (None, f"{b} {item}"), (None, None), (1, c), (1, f"{d} {item}"), (2, e), (2, e)]
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    kept = without_leaks(frame(spark, rows), benchmark)
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
+        [(None, a), (None, None), (1, c), (2, e), (2, e)])
+
+
 def test_leaks_are_found_whole_or_nearly(spark):
     rnd = random.Random(5)
     items = [prose(rnd, n) for n in (12, 30, 30, 60)] + ["yes", None, ""]
