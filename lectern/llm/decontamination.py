@@ -30,7 +30,8 @@ from lectern.session import stored
 
 RUN = 5
 LANES, LANE_BITS = 3, 21  # 63 bits; counts of up to 2^21 words fit in a lane
-RADIUS = 15
+# At a similarity of 0.8, about 1 in 50,000 pairs of long texts is further apart.
+RADIUS = 22
 # Rows of (run, size) or of documents with hits that may be sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 

@@ -121,6 +121,14 @@ def test_leaks_are_found_whole_or_nearly(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_at_the_threshold_are_found(spark):
+    rnd = random.Random(66)  # gives fingerprints that differ in 20 bits
+    item, end = prose(rnd, 103, stops=False), prose(rnd, 11, stops=False)
+    docs = frame(spark, [(1, " ".join(item.split()[:92] + end.split()))])
+    found = find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.word, r.similarity) for r in found] == [(1, 5, 0, 0.8)]
+
+
 def test_later_copies_of_passages_go(spark):
     rnd = random.Random(7)
     passage, alone = prose(rnd, 54), [prose(rnd, 27) for _ in range(6)]
