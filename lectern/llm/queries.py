@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lectern.llm.decontamination import find_leaks
 from lectern.llm.language_model import score_texts
 from lectern.llm.licences import find_licences
+from lectern.llm.mixing import mix_sources
 from lectern.llm.neighbours import nearest_vectors
 from lectern.llm.packing import pack_documents
 from lectern.llm.repeated_sentences import remove_repeats
@@ -83,3 +84,8 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None =
     """The documents' tokens packed into sequences of 2048."""
     return pack_documents(_table(spark, base_dir, "documents"),
                           tokenizer or tokenizer_file("byte_bpe_50k.json"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a mixture of one and a half times the corpus takes of each document."""
+    return mix_sources(_table(spark, base_dir, "documents"), weights=[5, 2, 1], share=1.5)
