@@ -22,12 +22,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.llm.tables import join_groups
 from lectern.session import stored
 
 NODE = ["depth", "key_a", "key_b"]
 START = ["block", "start_a", "start_b"]
-# Groups with more than this part of all rows are broadcast, so they are fewer than this.
-LARGE_GROUPS = 1000
 
 
 class PrefixTree(NamedTuple):
@@ -74,11 +73,7 @@ def _by_node(steps: DataFrame, measures: dict[str, tuple], *picked: Column) -> D
         alike.alias("alike"), F.min("conv_id").alias("smallest"), F.count("*").alias("group_rows"),
         *[function(column).alias(f"group_{name}") for name, (function, column) in measures.items()]),
         "conversation-blocks")
-    # All conversations share the first start. Groups with a part of all rows are few, and go to the rows.
-    part = (groups.agg(F.sum("group_rows")).first()[0] or 0) / LARGE_GROUPS
-    large, small = (groups.where(F.col("group_rows") > part), groups.where(F.col("group_rows") <= part))
-    seen = steps.join(F.broadcast(large), START).unionByName(
-        steps.join(F.broadcast(large.select(*START)), START, "anti").join(small, START))
+    seen = join_groups(steps, groups, START, "group_rows", "conv_id")  # all conversations have the first start
     seen = seen.where(~F.col("alike") | (F.col("conv_id") == F.col("smallest")))
     return seen.groupBy(*NODE).agg(
         *[function(F.when(F.col("alike"), F.col(f"group_{name}")).otherwise(column)).alias(name)

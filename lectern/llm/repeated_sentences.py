@@ -24,12 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.hashing import Words, _powers, chunks, mix
-from lectern.llm.tables import small_side
+from lectern.llm.tables import join_groups
 from lectern.session import stored
 
-# Repeated runs (three numbers each) that may be sent to every executor.
-MAX_BROADCAST_ROWS = 500_000
-
 _CLOSING = np.zeros(256, dtype=bool)
 _CLOSING[[ord(c) for c in "\"')]}*_"]] = True
 _STOP = np.zeros(256, dtype=bool)
@@ -108,9 +105,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     repeated = stored(
         found.groupBy("run").agg(F.count("*").alias("n"),
                                  F.min(F.struct("key", "place", "begin")).alias("first"))
-        .where("n > 1").select("run", F.col("first.place").alias("first_place"),
+        .where("n > 1").select("run", "n", F.col("first.place").alias("first_place"),
                                F.col("first.begin").alias("first_begin")), "repeated-runs")
-    later = found.join(small_side(repeated, MAX_BROADCAST_ROWS), "run").where(
+    later = join_groups(found.drop("key"), repeated, ["run"], "n", "place").where(
         (F.col("place") != F.col("first_place")) | (F.col("begin") != F.col("first_begin")))
     removed = (later.select("place", F.explode(F.sequence("begin", "end")).alias("sentence"))
                .groupBy(F.col("place").alias("removed_place"))

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.hashing import Words, chunks, mix, shingles
-from lectern.llm.tables import small_side
+from lectern.llm.tables import join_groups, small_side
 from lectern.operators.graph import connected_components
 from lectern.session import stored
 
@@ -218,7 +218,7 @@ def similar_texts(documents: DataFrame, text: str = "text", key: str = "doc_id",
                       "frequent-hashes")
     # Hashes shared with another set, rarest first; unique ones come before all of them.
     shared = stored(
-        sketch.join(small_side(frequent, MAX_BROADCAST_ROWS), "token").groupBy("set_id", "n", "size", "sure")
+        join_groups(sketch, frequent, ["token"], "df", "set_id").groupBy("set_id", "n", "size", "sure")
         .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens")), "shared-hashes")
     first = F.slice("tokens", 1, F.greatest(F.size("tokens") - F.col("sure") + 1, F.lit(0)))
     weight = F.aggregate("tokens", F.lit(0.0), lambda x, t: x + t["df"]) / F.col("size")
