@@ -1,13 +1,13 @@
 """The job catalog: every end-to-end job by name, for the command line."""
 
-from lectern.plans import activity, engagement, files, learning, lectures, logs, numeric, words
+from lectern.plans import activity, audience, engagement, files, learning, lectures, logs, numeric, words
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import views as stream_views
 from lectern.streaming import words as stream_words
 
 JOBS = {
     name: getattr(module, name)
-    for module in (engagement, words, logs, numeric, activity, learning, lectures, stream_views, stream_logs, stream_words)
+    for module in (engagement, words, logs, numeric, activity, learning, lectures, audience, stream_views, stream_logs, stream_words)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__

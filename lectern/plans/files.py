@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from lectern.operators import engagement as eng
 from lectern.operators import words as W
-from lectern.sources.text import read_delimited, read_stop_words, read_text_lines
+from lectern.session import scratch_path
+from lectern.sources.text import read_delimited, read_numbered_lines, read_stop_words, read_text_lines
 
 VIEW_FILE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType(), False),
                                  T.StructField("chapter_id", T.LongType(), False)])
@@ -66,3 +67,11 @@ def file_tokens(spark: SparkSession, text_path: str) -> DataFrame:
     tokens included (Java split semantics)."""
     from lectern.functions.text import split_tokens
     return read_text_lines(spark, text_path).select(F.explode(split_tokens("line")).alias("token"))
+
+
+def subtitle_folder_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Numbered lines of all subtitle files of a folder, written as a table to ``output``.
+    The lines of each file lie in a folder ``file=NAME``."""
+    out = output or scratch_path(spark, "subtitle-lines")
+    read_numbered_lines(spark, folder).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

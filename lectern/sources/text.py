@@ -3,7 +3,7 @@ comma-separated files (no header, no quoting, no trimming)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +12,22 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 def read_text_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line of the text files under ``path`` (a file, folder or
-    pattern): blank lines kept, lines split at line feeds only, so a
-    carriage return inside a line is data."""
+    pattern), blank lines included. Lines end with a line feed, a carriage
+    return or both, so files from any system read alike."""
     return (spark.read.schema(T.StructType([T.StructField("value", T.StringType())]))
-            .option("lineSep", "\n").text(path).withColumnRenamed("value", column))
+            .text(path).withColumnRenamed("value", column))
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, line_no, line) of text files in folders ``file=NAME``, numbered from 1.
+
+    A file may be read in several pieces, in any order: its lines are numbered by
+    the place of their piece and their order in it."""
+    lines = spark.read.schema("value string, file string").text(folder).select(
+        "file", "value", F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                  F.monotonically_increasing_id()).alias("place"))
+    number = F.row_number().over(Window.partitionBy("file").orderBy("place")).cast("bigint")
+    return lines.select("file", number.alias("line_no"), F.col("value").alias("line"))
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.scoring import percent, score_band
 from lectern.functions.times import hour_start
-from lectern.operators.engagement import chapter_counts
+from lectern.operators.merge import merge_progress
 from lectern.session import scratch_path
 from lectern.sources.tables import Tables, stream_table
-from lectern.streaming.sinks import batch_writer, latest_per_key, read_batches, run_until_drained
+from lectern.streaming.keyed_table import KeyedTable, summed
+from lectern.streaming.sinks import read_batches, run_until_drained
 
 VIEW_COLUMNS = ["user_id", "chapter_id", "viewed_at", "ingested_at"]
 
@@ -138,30 +138,30 @@ def views_per_hour_stream(spark: SparkSession, base_dir: str, work: str | None =
 
 # -- course progress ------------------------------------------------------------
 
-def progress_updates(plays: DataFrame, chapters: DataFrame, output: str, checkpoint: str) -> None:
-    """Keep, per (course, user), the set of distinct chapters seen (Spark
-    state, at most one entry per chapter of the course) and upsert every
-    changed pair's progress row: viewed, total, percent and score."""
-    views = (plays.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
-             .select("user_id", "chapter_id")
-             .join(chapters.select("chapter_id", "course_id"), "chapter_id"))
-    seen = views.groupBy("course_id", "user_id").agg(F.collect_set("chapter_id").alias("_seen"))
-    totals = chapter_counts(chapters, "total")
+PROGRESS_SCHEMA = ("course_id bigint, user_id bigint, seen array<bigint>, viewed bigint, total bigint, "
+                   "percent double, score int")
+
+
+def _progress(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, PROGRESS_SCHEMA, "user_id")
 
-    def score(batch: DataFrame) -> DataFrame:
-        return (batch.select("course_id", "user_id", F.size("_seen").cast("bigint").alias("viewed"))
-                .join(totals, "course_id")
-                .select("course_id", "user_id", "viewed", "total", percent().alias("percent"),
-                        score_band().alias("score")))
-    run_until_drained(seen, batch_writer(output, score), checkpoint, "update")
 
+def progress_updates(plays: DataFrame, chapters: DataFrame, output: str, checkpoint: str) -> None:
+    """Keep the progress of every (course, user) in a keyed table, with the chapters
+    seen (at most those of the course). A micro-batch rewrites the buckets of its users."""
+    table = _progress(plays.sparkSession, output)
+
+    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+        return merge_progress(old, changes, chapters)
 
-PROGRESS_SCHEMA = "course_id bigint, user_id bigint, viewed bigint, total bigint, percent double, score int"
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch.select("user_id", "chapter_id").dropna().distinct(), batch_id, merge)
+    run_until_drained(plays, write, checkpoint, "append")
 
 
 def progress_table(spark: SparkSession, output: str) -> DataFrame:
-    """The current progress table: the latest upsert of every (course, user)."""
-    return latest_per_key(read_batches(spark, output, PROGRESS_SCHEMA), ["course_id", "user_id"])
+    """The current progress of every (course, user)."""
+    return _progress(spark, output).rows().drop("seen")
 
 
 def course_progress_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
@@ -175,18 +175,28 @@ def course_progress_stream(spark: SparkSession, base_dir: str, work: str | None
 
 # -- first plays ----------------------------------------------------------------
 
+FIRST_VIEW_SCHEMA = "user_id bigint, chapter_id bigint, first_viewed_at timestamp_ntz, plays bigint"
+
+
+def first_views(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table of first plays under ``path``."""
+    return KeyedTable(spark, path, FIRST_VIEW_SCHEMA, "user_id")
+
+
 def first_view_updates(plays: DataFrame, output: str, checkpoint: str) -> None:
-    """Upsert, per (user, chapter), the earliest play time and play count."""
-    agg = (plays.where(F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull())
-           .groupBy("user_id", "chapter_id")
-           .agg(F.min("viewed_at").alias("first_viewed_at"), F.count(F.lit(1)).alias("plays")))
-    run_until_drained(agg, batch_writer(output), checkpoint, "update")
+    """Keep, per (user, chapter), the earliest play time and the number of plays."""
+    table = first_views(plays.sparkSession, output)
+    merge = summed(["user_id", "chapter_id"], first_viewed_at=F.min, plays=F.sum)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.dropna(subset=["user_id", "chapter_id"]).groupBy("user_id", "chapter_id")
+                  .agg(F.min("viewed_at").alias("first_viewed_at"), F.count("*").alias("plays")))
+        table.update(counts, batch_id, merge)
+    run_until_drained(plays, write, checkpoint, "append")
 
 
 def chapter_first_views_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """First play time and play count per (user, chapter), upserted as plays arrive."""
     work = work or scratch_path(spark, "first-views")
     first_view_updates(stream_table(spark, base_dir, "chapter_views"), f"{work}/out", f"{work}/checkpoint")
-    rows = read_batches(spark, f"{work}/out",
-                        "user_id bigint, chapter_id bigint, first_viewed_at timestamp_ntz, plays bigint")
-    return latest_per_key(rows, ["user_id", "chapter_id"])
+    return first_views(spark, f"{work}/out").rows()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import activity, activity_sql, engagement, engagement_sql, lectures, lectures_sql, logs, logs_sql
+from lectern.plans import activity, activity_sql, audience, audience_sql, engagement, engagement_sql, lectures, lectures_sql, logs, logs_sql
 from lectern.plans import numeric, numeric_sql, words, words_sql
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import streaming_sql
@@ -83,6 +83,12 @@ CASES = [
     (lectures.staff_view_share, lectures_sql.STAFF_VIEW_SHARE_SQL),
     (logs.log_message_patterns, logs_sql.LOG_MESSAGE_PATTERNS_SQL),
     (activity.export_reconciliation, activity_sql.EXPORT_RECONCILIATION_SQL),
+    (audience.peak_concurrent_viewers, audience_sql.PEAK_CONCURRENT_VIEWERS_SQL),
+    (audience.outage_viewer_impact, audience_sql.OUTAGE_VIEWER_IMPACT_SQL),
+    (audience.course_survival_curve, audience_sql.COURSE_SURVIVAL_CURVE_SQL),
+    (audience.common_chapter_paths, audience_sql.COMMON_CHAPTER_PATHS_SQL),
+    (audience.course_key_phrases, audience_sql.COURSE_KEY_PHRASES_SQL),
+    (audience.ranked_lecture_search, audience_sql.RANKED_LECTURE_SEARCH_SQL),
     (stream_views.dedup_views_stream, streaming_sql.DEDUP_VIEWS_SQL),
     (stream_views.views_per_hour_stream, streaming_sql.VIEWS_PER_HOUR_SQL),
     (stream_views.course_progress_stream, streaming_sql.COURSE_PROGRESS_SQL),

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lectern.plans import activity, engagement, learning, lectures, logs, numeric, words
+from lectern.plans import activity, audience, engagement, learning, lectures, logs, numeric, words
 from lectern.sources.tables import SCHEMAS
 from lectern.streaming import logs as stream_logs
 from lectern.streaming import views as stream_views
@@ -29,6 +29,9 @@ JOBS = [engagement.course_engagement_ranking, engagement.course_viewer_groups, e
         lectures.lecture_search_index, lectures.heard_keyword_ranking, lectures.subtitle_vocabulary_growth,
         lectures.chapter_pace_retention, lectures.course_completion_funnel_by_week,
         lectures.viewer_retention_cohorts, lectures.staff_view_share,
+        audience.peak_concurrent_viewers, audience.outage_viewer_impact, audience.course_survival_curve,
+        audience.common_chapter_paths, audience.rolling_active_viewers, audience.course_key_phrases,
+        audience.ranked_lecture_search, stream_views.chapter_first_views_stream, stream_views.course_progress_stream,
         learning.completion_predictor, learning.course_recommendations, stream_views.views_per_hour_stream,
         stream_logs.log_levels_per_minute_stream]
 

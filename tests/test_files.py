@@ -46,11 +46,22 @@ def test_lenient_mode_reads_nulls(spark, workdir):
         [(1, 2), (5, None)]
 
 
-def test_text_lines_keep_blank_lines_and_carriage_returns(spark, workdir):
-    write(f"{workdir}/l.txt", "a\r\n\nb  \n")
-    assert [r.line for r in read_text_lines(spark, f"{workdir}/l.txt").collect()] == ["a\r", "", "b  "]
-    write(f"{workdir}/s.txt", "the\nthe\n The\n\n")
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_ends_of_any_system_read_alike(spark, workdir, end):
+    # short files made up for the test
+    write(f"{workdir}/l.txt", end.join(["a", "", "b  ", ""]))
+    assert [r.line for r in read_text_lines(spark, f"{workdir}/l.txt").collect()] == ["a", "", "b  "]
+    write(f"{workdir}/s.txt", end.join(["the", "the", " The", "", ""]))
     assert sorted(r.word for r in read_stop_words(spark, f"{workdir}/s.txt").collect()) == ["", " The", "the"]
+    write(f"{workdir}/p.csv", end.join(["1,2", "3,4", ""]))
+    assert rows_of(read_delimited(spark, f"{workdir}/p.csv", PAIRS)) == [(1, 2), (3, 4)]
+    write(f"{workdir}/t.csv", end.join(["1,Loops", ""]))
+    assert rows_of(read_delimited(spark, f"{workdir}/t.csv", TITLES)) == [(1, "Loops")]
+    os.makedirs(f"{workdir}/in/file=007")
+    write(f"{workdir}/in/file=007/part.txt", end.join([" a,\"b\" ", "", "\tc"] + ["x"] * 5000 + [""]))
+    lines = files.subtitle_folder_import(spark, f"{workdir}/in", f"{workdir}/out").orderBy("line_no").collect()
+    assert [tuple(r) for r in lines[:3]] == [("007", 1, " a,\"b\" "), ("007", 2, ""), ("007", 3, "\tc")]
+    assert len(lines) == 5003 == lines[-1].line_no
 
 
 def test_ranking_and_keywords_round_trip_through_files(spark, sf001, workdir):

@@ -11,6 +11,7 @@ from lectern.operators.merge import merge_progress, progress_state
 from lectern.operators.engagement import course_progress
 from lectern.streaming import views as SV
 from lectern.streaming import words as SW
+from lectern.streaming.keyed_table import KeyedTable, summed
 from lectern.streaming.sinks import latest_per_key, read_batches
 
 from .helpers import rows_of
@@ -69,9 +70,8 @@ def test_live_word_counts_in_several_batches(spark, workdir):
     SW.word_count_updates(stream, boring, f"{workdir}/out", f"{workdir}/ckpt")
     # a restart from the checkpoint finds nothing new and counts nothing twice
     SW.word_count_updates(stream, boring, f"{workdir}/out", f"{workdir}/ckpt")
-    got = latest_per_key(read_batches(spark, f"{workdir}/out"), ["word"])
-    batches = read_batches(spark, f"{workdir}/out").select("batch").distinct().count()
-    assert batches == 3
+    got = SW.live_counts(spark, f"{workdir}/out").rows()
+    assert len(os.listdir(f"{workdir}/out/rows")) == 3
     want = word_counts(spark.read.parquet(f"{src}/subtitles.parquet"), boring)
     assert rows_of(got) == rows_of(want)
 
@@ -150,3 +150,29 @@ def test_hourly_plays_count_every_row_in_any_order(spark, workdir):
         F.sum(F.col("plays") + F.col("late_plays"))).first()[0]
     views = spark.read.parquet(f"{src}/chapter_views.parquet").distinct()
     assert got == views.where("viewed_at is not null").count()
+
+
+def test_keyed_table_rewrites_touched_buckets_only(spark, workdir):
+    table = KeyedTable(spark, workdir, "k bigint, n bigint", "k", buckets=8)
+    merge = summed(["k"], n=F.sum)
+
+    def add(batch, *rows):
+        table.update(spark.createDataFrame(rows, "k bigint, n bigint"), batch, merge)
+
+    assert rows_of(table.rows()) == []
+    add(0)  # a batch without rows
+    add(1, *[(k, 1) for k in range(40)])
+    before = table.rows()
+    add(2, (3, 5), (100, 2))
+    add(2, (3, 5), (100, 2))  # repeated after a restart
+    add(1, (3, 9))
+    after = {k: 1 for k in range(40)} | {3: 6, 100: 2}
+    assert rows_of(table.rows()) == sorted(after.items())
+    assert rows_of(before) == [(k, 1) for k in range(40)]  # a reader keeps the version it began with
+    written = [f for f in os.listdir(f"{workdir}/rows/version=2") if f.startswith("bucket=")]
+    assert len(written) == spark.createDataFrame([(3,), (100,)], "k bigint").select(table.bucket).distinct().count()
+    # An update that stopped before its manifest leaves no trace.
+    spark.createDataFrame([(3, 77)], "k bigint, n bigint").write.parquet(f"{workdir}/rows/version=3/bucket=0")
+    assert rows_of(table.rows()) == sorted(after.items())
+    add(3, (3, 1))
+    assert dict(rows_of(table.rows())) == after | {3: 7}
