@@ -2,19 +2,22 @@
 
 Three patterns (assigned passwords and keys, cloud access ids, long hexadecimal
 strings) give findings that always count. Every other string that could be a
-credential, at least ``SHORTEST`` characters of the usual alphabet with a digit,
-is a candidate, and so are the findings themselves. A character convolutional
-network reads each candidate with the characters around it and gives the
-probability that it is a secret. Candidates above the threshold are added as
-findings of kind "network".
-
-The network is trained on labelled findings: strings that the patterns found
-(secret) against the other candidates (not). In half of the training examples
-the name before the value is replaced by letters, so that the network learns the look of a secret
-and not only the patterns' own key names. Probabilities are calibrated on
-held-out findings, and the threshold is the highest one that keeps the asked
-share of the held-out secrets. With too few findings of either kind there is no
-network, and only the patterns' findings are returned.
+credential is a candidate: at least ``SHORTEST`` characters of the usual alphabet
+with a digit, or ``SHORTEST_VALUE`` after a colon or an equals sign. A character
+convolutional network reads each candidate with the characters around it, long
+ones piece by piece, and gives the probability that it is a secret. Candidates
+above the threshold are added as findings of kind "network".
+
+The network is trained on labelled findings: strings that the patterns found are
+secrets, and words of the documents are not. Other candidates are unlabelled, as
+secrets that the patterns miss are among them. Secrets are also drawn anew, with
+the lengths of those found but in other alphabets, and words are put together to
+the names, numbers, dates and paths that texts are full of. So the network learns
+what random strings look like, not the patterns' own key names.
+
+Some forms of secrets are left out of training. Probabilities are calibrated on
+them and on held-out words, and the threshold is the highest one that keeps the
+asked share of these unseen forms.
 
 Null and empty texts have no findings. Positions count code points, the end is
 exclusive. Repeated ids are scanned row by row.
@@ -22,7 +25,9 @@ exclusive. Repeated ids are scanned row by row.
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "network")
 SHORTEST = 16
+SHORTEST_VALUE = 8
 BEFORE, INSIDE, AFTER = 24, 44, 4
 WIDTH = BEFORE + INSIDE + AFTER
 
@@ -42,7 +48,15 @@ _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+_VALUE = re.compile(rf"[:=]\x20*[\"']?([A-Za-z0-9+/_=-]{{{SHORTEST_VALUE},}})")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[A-Za-z]{4,}")
+
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_ALNUM = _LETTERS + _LETTERS.upper() + "0123456789"
+# Alphabets of secrets drawn for training; those of unseen forms only set the threshold.
+ALPHABETS = ["0123456789abcdef", _LETTERS + "0123456789", _ALNUM, _ALNUM + "+/", _ALNUM + "-_"]
+UNSEEN_ALPHABETS = ["0123456789ABCDEF", _LETTERS.upper() + "0123456789"]
 
 # Characters as the network sees them: 0 outside the text, 1 other, then printable ASCII.
 _CODE = np.ones(0x110000, dtype=np.uint8)
@@ -66,24 +80,33 @@ def pattern_findings(text: str) -> list[tuple[int, int, int, int]]:
 
 def other_candidates(text: str, found: list[tuple[int, int, int, int]]) -> list[tuple[int, int]]:
     """(start, end) of strings that could be credentials and overlap no finding."""
-    if not _DIGIT.search(text):
-        return []
-    spans = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(text, *m.span())]
-    out, k, reach = [], 0, 0
-    for start, end in spans:
-        while k < len(found) and found[k][0] < end:
-            reach = max(reach, found[k][2])
-            k += 1
-        if reach <= start:
+    spans = []
+    if _DIGIT.search(text):
+        spans += [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(text, *m.span())]
+    if ":" in text or "=" in text:
+        spans += [m.span(1) for m in _VALUE.finditer(text)]
+    out, reach = [], 0
+    taken = [(start, end, False) for start, _, end, _ in found]
+    for start, end, free in sorted(taken + [(s, e, True) for s, e in spans], key=lambda x: (x[0], x[2], -x[1])):
+        if free and start >= reach:
             out.append((start, end))
+        elif not free and out and out[-1][1] > start:
+            out.pop()
+        reach = max(reach, end)
     return out
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of a candidate and its surroundings, the value at a fixed place."""
+def windows(text: str, start: int, end: int) -> list[np.ndarray]:
+    """Character codes of a candidate's pieces, each with what stands before the candidate."""
+    return [window(text, start, min(end, at + INSIDE), at) for at in range(start, end, INSIDE)]
+
+
+def window(text: str, start: int, end: int, piece: int | None = None) -> np.ndarray:
+    """Character codes of a candidate (or its ``piece``) and its surroundings, the value at a fixed place."""
     out = np.zeros(WIDTH, dtype=np.uint8)
     before = text[max(0, start - BEFORE):start]
-    value = text[start:min(end, start + INSIDE)]
+    piece = start if piece is None else piece
+    value = text[piece:min(end, piece + INSIDE)]
     after = text[end:end + AFTER]
     for at, part in ((BEFORE - len(before), before), (BEFORE, value), (BEFORE + INSIDE, after)):
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), dtype="<u4")
@@ -149,81 +172,119 @@ class CharNetwork:
         return [embedding, kernel, bias, np.append(pooled.T @ error, error.sum())]
 
 
-def train_network(codes: np.ndarray, target: np.ndarray, recall: float = 0.95, steps: int = 500,
-                  batch: int = 64, fewest: int = 8) -> CharNetwork | None:
-    """Train, calibrate and set the threshold; None with fewer than ``fewest`` of a kind.
+def train_network(codes: np.ndarray, target: np.ndarray, unseen: np.ndarray | None = None, recall: float = 0.95,
+                  steps: int = 600, batch: int = 64) -> CharNetwork | None:
+    """Train, calibrate and set the threshold; None without examples of both kinds.
 
-    A quarter of the findings is held out. Two numbers that scale and shift the
-    output are fitted to them, and the threshold is the highest that at least
-    the share ``recall`` of the held-out secrets reaches, and at least a half.
+    ``unseen`` marks examples that are not trained on, a random quarter by default.
+    Two numbers that scale and shift the output are fitted to them, and the threshold
+    is the highest that at least the share ``recall`` of the secrets among them reaches.
     """
-    if min(target.sum(), len(target) - target.sum()) < fewest:
-        return None
     rng = np.random.default_rng(0)
-    held = np.zeros(len(target), dtype=bool)
-    for kind in (0, 1):
-        own = rng.permutation(np.flatnonzero(target == kind))
-        held[own[:max(1, len(own) // 4)]] = True
-    yes, no = np.flatnonzero((target == 1) & ~held), np.flatnonzero((target == 0) & ~held)
+    if unseen is None:
+        unseen = rng.permutation(len(target)) % 4 == 0
+    yes, no = np.flatnonzero((target == 1) & ~unseen), np.flatnonzero((target == 0) & ~unseen)
+    if not len(yes) or not len(no) or len(np.unique(target[unseen])) < 2:
+        return None
     network = CharNetwork.new(rng)
     weights = [network.embedding, network.kernel, network.bias, network.output]
     means, squares = ([np.zeros_like(w) for w in weights] for _ in range(2))
     for step in range(1, steps + 1):
         rows = np.concatenate([rng.choice(yes, batch // 2), rng.choice(no, batch // 2)])
-        seen = codes[rows].copy()
-        hidden = rng.random(len(rows)) < 0.5
-        letters = rng.integers(67, 93, (len(rows), BEFORE)).astype(np.uint8)
-        named = (seen[:, :BEFORE] >= 67) & (seen[:, :BEFORE] < 93)
-        seen[:, :BEFORE] = np.where(named & hidden[:, None], letters, seen[:, :BEFORE])
-        for w, g, m, s in zip(weights, network.gradients(seen, target[rows]), means, squares,
+        rate = 0.01 * (1 - 0.9 * step / steps)
+        for w, g, m, s in zip(weights, network.gradients(codes[rows], target[rows]), means, squares,
                               strict=True):
             m *= 0.9
             m += 0.1 * g
             s *= 0.99
             s += 0.01 * g * g
-            w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    margin, truth = network.margin(codes[held]), target[held]
+            w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+    margin, truth = network.margin(codes[unseen]), target[unseen]
     for _ in range(500):
         error = 1 / (1 + np.exp(-np.clip(network.scale * margin + network.shift, -30, 30))) - truth
         network.scale -= 0.05 * float((error * margin).mean() + 0.01 * (network.scale - 1))
         network.shift -= 0.05 * float(error.mean())
-    reached = np.sort(network.probability(codes[held])[truth == 1])
-    network.threshold = max(0.5, float(reached[int((1 - recall) * len(reached))]))
+    reached = np.sort(network.probability(codes[unseen])[truth == 1])
+    network.threshold = float(reached[int((1 - recall) * len(reached))])
     return network
 
 
-def labelled_findings(documents: DataFrame, text: str = "text", key: str = "doc_id",
-                      max_documents: int = 20_000, max_findings: int = 8000,
-                      ) -> tuple[np.ndarray, np.ndarray]:
-    """Candidates of a sample of documents, with 1 for those that the patterns found.
+def _drawn_secret(rng: random.Random, length: int, unseen: bool) -> str:
+    """A random string; every other one begins with a short name, as issued tokens do."""
+    value = "".join(rng.choices(rng.choice(UNSEEN_ALPHABETS if unseen else ALPHABETS), k=length))
+    if rng.random() < 0.5:
+        value = "".join(rng.choices(_LETTERS, k=rng.randint(2, 4))) + rng.choice("_-") + value
+    return value
 
-    About ``max_documents`` documents, chosen by a hash of ``key``, are read,
-    and at most ``max_findings`` of their findings are used.
-    """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    share = max_documents / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("key", F.lit("findings")), F.lit(1_000_000))
-                          < int(share * 1_000_000))
 
+def _harmless(rng: random.Random, words: list[str]) -> str:
+    """Words, numbers, dates, names and paths of at least ``SHORTEST_VALUE`` characters."""
+    def word() -> str:
+        return rng.choice([str.lower, str.lower, str.capitalize, str.upper])(rng.choice(words))
+
+    def number() -> str:
+        return str(rng.randint(0, 10 ** rng.randint(1, 6)))
+    date = f"{rng.randint(1990, 2040)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+    forms = [lambda: word() + word(), lambda: word(), lambda: word() + number(),
+             lambda: rng.choice("-_/").join([word(), word(), rng.choice([word(), number()])]),
+             lambda: "".join(word().capitalize() for _ in range(3)) + rng.choice(["", number()]),
+             lambda: date + rng.choice(["", "T" + number(), "_" + word(), "/" + word()]),
+             lambda: str(rng.randint(10**7, 10 ** rng.randint(8, 20))),
+             lambda: rng.choice("=-_+/x0") * rng.randint(8, 40),
+             lambda: "/".join([date[:4], word(), word() + "-" + number()]), lambda: word() + "=" + number() + word()]
+    value = rng.choice(forms)()
+    return value if len(value) >= SHORTEST_VALUE else value + rng.choice("-_") + word() + word()
+
+
+def examples(secrets: list[str], words: list[str], n: int = 12_000,
+             seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, target and whether it is unseen, of ``n`` examples made from labelled strings.
+
+    A third of the secrets are those given. Both kinds stand in the same surroundings.
+    """
+    rng = random.Random(seed)
+    codes, target, unseen = [], [], []
+    for k in range(n if words else 0):
+        is_secret, held = k % 2 == 1, rng.random() < 0.25
+        if not is_secret:
+            value = _harmless(rng, words)
+        elif secrets and not held and rng.random() < 0.33:
+            value = rng.choice(secrets)
+        else:
+            length = min(len(rng.choice(secrets)), 64) if secrets and rng.random() < 0.3 else rng.randint(10, 48)
+            value = _drawn_secret(rng, length, held)
+        before = " ".join(rng.choices(words, k=4)) + rng.choice(["", "_id", "Key"]) + rng.choice(
+            [" ", " ", ": ", "=", " = ", ': "', "='", '": "'])
+        text = before + value + rng.choice([" ", ".", "\n", '"', "'", ", "]) + rng.choice(words)
+        codes.append(window(text, len(before), len(before) + len(value)))
+        target.append(float(is_secret))
+        unseen.append(held)
+    return np.array(codes, dtype=np.uint8).reshape(-1, WIDTH), np.array(target), np.array(unseen, dtype=bool)
+
+
+def labelled_findings(documents: DataFrame, text: str = "text",
+                      max_findings: int = 4000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training examples from the patterns' findings and the words of all documents.
+
+    At most ``max_findings`` different ones of each are used, chosen by a hash.
+    """
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, target = [], []
+            values, kinds = [], []
             for value in batch["text"]:
                 content = value.as_py() or ""
-                found = pattern_findings(content)
-                spans = [(s, e, 1) for _, _, e, s in found]
-                spans += [(s, e, 0) for s, e in other_candidates(content, found)]
-                codes += [window(content, s, e).tobytes() for s, e, _ in spans]
-                target += [x[2] for x in spans]
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()),
-                                              pa.array(target, pa.int32())], ["codes", "target"])
+                own = [content[s:e] for _, _, e, s in pattern_findings(content)]
+                at = zlib.crc32(content[:64].encode("utf-8", "surrogatepass")) % max(1, len(content))
+                word = _WORD.search(content, at)
+                values += own + ([word[0]] if word else [])
+                kinds += [1] * len(own) + [0] * bool(word)
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(kinds, pa.int32())],
+                                             ["value", "secret"])
 
-    found = (rows.select("text").mapInArrow(gathered, "codes binary, target int")
-             .groupBy("codes", "target").count().orderBy(F.xxhash64("codes"), "codes", "target")
-             .limit(max_findings).toArrow())
-    codes = np.frombuffer(b"".join(found["codes"].to_pylist()), dtype=np.uint8)
-    return codes.reshape(-1, WIDTH), found["target"].to_numpy().astype(float)
+    found = documents.select(F.col(text).alias("text")).mapInArrow(gathered, "value string, secret int").distinct()
+    found = [[r.value for r in found.where(F.col("secret") == kind).orderBy(F.xxhash64("value"), "value")
+              .limit(max_findings).collect()] for kind in (1, 0)]
+    return examples(*found)
 
 
 def find_secrets(documents: DataFrame, network: CharNetwork | None, text: str = "text",
@@ -240,17 +301,21 @@ def find_secrets(documents: DataFrame, network: CharNetwork | None, text: str =
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, codes, sizes = [], [], []
+            spans, codes, first, sizes = [], [], [], []
             for value in batch[text]:
                 content = value.as_py() or ""
                 found = pattern_findings(content)
                 own = [(s, k, e, v) for s, k, e, v in found]
                 if network is not None:
                     own += [(s, 3, e, s) for s, e in other_candidates(content, found)]
-                    codes += [window(content, v, e) for _, _, e, v in own]
+                    for _, _, e, v in own:
+                        first.append(len(codes))
+                        codes += windows(content, v, e)
                 spans += own
                 sizes.append(len(own))
-            chance = network.probability(np.array(codes)) if codes else [None] * len(spans)
+            chance = [None] * len(spans)
+            if codes:  # the most suspicious piece counts
+                chance = np.maximum.reduceat(network.probability(np.array(codes)), first)
             out, at = [], 0
             for size in sizes:
                 own = [(s, k, e, p) for (s, k, e, _), p in

@@ -19,7 +19,8 @@ from lectern.llm.language_model import PieceModel, WordShares, score_texts
 from lectern.llm.neighbours import nearest_vectors
 from lectern.llm.packing import SequencePlan, UnitEncoder, pack_documents, piece_starts
 from lectern.llm.revisits import resolve_revisits
-from lectern.llm.secrets import mask_secrets, secret_report, train_network, window
+from lectern.llm.secrets import labelled_findings, mask_secrets, other_candidates, pattern_findings, secret_report
+from lectern.llm.secrets import train_network, window
 from lectern.llm.toxicity import fit_chain, score_chain, without_rejected
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -89,6 +90,40 @@ def test_network_tells_secrets_from_numbers():
     assert train_network(codes[:4], np.array(target[:4], dtype=float)) is None
 
 
+def test_network_finds_secrets_that_the_patterns_miss(spark):
+    # Invented prose and credentials.
+    rnd = random.Random(4)
+    alnum = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    syllables = ["ver", "ti", "on", "sha", "men", "lo", "re", "que", "ka", "zu"]
+
+    def words(n):
+        return " ".join("".join(rnd.choices(syllables, k=rnd.randint(2, 5))) for _ in range(n))
+
+    def drawn(n, letters=alnum):
+        return "".join(rnd.choices(letters, k=n))
+    missed = [lambda: "Bearer " + drawn(40), lambda: "ghp_" + drawn(36), lambda: "client_key = " + drawn(24),
+              lambda: "pwd: " + drawn(14), lambda: drawn(40, "0123456789ABCDEF"), lambda: "id=" + drawn(300)]
+    harmless = [lambda: "see: " + words(1) + "_" + words(1), lambda: "2026-01-05T1200", lambda: words(1) + "=" * 30,
+                lambda: "order 4400120934857711", lambda: f"{words(1)}/{words(1)}/{words(1)}-{rnd.randint(1, 999)}"]
+    rows = [(k, f"{words(30)} {missed[k % 6]()} {words(9)}") for k in range(240)]
+    rows += [(k, f"{words(30)} {harmless[k % 5]()} {words(9)}") for k in range(240, 480)]
+    rows += [(k, f"{words(9)} secret = {drawn(20)}") for k in range(480, 500)] + [(500, None), (501, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    network = train_network(*labelled_findings(table))
+    found = {r.doc_id: r.n_network for r in secret_report(table, network).collect()}
+    assert sum(found[k] > 0 for k in range(240)) >= 0.9 * 240
+    assert sum(found[k] > 0 for k in range(240, 502)) <= 0.02 * 262
+    masked = {r.doc_id: r.text for r in mask_secrets(table, network).collect()}
+    assert all(("[secret]" in masked[k]) == (found[k] > 0) for k in range(480))
+    assert train_network(*labelled_findings(table.limit(0))) is None
+
+
+def test_candidates_overlap_no_finding():
+    text = "token=abcdefgh12345678901234 x: value-of-8 k='" + "z9" * 9 + "' AKIA" + "B2" * 10 + "/more0 short: a1"
+    spans = other_candidates(text, pattern_findings(text))
+    assert [text[s:e] for s, e in spans] == ["value-of-8", "z9" * 9]
+
+
 def test_units_encode_like_whole_texts():
     encoder = UnitEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     texts = [t or "" for t in ODD] + ["  lead", "trail  ", "a   b", "one two one two"] * 2
