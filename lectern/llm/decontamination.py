@@ -10,8 +10,9 @@ five consecutive words, the shared occurrences divided by all occurrences.
    item of that size begins, and nowhere else.
 2. Each window and item gets a 63-bit SimHash of its words. Fingerprints are cut
    into one block more than the greatest allowed distance, so two within that
-   distance agree in a block, and a join on (size, block, its bits) meets every
-   such pair.
+   distance agree in a block. A window that qualifies begins with a run of its
+   item, so a join on (size, first run, block, its bits) meets every such pair,
+   and only windows and items that share words.
 3. Pairs within the distance are verified by their exact similarity.
 
 Words are lower-cased. A text under five words is one run, its whole sequence,
@@ -100,14 +101,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
         .select("doc", "place", words(F.col("text")).alias("all"), "windows")
         .select("doc", "place", "all", F.explode("windows").alias("window"))
         .select("doc", "place", "window.word", "window.size",
-                F.slice("all", F.col("window.word") + 1, F.col("window.size")).alias("sequence")),
-        "benchmark-windows")
+                F.slice("all", F.col("window.word") + 1, F.col("window.size")).alias("sequence"))
+        .withColumn("first_run", runs(F.col("sequence"))[0]), "benchmark-windows")
 
     window_key = ["place", "word", "size"]
-    seen = with_fingerprint(windows, window_key)
-    wanted = with_fingerprint(items, ["item_place", "size"]).withColumnRenamed("fingerprint", "other")
+    seen = with_fingerprint(windows, [*window_key, "first_run"])
+    wanted = with_fingerprint(items, ["item_place", "size"]).withColumnRenamed("fingerprint", "other").join(
+        items.select("item_place", F.explode(F.array_distinct("runs")).alias("first_run")), "item_place")
     near = (seen.withColumn("b", F.explode(blocks(F.col("fingerprint"), radius)))
-            .join(wanted.withColumn("b", F.explode(blocks(F.col("other"), radius))), ["size", "b"])
+            .join(wanted.withColumn("b", F.explode(blocks(F.col("other"), radius))), ["size", "first_run", "b"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
             .select(*window_key, "item_place").distinct())
 

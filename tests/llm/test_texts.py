@@ -1,6 +1,7 @@
 """Operators on documents against brute force, on small texts made up for the tests."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -121,6 +122,31 @@ def test_leaks_are_found_whole_or_nearly(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_search_of_all_windows(spark):
+    rnd = random.Random(8)
+    items = [prose(rnd, n, stops=False) for n in (5, 8, 30, 30, 60)] + ["b a b a b a b c"]
+    items.append(" ".join(items[2].split()[:15] + items[3].split()[:15]))  # parts of two others
+    texts = list(ODD)
+    for k in range(120):
+        words = rnd.choice(items).split()
+        for _ in range(rnd.choice([0, 0, 1, 2, 6])):
+            words[rnd.randrange(len(words))] = f"edit{k}"
+        texts.append(prose(rnd, rnd.randint(0, 30)) + " " + " ".join(words) + " " + prose(rnd, rnd.randint(0, 30)))
+
+    def counted(words):
+        return collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+    want = set()
+    for (d, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        words, own = (text or "").lower().split(), counted(item.split())
+        n = len(item.split())
+        parts = [counted(words[a:a + n]) for a in range(len(words))]
+        if any(p and 10 * (p & own).total() >= 8 * (p | own).total() for p in parts):
+            want.add((d, i))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(frame(spark, enumerate(texts)), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want) > 30
+
+
 def test_leaks_at_the_threshold_are_found(spark):
     rnd = random.Random(66)  # gives fingerprints that differ in 20 bits
     item, end = prose(rnd, 103, stops=False), prose(rnd, 11, stops=False)
