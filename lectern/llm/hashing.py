@@ -5,7 +5,7 @@ Words are the runs of bytes other than space and the control characters 9 to
 known by a 64-bit hash: two different ones meet with a chance of about one in
 2^64, which the operators built on this neglect.
 
-Texts are handled in chunks of about a megabyte, so that memory does not grow
+Texts are handled in chunks of about a quarter megabyte, so that memory does not grow
 with the size of an Arrow batch. A single longer text makes a longer chunk.
 """
 
@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -49,22 +49,24 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into (first row, bytes, row offsets); null is empty."""
+def chunks(column: pa.Array, rows: int = 1000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text column into (first row, bytes, row offsets); null is empty.
+
+    No chunk has more than ``rows`` rows, and only so many are copied at a time.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data or b"", dtype=np.uint8)
-    row = 0
-    while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
-        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-        row = end
+    for begin in range(0, len(column), rows):
+        part = column.slice(begin, rows).cast(pa.large_string()).fill_null("")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data or b"", dtype=np.uint8)
+        row = 0
+        while row < len(part):
+            end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+            end = min(max(end, row + 1), len(part))
+            yield begin + row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+            row = end
 
 
 class Words:
