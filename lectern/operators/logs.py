@@ -3,7 +3,7 @@ weekday, and the event time written inside each line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.text import log_level, log_message, split_all
@@ -113,11 +113,15 @@ def event_times(logs: DataFrame) -> DataFrame:
                        .otherwise(this_year).alias("event_time"))
 
 
+def untimed(line: str) -> Column:
+    """The line without its first event time."""
+    event_time = "(?:" + "|".join(WEEKDAYS) + ") [0-9]{1,2} (?:" + "|".join(MONTHS) + ") [0-9]{4}"
+    return F.regexp_replace(line, f"^((?s:.*?)) ?{event_time}", "$1")
+
+
 def message_patterns(logs: DataFrame) -> DataFrame:
     """Lines grouped by what is left without their first event time and with a #
     for every number: rows, distinct hosts, first and last arrival."""
-    event_time = "(?:" + "|".join(WEEKDAYS) + ") [0-9]{1,2} (?:" + "|".join(MONTHS) + ") [0-9]{4}"
-    untimed = F.regexp_replace("line", f"^((?s:.*?)) ?{event_time}", "$1")
-    return logs.groupBy(F.regexp_replace(untimed, "[0-9]+", "#").alias("pattern")).agg(
+    return logs.groupBy(F.regexp_replace(untimed("line"), "[0-9]+", "#").alias("pattern")).agg(
         F.count("*").alias("line_count"), F.count_distinct("host").alias("hosts"),
         F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import words
 from lectern.operators import audience as A
+from lectern.operators.completion import next_courses, score_history
 from lectern.operators.lectures import word_index
 from lectern.operators.phrases import key_phrases, ranked_files
 from lectern.operators.sequences import sessions
 from lectern.operators.sketches import daily_viewer_sketches, rolling_viewers
 from lectern.operators.words import remove_stop_words
 from lectern.session import scratch_path
+from lectern.sources.erasable import ErasableTable
 from lectern.sources.tables import Tables
 
 
@@ -88,3 +90,29 @@ def ranked_lecture_search(spark: SparkSession, base_dir: str, query: str = "E-ma
     out = output or scratch_path(spark, "lecture-search")
     build_search(spark, base_dir, out)
     return search(spark, base_dir, out, query)
+
+
+def next_course_after_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which course viewers start next once they have completed one."""
+    t = Tables(spark, base_dir)
+    return next_courses(t.chapter_views, t.chapters)
+
+
+def course_score_history(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Every course's total score over time, written to ``output``. The ranking of
+    any past day follows from that table with ``ranking_on``."""
+    t = Tables(spark, base_dir)
+    out = output or scratch_path(spark, "score-history")
+    score_history(t.chapter_views, t.chapters).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def viewer_data_erasure(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Plays stored as a table under ``output``, without those of the listed accounts."""
+    t = Tables(spark, base_dir)
+    plays = ErasableTable(spark, output or scratch_path(spark, "erasable-plays"),
+                          "user_id bigint, chapter_id bigint, viewed_at timestamp_ntz, ingested_at timestamp_ntz",
+                          "user_id")
+    plays.replace(t.chapter_views)
+    plays.erase(t.staff_accounts)
+    return plays.rows()

@@ -93,3 +93,41 @@ scored AS (SELECT file, round(sum(ln(1 + (files - df + 0.5) / (df + 0.5)) * 2.2
   FROM asked JOIN known USING (word) JOIN sizes USING (file), corpus GROUP BY file),
 best AS (SELECT *, CAST(row_number() OVER (ORDER BY score DESC, file) AS INTEGER) AS position FROM scored WHERE score > 0)
 SELECT position, file, chapter_id, score, matched_words FROM best LEFT JOIN lectures USING (file) WHERE position <= 10"""
+
+
+FIRST_PLAYS_CTE = """totals AS (SELECT course_id, count(*) AS total FROM chapters GROUP BY course_id),
+seen AS (SELECT user_id, course_id, chapter_id, min(viewed_at) AS first_at
+  FROM chapter_views JOIN chapters USING (chapter_id)
+  WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL GROUP BY ALL)"""
+
+NEXT_COURSE_AFTER_COMPLETION_SQL = f"""
+WITH {FIRST_PLAYS_CTE},
+started AS (SELECT user_id, course_id, min(first_at) AS started FROM seen GROUP BY ALL),
+counted AS (SELECT *, row_number() OVER (PARTITION BY user_id, course_id ORDER BY first_at) AS n FROM seen),
+completed AS (SELECT user_id, course_id, min(first_at) AS completed FROM counted JOIN totals USING (course_id)
+  WHERE 100 * n > 90 * total GROUP BY ALL),
+following AS (SELECT c.user_id, c.course_id, arg_min(s.course_id, (s.started, s.course_id)) AS next_course_id
+  FROM completed c JOIN started s ON s.user_id = c.user_id AND s.started > c.completed GROUP BY ALL)
+SELECT course_id, next_course_id, count(*) AS viewers, any_value(completions) AS completions,
+       count(*) / any_value(completions) AS share
+FROM following JOIN (SELECT course_id, count(*) AS completions FROM completed GROUP BY ALL) USING (course_id)
+GROUP BY course_id, next_course_id"""
+
+# The score of every day with a view, and then the days on which it changed.
+COURSE_SCORE_HISTORY_SQL = f"""
+WITH {FIRST_PLAYS_CTE},
+days AS (SELECT DISTINCT course_id, CAST(first_at AS DATE) AS day FROM seen),
+viewed AS (SELECT d.course_id, day, user_id, count(*) AS n FROM days d JOIN seen s
+  ON s.course_id = d.course_id AND CAST(first_at AS DATE) <= day GROUP BY ALL),
+scores AS (SELECT course_id, day, CAST(sum(CASE WHEN 100 * n > 90 * total THEN 10
+    WHEN 100 * n > 50 * total AND 100 * n < 90 * total THEN 4
+    WHEN 100 * n > 25 * total AND 100 * n < 50 * total THEN 2 ELSE 0 END) AS BIGINT) AS total_score
+  FROM viewed JOIN totals USING (course_id) GROUP BY ALL),
+changed AS (SELECT * FROM scores
+  QUALIFY total_score IS DISTINCT FROM lag(total_score) OVER (PARTITION BY course_id ORDER BY day))
+SELECT course_id, day AS valid_from, CAST(lead(day) OVER (PARTITION BY course_id ORDER BY day) - 1 AS DATE) AS valid_to,
+       total_score FROM changed"""
+
+VIEWER_DATA_ERASURE_SQL = """
+SELECT user_id, chapter_id, viewed_at, ingested_at FROM chapter_views
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM staff_accounts WHERE user_id IS NOT NULL)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lectern.operators import log_templates as templates
 from lectern.operators import logs as L
 from lectern.session import scratch_path
 from lectern.sources.sinks import write_lines
@@ -77,3 +78,9 @@ def log_message_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines that differ only in times and numbers, with their hosts and first
     and last arrival."""
     return L.message_patterns(Tables(spark, base_dir).app_logs)
+
+
+def log_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines grouped into templates whose variable parts are words as well as
+    numbers, with their hosts and first and last arrival."""
+    return templates.log_templates(_logs(spark, base_dir))

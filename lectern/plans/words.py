@@ -12,6 +12,8 @@ from lectern.operators.cues import cues, speaking_rate
 from lectern.operators.keyed import global_position
 from lectern.operators.similarity import cosine_top_k, course_word_counts, distinctive_words
 from lectern.operators.sketches import heavy_hitters
+from lectern.operators.spelling import misspelt
+from lectern.session import stored
 from lectern.sources.tables import Tables
 
 
@@ -119,3 +121,14 @@ def subtitle_cues(spark: SparkSession, base_dir: str) -> DataFrame:
 def course_speaking_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words per minute of subtitled time, per course."""
     return speaking_rate(cues(Tables(spark, base_dir).subtitles))
+
+
+def misspelt_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of subtitles and course titles that are probably misspelt, with the
+    word that was meant."""
+    t = Tables(spark, base_dir)
+    titles = t.courses.distinct().select(F.col("title").alias("line"), F.lit(True).alias("in_title"))
+    lines = t.subtitles.select("line").unionAll(t.later_subtitles.select("line")).withColumn("in_title", F.lit(False))
+    counts = stored(W.line_words(lines.unionAll(titles), ["in_title"]).groupBy("word").agg(
+        F.count("*").alias("occurrences"), F.max("in_title").alias("in_title")), "word-counts")
+    return misspelt(counts).select("word", "occurrences", "suggestion", "suggestion_occurrences", "distance", "in_title")

@@ -135,3 +135,18 @@ pc AS (SELECT course_id,
 SELECT course_id, count(*) AS cues, CAST(sum(words) AS BIGINT) AS words, CAST(sum(seconds) AS DOUBLE) AS seconds,
        CASE WHEN sum(seconds) <> 0 THEN sum(words) / CAST(sum(seconds) AS DOUBLE) * 60 END AS words_per_minute
 FROM pc GROUP BY course_id"""
+
+
+MISSPELT_WORDS_SQL = r"""
+WITH texts AS (SELECT line, false AS in_title FROM subtitles
+  UNION ALL SELECT line, false FROM later_subtitles
+  UNION ALL SELECT title, true FROM (SELECT DISTINCT course_id, title FROM courses)),
+found AS (SELECT in_title,
+  unnest(string_split(lower(regexp_replace(line, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' ')) AS word FROM texts),
+counts AS (SELECT word, count(*) AS occurrences, bool_or(in_title) AS in_title FROM found WHERE word <> '' GROUP BY word),
+pairs AS (SELECT a.*, b.word AS meant, b.occurrences AS n, levenshtein(a.word, b.word) AS distance
+  FROM counts a JOIN counts b ON b.occurrences >= 10 * a.occurrences AND length(a.word) >= 5
+   AND abs(length(a.word) - length(b.word)) <= 2)
+SELECT word, occurrences, meant AS suggestion, n AS suggestion_occurrences, CAST(distance AS INTEGER) AS distance, in_title
+FROM pairs WHERE distance <= 2
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY distance, n DESC, meant) = 1"""

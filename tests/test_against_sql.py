@@ -89,6 +89,10 @@ CASES = [
     (audience.common_chapter_paths, audience_sql.COMMON_CHAPTER_PATHS_SQL),
     (audience.course_key_phrases, audience_sql.COURSE_KEY_PHRASES_SQL),
     (audience.ranked_lecture_search, audience_sql.RANKED_LECTURE_SEARCH_SQL),
+    (audience.next_course_after_completion, audience_sql.NEXT_COURSE_AFTER_COMPLETION_SQL),
+    (audience.course_score_history, audience_sql.COURSE_SCORE_HISTORY_SQL),
+    (audience.viewer_data_erasure, audience_sql.VIEWER_DATA_ERASURE_SQL),
+    (words.misspelt_words, words_sql.MISSPELT_WORDS_SQL),
     (stream_views.dedup_views_stream, streaming_sql.DEDUP_VIEWS_SQL),
     (stream_views.views_per_hour_stream, streaming_sql.VIEWS_PER_HOUR_SQL),
     (stream_views.course_progress_stream, streaming_sql.COURSE_PROGRESS_SQL),

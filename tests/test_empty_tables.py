@@ -33,7 +33,8 @@ JOBS = [engagement.course_engagement_ranking, engagement.course_viewer_groups, e
         audience.common_chapter_paths, audience.rolling_active_viewers, audience.course_key_phrases,
         audience.ranked_lecture_search, stream_views.chapter_first_views_stream, stream_views.course_progress_stream,
         learning.completion_predictor, learning.course_recommendations, stream_views.views_per_hour_stream,
-        stream_logs.log_levels_per_minute_stream]
+        stream_logs.log_levels_per_minute_stream, audience.next_course_after_completion,
+        audience.course_score_history, audience.viewer_data_erasure, words.misspelt_words, logs.log_templates]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
