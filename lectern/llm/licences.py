@@ -4,7 +4,8 @@ A text is cut into sentences, each is normalised (lower case, only letters and
 digits, single spaces) and looked up among known licence sentences. What
 remains is a short sequence of identifiers, in which ordered rules look for
 whole licences: the first rule whose identifiers stand together in the sequence
-names a licence and uses them up. Identifiers that no rule uses are reported,
+names a licence and uses them up, as often as they occur. Licences have their
+SPDX names, and "BSD" where a notice doesn't say which. Identifiers that no rule uses are reported,
 so that an incomplete or unknown licence can be seen.
 
 Everything is one projection over the text, without a shuffle. Null and empty
@@ -51,13 +52,18 @@ _SENTENCES = {
     "BSDBinary": ["Redistributions in binary form must reproduce the above copyright notice, this list of "
                   "conditions and the following disclaimer in the documentation and/or other materials "
                   "provided with the distribution."],
-    "BSDNotice": ["Licensed under the BSD License.", "Licensed under the 3-Clause BSD License."],
+    "BSDEndorsement": [f"Neither the name of {holder} nor the names of its contributors may be used to endorse or "
+                       "promote products derived from this software without specific prior written permission."
+                       for holder in ("the copyright holder", "the author", "the project", "the organization")],
+    "BSDNotice": ["Licensed under the BSD License."],
+    "BSD2Notice": ["Licensed under the 2-Clause BSD License."],
+    "BSD3Notice": ["Licensed under the 3-Clause BSD License."],
     "MPLNotice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "PublicDomain": ["This is free and unencumbered software released into the public domain."],
 }
 _GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License",
         "AGPL": "GNU Affero General Public License"}
-_GNU_VERSIONS = ("2", "2.1", "3")
+_GNU_VERSIONS = {"2": "2.0", "2.1": "2.1", "3": "3.0"}
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 _CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 _SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0-only",
@@ -72,7 +78,10 @@ _RULES = [
     (["MITPermission", "MITInclusion"], "MIT"),
     (["MITNotice"], "MIT"),
     (["ISCPermission"], "ISC"),
-    (["BSDPermission", "BSDSource", "BSDBinary"], "BSD"),
+    (["BSDPermission", "BSDSource", "BSDBinary", "BSDEndorsement"], "BSD-3-Clause"),
+    (["BSDPermission", "BSDSource", "BSDBinary"], "BSD-2-Clause"),
+    (["BSD3Notice"], "BSD-3-Clause"),
+    (["BSD2Notice"], "BSD-2-Clause"),
     (["BSDNotice"], "BSD"),
     (["MPLNotice"], "MPL-2.0"),
     (["PublicDomain"], "Unlicense"),
@@ -87,11 +96,11 @@ def licence_texts() -> list[tuple[str, str]]:
         grant = (f"you can redistribute it and/or modify it under the terms of the {full} as published by "
                  "the Free Software Foundation")
         out.append((f"{grant};", f"{short}Terms"))
-        for v in _GNU_VERSIONS:
+        for v, full_version in _GNU_VERSIONS.items():
             for start in ("This work is licensed under the", "Licensed under the",
                           "This program is licensed under the"):
-                out.append((f"{start} {full}, version {v}.", f"{short}-{v}"))
-            out.append((f"{grant}, {_or_later(v)}", f"{short}-{v}-or-later"))
+                out.append((f"{start} {full}, version {v}.", f"{short}-{full_version}-only"))
+            out.append((f"{grant}, {_or_later(v)}", f"{short}-{full_version}-or-later"))
     out += [(_or_later(v), f"Version{v}OrLater") for v in _GNU_VERSIONS]
     for kind in _CREATIVE_COMMONS:
         for v in _CREATIVE_COMMONS_VERSIONS:
@@ -114,8 +123,8 @@ def licence_rules() -> list[tuple[list[str], str]]:
     own = {name for name in known_sentences().values()
            if name.startswith(("GPL-", "LGPL-", "AGPL-", "CC-", "SPDX-"))}
     # Notices of versions 2 and 2.1 have a semicolon before the version, so it stands apart.
-    apart = [([f"{short}Terms", f"Version{v}OrLater"], f"{short}-{v}-or-later")
-             for short in _GNU for v in _GNU_VERSIONS]
+    apart = [([f"{short}Terms", f"Version{v}OrLater"], f"{short}-{full}-or-later")
+             for short in _GNU for v, full in _GNU_VERSIONS.items()]
     return _RULES + apart + [([name], name.removeprefix("SPDX-")) for name in sorted(own)]
 
 
@@ -148,16 +157,15 @@ def licence_sentences(text: Column) -> Column:
 
 def find_licences(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Documents with licence sentences: key, licences, sentences (identifiers), unused (identifiers)."""
-    rules = F.array(*[F.struct(F.lit("," + ",".join(ids) + ",").alias("ids"), F.lit(name).alias("name"))
+    rules = F.array(*[F.struct(F.lit("," + ",,".join(ids) + ",").alias("ids"), F.lit(name).alias("name"))
                       for ids, name in licence_rules()])
     start = F.struct(F.concat(F.lit(","), F.array_join("sentences", ",,"), F.lit(",")).alias("left"),
                      F.array().cast("array<string>").alias("names"))
 
     def apply(state: Column, rule: Column) -> Column:
-        hit = F.contains(_adjacent(state["left"]), rule["ids"])
+        hit = F.contains(state["left"], rule["ids"])
         return F.struct(
-            F.when(hit, F.replace(_adjacent(state["left"]), rule["ids"], F.lit(",;,")))
-            .otherwise(state["left"]).alias("left"),
+            F.replace(state["left"], rule["ids"], F.lit(",;,")).alias("left"),
             F.when(hit, F.array_append(state["names"], rule["name"]))
             .otherwise(state["names"]).alias("names"))
 
@@ -167,7 +175,3 @@ def find_licences(documents: DataFrame, text: str = "text", key: str = "doc_id")
     unused = F.filter(F.split("state.left", "[,;]+"), lambda s: s != "")
     return found.select(key, F.array_distinct("state.names").alias("licences"), "sentences",
                         unused.alias("unused"))
-
-
-def _adjacent(sequence: Column) -> Column:
-    return F.replace(sequence, F.lit(",,"), F.lit(","))

@@ -205,7 +205,33 @@ def test_notices_as_licences_give_them(spark):
              mpl, mpl.replace("v. 2.0", "v.\n * 2.0")]
     found = {r.doc_id: (r.licences, r.unused) for r in find_licences(frame(spark, enumerate(texts))).collect()}
     assert found == {k: ([name], []) for k, name in enumerate(
-        ["GPL-3-or-later", "GPL-2-or-later", "LGPL-2.1-or-later", "AGPL-3-or-later", "MPL-2.0", "MPL-2.0"])}
+        ["GPL-3.0-or-later", "GPL-2.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "MPL-2.0", "MPL-2.0"])}
+
+
+def test_repeated_notices_and_whole_licences(spark):
+    mit = "Released under the MIT License."
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+    gpl = "Licensed under the GNU General Public License, version 3."
+    texts = [f"{mit} {mit}", f"{mit}\n{gpl}\n{mit} {mit}", bsd, bsd + third, bsd + third + bsd + third + bsd,
+             f"{gpl}\nSPDX-License-Identifier: GPL-3.0-only", f"Words and words. {mit} " * 20_000]
+    found = {r.doc_id: (r.licences, r.unused) for r in find_licences(frame(spark, enumerate(texts))).collect()}
+    assert found == {k: (names, []) for k, names in enumerate([
+        ["MIT"], ["MIT", "GPL-3.0-only"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"],
+        ["GPL-3.0-only"], ["MIT"]])}
 
 
 def test_every_licence_sentence_has_a_sign():
