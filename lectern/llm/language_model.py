@@ -22,8 +22,8 @@ the others are joined with the word table.
 
 Texts are read as words separated by spaces and the control characters 9 to 13,
 with A-Z lower-cased. Null and empty texts have only their end. Repeated ids are
-scored row by row. Words over ``LONGEST`` bytes are cut there, which leaves out
-segmentations across the cut.
+scored row by row. Words may have any length: those over ``LONGEST`` bytes are
+worked through one by one, and their pieces are looked up block by block.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from lectern.llm.hashing import HashTable, Words, chunks, mix, prefix_sums
 from lectern.session import stored
 
 LONGEST = 192
+LOOKED_UP = 4096
 FREQUENT = 1 << 20
 WORDS_AT_ONCE = 200_000
 
@@ -66,22 +67,23 @@ class PieceModel:
         spelled = np.full(len(data) + count, 32, dtype=np.uint8)
         spelled[np.arange(len(data)) + np.repeat(np.arange(1, count + 1), np.diff(offsets))] = data
         edges = offsets + np.arange(count + 1)
-        parts = np.maximum(1, -(-np.diff(edges) // LONGEST))
-        word = np.repeat(np.arange(count), parts)
-        start = edges[word] + LONGEST * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
-        length = np.minimum(edges[word + 1] - start, LONGEST)
+        start, length = edges[:-1], np.diff(edges)
         sums, inverse = prefix_sums(spelled)
         scores, expected = np.zeros(count), np.zeros(len(self.pieces))
         order = np.argsort(length, kind="stable")
         bounds = np.flatnonzero(np.diff(length[order], prepend=-1, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             size = int(length[order[a]])
+            if size > LONGEST:
+                for row in order[a:b].tolist():
+                    scores[row] = self._long_word(int(start[row]), size, sums, inverse,
+                                                  None if weight is None else weight[row], expected)
+                continue
             step = max(1, (1 << 20) // (size * min(size, self.longest)))
             for k in range(a, b, step):
                 rows = order[k:min(k + step, b)]
-                total = self._lattice(start[rows], size, sums, inverse,
-                                      None if weight is None else weight[word[rows]], expected)
-                np.add.at(scores, word[rows], total)
+                scores[rows] = self._lattice(start[rows], size, sums, inverse,
+                                             None if weight is None else weight[rows], expected)
         return scores, expected
 
     def _lattice(self, start: np.ndarray, size: int, sums: np.ndarray, inverse: np.ndarray,
@@ -115,6 +117,42 @@ class PieceModel:
                                         minlength=len(expected))
         return total
 
+    def _long_word(self, start: int, size: int, sums: np.ndarray, inverse: np.ndarray,
+                   weight: float | None, expected: np.ndarray) -> float:
+        """The same for one long word. Only the sums up to and from each place are kept for all of it."""
+        def ending(first: int) -> tuple[range, np.ndarray, np.ndarray]:
+            """Places from ``first`` on, and the pieces that end there with their log probabilities,
+            from the longest to the shortest."""
+            places = range(first, min(first + LOOKED_UP, size + 1))
+            end = np.array(places)[:, None]
+            begin = end - np.arange(self.longest, 0, -1)
+            at = start + np.maximum(begin, 0)
+            hashes = mix((sums[start + end] - sums[at]) * inverse[at])
+            found = np.where(begin >= 0, self.table.find(hashes.ravel()).reshape(hashes.shape), -1)
+            return places, found, np.where(found >= 0, self.log_p[found], -np.inf)
+
+        # Both have room before the word, so that every place has as many places before it.
+        ahead = np.full(self.longest + size + 1, -np.inf)
+        ahead[self.longest] = 0
+        for first in range(1, size + 1, LOOKED_UP):
+            places, _, log_p = ending(first)
+            for j, edge in zip(places, log_p, strict=True):
+                ahead[self.longest + j] = np.logaddexp.reduce(ahead[j:j + self.longest] + edge)
+        total = ahead[-1]
+        if weight is not None:
+            behind = np.full(len(ahead), -np.inf)
+            behind[-1] = 0
+            for first in reversed(range(1, size + 1, LOOKED_UP)):
+                places, found, log_p = ending(first)
+                for j, edge in zip(reversed(places), log_p[::-1], strict=True):
+                    before = behind[j:j + self.longest]
+                    np.logaddexp(before, edge + behind[self.longest + j], out=before)
+                row, place = np.nonzero(found >= 0)
+                end = first + row
+                share = np.exp(ahead[end + place] + log_p[row, place] + behind[self.longest + end] - total)
+                expected += np.bincount(found[row, place], share * weight, minlength=len(expected))
+        return float(total)
+
 
 def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
     terms = np.array(terms)

@@ -11,12 +11,13 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lectern.llm.hashing import chunks
 from lectern.llm.language_model import PieceModel, WordShares, score_texts
-from lectern.llm.neighbours import nearest_vectors
+from lectern.llm.neighbours import PrefixForest, nearest_vectors
 from lectern.llm.packing import SequencePlan, UnitEncoder, pack_documents, piece_starts
 from lectern.llm.revisits import resolve_revisits
 from lectern.llm.secrets import labelled_findings, mask_secrets, other_candidates, pattern_findings, secret_report
@@ -184,6 +185,25 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose((expected * lengths).sum(), sum(len(w) + 1 for w in words))
 
 
+@pytest.mark.parametrize("size", [191, 192, 1000, 9000])
+def test_long_words_are_summed_whole(size):
+    rnd = random.Random(size)
+    pieces = [b" ", b"a", b"b", b"ab", b"bba", b"\xc3\xa9", "bé".encode(), b"a" * 30]
+    log_p = np.log([0.1, 0.2, 0.1, 0.2, 0.1, 0.1, 0.1, 0.1])
+    word = "".join(rnd.choices(["a", "b", "é", "a" * 40], k=size)).encode()[:size].decode(errors="ignore").encode()
+    spelled = b" " + word
+    ahead = [0.0] + [-math.inf] * len(spelled)
+    for j in range(1, len(ahead)):
+        for piece, p in zip(pieces, log_p):
+            if spelled[:j].endswith(piece):
+                ahead[j] = np.logaddexp(ahead[j], ahead[j - len(piece)] + p)
+    data = np.frombuffer(word + b"ab" + word, dtype=np.uint8)
+    offsets = np.array([0, len(word), len(word) + 2, len(data)])
+    scores, expected = PieceModel(pieces, log_p).word_scores(data, offsets, np.array([1.0, 0.0, 2.0]))
+    assert np.allclose(scores[[0, 2]], ahead[-1])
+    assert math.isclose(expected @ [len(x) for x in pieces], 3 * len(spelled), rel_tol=1e-6)
+
+
 def test_word_and_end_probabilities_sum_to_one():
     spelled = np.log([0.5, 0.2, 0.2, 0.1])  # of every word there is; two of them were seen
     for counts, n_texts in ([7, 1, 0, 0], 3), ([0, 0, 0, 0], 5), ([0, 0, 0, 0], 0):
@@ -231,6 +251,26 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_forest_finds_most_neighbours_among_some_of_the_vectors(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((150, 32))
+    points = centres[rng.integers(0, 150, 6000)] + 0.4 * rng.standard_normal((6000, 32))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    compared = [len(x) for x in PrefixForest(unit[:3000], 16).candidates(unit[:3000:50], 300)]
+    assert max(compared) < 3000 and np.mean(compared) < 900
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in nearest_vectors(table, table.where("vec_id % 50 = 0"), trees=16, share=0.1, fewest=300,
+                             shard_rows=3000, block_rows=50).collect():
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 6000, 50):
+        score = unit @ unit[q]
+        score[q] = -2
+        hits += len(found[q] & set(np.argsort(-score)[:5].tolist()))
+    assert all(len(x) == 5 for x in found.values()) and hits >= 0.9 * 5 * 120
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     rnd = random.Random(9)
     start = dt.datetime(2026, 1, 1)
