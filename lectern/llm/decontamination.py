@@ -33,7 +33,7 @@ RUN = 5
 LANES, LANE_BITS = 3, 21  # 63 bits; counts of up to 2^21 words fit in a lane
 # At a similarity of 0.8, about 1 in 50,000 pairs of long texts is further apart.
 RADIUS = 22
-# Rows of (run, size) or of documents with hits that may be sent to every executor.
+# Rows of (run, size) or of places of documents that may be sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -96,8 +96,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
              .join(small_side(item_runs, MAX_BROADCAST_ROWS), "run")
              .groupBy("place").agg(F.collect_set(F.struct("word", "size")).alias("windows")))
     found = stored(found, "benchmark-hits")
+    # A document has any number of windows, so only the places are sent to every executor.
+    hit = read.join(small_side(found.select("place"), MAX_BROADCAST_ROWS), "place", "left_semi")
     windows = stored(
-        read.join(small_side(found, MAX_BROADCAST_ROWS // 10), "place").dropDuplicates(["place"])
+        hit.dropDuplicates(["place"]).join(found.hint("merge"), "place")
         .select("doc", "place", words(F.col("text")).alias("all"), "windows")
         .select("doc", "place", "all", F.explode("windows").alias("window"))
         .select("doc", "place", "window.word", "window.size",

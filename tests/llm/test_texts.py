@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.llm import decontamination
 from lectern.llm.decontamination import find_leaks, without_leaks
 from lectern.llm.licences import SIGNS, find_licences, known_sentences, licence_texts
 from lectern.llm.repeated_sentences import remove_repeats
@@ -147,6 +148,17 @@ def test_leaks_equal_a_search_of_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want) > 30
 
 
+def test_only_numbers_are_sent_to_every_executor(spark, monkeypatch):
+    """A document can have any number of windows, so rows with lists have no bounded size."""
+    sent = []
+    small_side = decontamination.small_side
+    monkeypatch.setattr(decontamination, "small_side", lambda df, n: sent.append(df) or small_side(df, n))
+    item = " ".join(f"w{k}" for k in range(8))
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert find_leaks(frame(spark, [(1, f"{item} {item}"), (2, "other")]), benchmark).count() == 1
+    assert sent and {t for df in sent for _, t in df.dtypes} <= {"bigint", "int"}
+
+
 def test_leaks_at_the_threshold_are_found(spark):
     rnd = random.Random(66)  # gives fingerprints that differ in 20 bits
     item, end = prose(rnd, 103, stops=False), prose(rnd, 11, stops=False)
