@@ -165,24 +165,53 @@ def completion_model(features: DataFrame, folds: int = 3) -> DataFrame:
     return reduce(DataFrame.union, scored)
 
 
-def recommend_courses(progress: DataFrame, k: int = 5) -> DataFrame:
+def recommend_courses(progress: DataFrame, k: int = 5, listed: int = 100) -> DataFrame:
     """Top ``k`` courses each viewer has not started, scored by co-viewing:
     a candidate's score is the number of other viewers it shares with each
     of the user's started courses, summed (item-to-item collaborative
-    filtering). Course pairs are counted per viewer in bounded chunks; the
-    scores are summed with a partial aggregate and cut to ``k`` per user
-    before the final shuffle."""
+    filtering).
+
+    Most candidates cannot reach the top, so they are not scored. First only the
+    ``listed`` strongest links of each course are summed. What a candidate may
+    gain from weaker links is at most the next link of each course. The
+    candidates that may still be among the best are then scored with all links.
+    Viewers for whom a course outside the lists may be among them get longer lists."""
     from lectern.operators.keyed import pairs_within_groups
-    started = progress.select("user_id", "course_id").distinct()
-    shared = (pairs_within_groups(started, "user_id", "course_id")
-              .groupBy("course_id_a", "course_id_b").agg(F.count(F.lit(1)).alias("shared")))
-    links = (shared.select(F.col("course_id_a").alias("_from"), F.col("course_id_b").alias("_to"), "shared")
-             .unionByName(shared.select(F.col("course_id_b").alias("_from"),
-                                        F.col("course_id_a").alias("_to"), "shared")))
-    scores = (started.join(links, started.course_id == links._from)
-              .groupBy("user_id", F.col("_to").alias("course_id"))
-              .agg(F.sum("shared").cast("double").alias("score")))
-    fresh = scores.join(started, ["user_id", "course_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), "course_id")
-    return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    started = stored(progress.select("user_id", "course_id").distinct(), "started-courses")
+    shared = stored(pairs_within_groups(started, "user_id", "course_id")
+                    .groupBy("course_id_a", "course_id_b").agg(F.count(F.lit(1)).alias("shared")), "shared-viewers")
+    links = (shared.select(F.col("course_id_a").alias("source"), F.col("course_id_b").alias("course_id"), "shared")
+             .unionByName(shared.select(F.col("course_id_b").alias("source"),
+                                        F.col("course_id_a").alias("course_id"), "shared")))
+    viewers = started.groupBy("course_id").agg(F.count(F.lit(1)).alias("viewers"))
+    strongest = Window.partitionBy("source").orderBy(F.desc("shared"), F.desc("viewers"), "course_id")
+    by_user = Window.partitionBy("user_id")
+    sources = started.withColumnRenamed("course_id", "source")
+    waiting, found = sources, []
+    while not waiting.isEmpty():
+        lists = stored(links.join(waiting.select("source").distinct(), "source", "left_semi")
+                       .join(viewers, "course_id").withColumn("place", F.row_number().over(strongest))
+                       .where(F.col("place") <= listed + 1).drop("viewers"), "strongest-links")
+        weaker = lists.where(F.col("place") == listed + 1).select("source", F.col("shared").alias("weaker"))
+        mine = waiting.join(weaker, "source", "left").fillna(0, ["weaker"])
+        outside = mine.groupBy("user_id").agg(F.sum("weaker").alias("outside"))
+        sums = (mine.join(lists.where(F.col("place") <= listed), "source").groupBy("user_id", "course_id")
+                .agg(F.sum("shared").alias("least"), F.sum("weaker").alias("counted"))
+                .join(started, ["user_id", "course_id"], "left_anti").join(outside, "user_id")
+                .withColumn("rank", F.row_number().over(by_user.orderBy(F.desc("least"))))
+                .withColumn("bar", F.coalesce(F.max(F.when(F.col("rank") == k, F.col("least"))).over(by_user),
+                                              F.lit(0))))
+        candidates = stored(
+            sums.where(((F.col("outside") == 0) | (F.col("bar") > F.col("outside")))
+                       & (F.col("least") + F.col("outside") - F.col("counted") >= F.col("bar")))
+            .select("user_id", "course_id"), "candidate-courses")
+        found.append(candidates)
+        open_users = outside.where("outside > 0").join(candidates, "user_id", "left_anti")
+        waiting = stored(waiting.join(open_users, "user_id", "left_semi"), "open-viewers")
+        listed *= 8
+    candidates = reduce(DataFrame.union, found, started.limit(0))
+    scores = (candidates.join(sources, "user_id").join(links, ["source", "course_id"])
+              .groupBy("user_id", "course_id").agg(F.sum("shared").cast("double").alias("score")))
+    best = by_user.orderBy(F.desc("score"), "course_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "course_id", "score"))

@@ -1,8 +1,10 @@
 """Jobs without a fixed result: sketches within their bounds, models checked
 by held-out accuracy and by separations built into the input."""
 
+import collections
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators import learning as ML
@@ -82,6 +84,20 @@ def test_recommendations_skip_started_courses(spark, sf001):
     assert recs.count() > 0
 
 
+@pytest.mark.parametrize("listed", [1, 4, 100])
+def test_recommendations_equal_all_scores(spark, listed):
+    """However few links are summed first, the result is that of all links."""
+    rnd = random.Random(3)
+    courses = {u: {min(int(rnd.expovariate(0.12)), 39) for _ in range(rnd.choice([1, 2, 3, 12]))} for u in range(60)}
+    progress = spark.createDataFrame([(u, c) for u in courses for c in courses[u]], "user_id long, course_id long")
+    expected = set()
+    for user, own in courses.items():
+        scores = collections.Counter(c for other in courses.values() for _ in own & other for c in other - own)
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3]
+        expected |= {(user, place, c, float(n)) for place, (c, n) in enumerate(best, 1)}
+    assert {tuple(r) for r in ML.recommend_courses(progress, 3, listed).collect()} == expected
+
+
 def test_every_viewer_gets_a_segment(spark, sf001):
     seg = learning.viewer_segments(spark, sf001, k=4)
     viewers = (spark.read.parquet(f"{sf001}/chapter_views.parquet")
