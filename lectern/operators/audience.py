@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.times import hour_start
+from lectern.operators.joins import bounded_broadcast
 from lectern.session import stored
 
 PLAY = ["user_id", "chapter_id", "viewed_at"]
+# Rows of a course and a path that may be sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def _minutes(n: int) -> Column:
@@ -133,31 +136,36 @@ def common_paths(views: DataFrame, chapters: DataFrame, min_viewers: int = 10, m
     A path can only be common if the paths without its first and without its last
     chapter are. So from each place where a common path of n chapters begins, one
     of n + 1 is tried if another of n begins at the next place, until none is left.
+    All places of a user in a course stay together, so each user's paths are told
+    apart where they are made, and only counts are moved.
     """
     in_order = Window.partitionBy("course_id", "user_id").orderBy("viewed_at", "chapter_id")
     plays = course_plays(views, chapters).withColumn("before", F.lag("chapter_id").over(in_order))
     steps = stored(plays.where("before is null or before != chapter_id").select(
         "course_id", "user_id", F.row_number().over(in_order).alias("place"),
         F.col("chapter_id").cast("string").alias("path")), "course-steps")
-    needed = steps.groupBy("course_id").agg(F.count_distinct("user_id").alias("audience"))
-    found, n = [], 1
-    while True:
-        following = steps.select("course_id", "user_id", (F.col("place") - 1).alias("place"),
-                                 F.col("path").alias("next_path"))
-        last = F.substring_index("next_path", " ", -1)
-        longer = steps.join(following, ["course_id", "user_id", "place"]).select(
-            "course_id", "user_id", "place", F.concat_ws(" ", "path", last).alias("path"))
-        n += 1
-        viewers = longer.groupBy("course_id", "path").agg(F.count_distinct("user_id").alias("viewers"))
-        share = F.col("viewers") / F.col("audience")
-        common = stored(viewers.join(needed, "course_id").where(
+    needed = stored(steps.groupBy("course_id").agg(F.count_distinct("user_id").alias("audience")), "audiences")
+    share = F.col("viewers") / F.col("audience")
+
+    def common(paths: DataFrame, n: int) -> DataFrame:
+        viewers = (paths.select("course_id", "user_id", "path").distinct()
+                   .groupBy("course_id", "path").agg(F.count("*").alias("viewers")))
+        return stored(viewers.join(needed, "course_id").where(
             (F.col("viewers") >= min_viewers) & (share >= min_share)).select(
             "course_id", "path", F.lit(n).alias("chapters"), "viewers", share.alias("share")), "common-paths")
-        found.append(common)
-        if common.isEmpty():
-            break
-        steps = stored(longer.join(common.select("course_id", "path"), ["course_id", "path"]), "course-steps")
-    out = found[0]
-    for common in found[1:]:
-        out = out.unionByName(common)
+
+    by_place = Window.partitionBy("course_id", "user_id").orderBy("place")
+    following = F.when(F.lead("place").over(by_place) == F.col("place") + 1, F.lead("path").over(by_place))
+    longer, found, n = steps, [common(steps, 1)], 1
+    while not found[-1].isEmpty():
+        kept = bounded_broadcast(found[-1].select("course_id", "path"), MAX_BROADCAST_ROWS)
+        steps = stored(longer.join(kept, ["course_id", "path"]), "course-steps")
+        longer = (steps.withColumn("next_path", following).where("next_path is not null").select(
+            "course_id", "user_id", "place",
+            F.concat_ws(" ", "path", F.substring_index("next_path", " ", -1)).alias("path")))
+        n += 1
+        found.append(common(longer, n))
+    out = found[1] if n > 1 else found[0]
+    for paths in found[2:]:
+        out = out.unionByName(paths)
     return out

@@ -80,3 +80,28 @@ def test_viewers_of_spans_from_daily_sketches(spark):
                          and r.viewed_at.date().isoformat() != "2026-01-09"})
             assert abs(estimate - exact) <= 0.05 * exact
     assert viewers_between(sketches, "2026-01-09", "2026-01-09").first().viewers == 0
+
+
+def test_paths_of_a_viewer_are_told_apart_where_they_are_made(spark, monkeypatch):
+    """Each length moves the viewers' places once at most; the rest are counts."""
+    plans = []
+    stored = A.stored
+
+    def recorded(df, name):
+        if name == "common-paths":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(A, "stored", recorded)
+    views = spark.sql("""SELECT u AS user_id, c AS chapter_id, timestamp_ntz'2026-01-05' + make_dt_interval(0, c) AS viewed_at
+                         FROM (SELECT explode(sequence(1L, 4L)) AS u) LATERAL VIEW explode(sequence(1L, 4L)) AS c""")
+    chapters = spark.sql("SELECT explode(sequence(1L, 4L)) AS chapter_id, 7L AS course_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        paths = {r.path for r in A.common_paths(views, chapters, min_viewers=3).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert paths == {"1 2", "2 3", "3 4", "1 2 3", "2 3 4", "1 2 3 4"}
+    for plan in plans:
+        assert sum("Exchange hashpartitioning" in line and "user_id#" in line for line in plan.splitlines()) <= 1
