@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.times import hour_start
 from lectern.operators.joins import bounded_broadcast
-from lectern.session import stored
+from lectern.session import spread, stored
 
 PLAY = ["user_id", "chapter_id", "viewed_at"]
 # Rows of a course and a path that may be sent to every executor.
@@ -34,11 +34,13 @@ def peak_concurrency(views: DataFrame, chapters: DataFrame, minutes: int = 30) -
 
     A play counts for ``minutes`` from its start. A user's plays that touch make one
     stay, which adds one viewer at its start and takes one away at its end. The
-    running sum of these changes is made within each hour, and the sum of all hours
-    before is carried in.
+    running sum of these changes is made within each hour. Only the highest sum of
+    each hour goes on, and the sum of all hours before is added to it.
     """
     in_order = Window.partitionBy("course_id", "user_id").orderBy("viewed_at")
-    plays = course_plays(views, chapters).select("course_id", "user_id", "viewed_at").distinct()
+    catalog = chapters.select("chapter_id", "course_id").distinct()
+    plays = views.select(*PLAY).dropna().join(catalog, "chapter_id").select("course_id", "user_id", "viewed_at")
+    plays = spread(plays, "course_id", "user_id").distinct()
     end = F.col("viewed_at") + _minutes(minutes)
     near = (plays.withColumn("before", F.lag(end).over(in_order))
             .withColumn("after", F.lead("viewed_at").over(in_order)))
@@ -47,14 +49,15 @@ def peak_concurrency(views: DataFrame, chapters: DataFrame, minutes: int = 30) -
     changes = near.select("course_id", F.inline(F.array(
         F.struct(F.col("viewed_at").alias("at"), begins.cast("long").alias("change")),
         F.struct(end.alias("at"), (-leaves.cast("long")).alias("change")))))
-    changes = (changes.where("change != 0").groupBy("course_id", "at").agg(F.sum("change").alias("change"))
-               .withColumn("hour", hour_start("at")))
-    hours = changes.groupBy("course_id", "hour").agg(F.sum("change").alias("net"))
-    earlier = Window.partitionBy("course_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("course_id", "hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried"))
+    changes = (spread(changes.where("change != 0").withColumn("hour", hour_start("at")), "course_id", "hour")
+               .groupBy("course_id", "hour", "at").agg(F.sum("change").alias("change")))
     so_far = Window.partitionBy("course_id", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    viewers = (changes.withColumn("inside", F.sum("change").over(so_far)).join(carried, ["course_id", "hour"])
-               .select("course_id", "at", (F.col("inside") + F.col("carried")).alias("viewers")))
+    hours = changes.withColumn("inside", F.sum("change").over(so_far)).groupBy("course_id", "hour").agg(
+        F.sum("change").alias("net"), F.max("inside").alias("most"),
+        F.min_by("at", F.struct(-F.col("inside"), "at")).alias("at"))
+    earlier = Window.partitionBy("course_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    viewers = hours.select("course_id", "at", (
+        F.col("most") + F.coalesce(F.sum("net").over(earlier), F.lit(0))).alias("viewers"))
     return viewers.groupBy("course_id").agg(
         F.max("viewers").alias("peak_viewers"), F.min_by("at", F.struct(-F.col("viewers"), "at")).alias("peak_at"))
 

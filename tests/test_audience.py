@@ -33,6 +33,11 @@ def test_peak_of_a_busy_course_equals_a_count_at_every_minute(spark):
     assert found[2] == (3, START + timedelta(minutes=64))
 
 
+def test_stays_are_held_in_parts_that_are_not_merged(spark):
+    peaks = A.peak_concurrency(views_of(spark, [(1, 0, 5)]), chapters_of(spark))
+    assert peaks._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+
+
 def test_overlaps_are_found_once(spark):
     rnd = random.Random(2)
 
