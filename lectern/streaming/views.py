@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.times import hour_start
+from lectern.operators.joins import bounded_broadcast
 from lectern.operators.merge import merge_progress
-from lectern.session import scratch_path
+from lectern.session import scratch_path, spread
 from lectern.sources.tables import Tables, stream_table
 from lectern.streaming.keyed_table import KeyedTable, summed
 from lectern.streaming.sinks import read_batches, run_until_drained
@@ -108,7 +109,7 @@ def hourly_partials(plays: DataFrame, output: str, checkpoint: str,
         fresh = (F.col("batch") == batch_id) & (F.col("on_time") > 0)
         fresh = fresh | (F.lit(True) if previous is None else closes > _ntz(previous))
         hours = partials.where(fresh).select("window_start").distinct()
-        (hourly_report(partials.join(hours, "window_start", "left_semi"))
+        (hourly_report(partials.join(bounded_broadcast(hours), "window_start", "left_semi"))
          .write.mode("overwrite").parquet(f"{output}/closed/batch={batch_id}"))
     run_until_drained(plays, write, checkpoint, "append")
 
@@ -117,11 +118,13 @@ PARTIAL_SCHEMA = "window_start timestamp_ntz, user_id bigint, on_time bigint, la
 
 
 def hourly_report(partials: DataFrame) -> DataFrame:
-    """One row per hour window from per-batch partials."""
-    return (partials.groupBy("window_start")
+    """One row per hour window from per-batch partials. A busy hour's users are dealt over many tasks."""
+    users = (spread(partials, "window_start", "user_id").groupBy("window_start", "user_id")
+             .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")))
+    return (users.groupBy("window_start")
             .agg(F.sum("on_time").cast("bigint").alias("plays"),
                  F.sum("late").cast("bigint").alias("late_plays"),
-                 F.count_distinct(F.when(F.col("on_time") > 0, F.col("user_id"))).alias("viewers"))
+                 F.count(F.when(F.col("on_time") > 0, F.col("user_id"))).alias("viewers"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "plays", "late_plays", "viewers"))
 

@@ -176,3 +176,9 @@ def test_keyed_table_rewrites_touched_buckets_only(spark, workdir):
     assert rows_of(table.rows()) == sorted(after.items())
     add(3, (3, 1))
     assert dict(rows_of(table.rows())) == after | {3: 7}
+
+
+def test_users_of_an_hour_are_dealt_over_all_parts(spark):
+    hours = SV.hourly_report(spark.createDataFrame([], SV.PARTIAL_SCHEMA))
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(window_start" in plan and "REPARTITION_BY_NUM" in plan
