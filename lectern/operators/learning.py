@@ -89,7 +89,10 @@ SEGMENT_FEATURES = ["plays", "courses", "mean_percent", "completed", "sessions",
 
 
 def segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """k-means segments over standardised, log-scaled engagement features."""
+    """k-means segments over standardised, log-scaled engagement features.
+
+    The features are read several times, to scale, fit and assign, so they are stored first."""
+    features = stored(features, "viewer-features")
     logged = features.select("user_id", *SEGMENT_FEATURES,
                              *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
     assembled = VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="_raw") \

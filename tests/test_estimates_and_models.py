@@ -152,3 +152,16 @@ def test_chapter_rank_is_the_pagerank_fixed_point(spark, sf001, duck):
     assert set(got) == set(nodes)
     rel = max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes)
     assert rel < 1e-4
+
+
+def test_viewer_features_are_worked_out_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def plays(user):
+        made.add(1)
+        return float(user % 7)
+    users = spark.range(40).select(F.col("id").alias("user_id"), plays("id").alias("plays"),
+                                   *[F.lit(1.0).alias(c) for c in ML.SEGMENT_FEATURES[1:]])
+    assert ML.segments(users, k=2).count() == 40
+    assert made.value == 40
