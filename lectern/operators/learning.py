@@ -179,10 +179,9 @@ def recommend_courses(progress: DataFrame, k: int = 5, listed: int = 100) -> Dat
     gain from weaker links is at most the next link of each course. The
     candidates that may still be among the best are then scored with all links.
     Viewers for whom a course outside the lists may be among them get longer lists."""
-    from lectern.operators.keyed import pairs_within_groups
+    from lectern.operators.pairs import pair_sums
     started = stored(progress.select("user_id", "course_id").distinct(), "started-courses")
-    shared = stored(pairs_within_groups(started, "user_id", "course_id")
-                    .groupBy("course_id_a", "course_id_b").agg(F.count(F.lit(1)).alias("shared")), "shared-viewers")
+    shared = stored(pair_sums(started, "user_id", "course_id").withColumnRenamed("total", "shared"), "shared-viewers")
     links = (shared.select(F.col("course_id_a").alias("source"), F.col("course_id_b").alias("course_id"), "shared")
              .unionByName(shared.select(F.col("course_id_b").alias("source"),
                                         F.col("course_id_a").alias("course_id"), "shared")))

@@ -1,10 +1,9 @@
 """Course vocabulary vectors: tf-idf distinctive words and cosine similarity.
 
 A course's vector is its per-word occurrence counts. The cosine of two
-courses is computed from the sparse vectors: course pairs sharing a word are
-made per word in bounded chunks (a word used by every course is spread over
-many tasks), products are summed per pair with a partial aggregate, and the
-norms are joined afterwards; the top five per course are cut per course.
+courses is computed from the sparse vectors: the products of counts are summed
+in blocks of courses (a word used by every course is spread over many tasks),
+and the norms are joined afterwards; the top five per course are cut per course.
 """
 
 from __future__ import annotations
@@ -12,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.keyed import pairs_within_groups
+from lectern.operators.pairs import pair_sums
 from lectern.operators.words import top_words_per_group
+from lectern.session import stored
 
 
 def course_word_counts(words_by_course: DataFrame) -> DataFrame:
@@ -37,10 +37,9 @@ def distinctive_words(counts: DataFrame, n_courses: int, k: int = 10) -> DataFra
 def cosine_top_k(counts: DataFrame, k: int = 5) -> DataFrame:
     """For each course, the ``k`` other courses with the highest cosine
     similarity of word-count vectors (ties by other id), similarity > 0."""
+    counts = stored(counts.select("course_id", "word", "n"), "course-words")
     norms = counts.groupBy("course_id").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_norm"))
-    half = (pairs_within_groups(counts, "word", "course_id", "n")
-            .groupBy("course_id_a", "course_id_b")
-            .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("_dot")))
+    half = stored(pair_sums(counts, "word", "course_id", "n").withColumnRenamed("total", "_dot"), "course-products")
     dots = (half.select(F.col("course_id_a").alias("course_id"), F.col("course_id_b").alias("other_course_id"), "_dot")
             .unionByName(half.select(F.col("course_id_b").alias("course_id"),
                                      F.col("course_id_a").alias("other_course_id"), "_dot")))

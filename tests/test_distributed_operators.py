@@ -3,6 +3,8 @@ small inputs built here (including hot keys, ties and nulls)."""
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -173,6 +175,41 @@ def test_pairs_within_groups_makes_each_pair_once(spark):
     assert got == want
 
 
+def test_pair_sums_match_brute_force(spark):
+    from lectern.operators.pairs import pair_sums
+    rnd = random.Random(9)
+    rows = {(g, rnd.randint(-450, 450)): rnd.randint(1, 5)
+            for g in range(200) for _ in range(rnd.choice([1, 2, 9, 60]))}
+    rows |= {(g, i): 2 for g in (998, 999) for i in range(700)}  # two groups with most items
+    df = spark.createDataFrame([(g, i, n) for (g, i), n in rows.items()] + [(None, 1, 1), (None, 2, 1), (5, None, 1)],
+                               "g bigint, item bigint, n bigint")
+    by_group, groups, products = {}, Counter(), Counter()
+    for (g, i), n in sorted(rows.items()):
+        by_group.setdefault(g, []).append((i, n))
+    for items in by_group.values():
+        for (a, n), (b, m) in combinations(items, 2):
+            groups[a, b] += 1
+            products[a, b] += n * m
+    for weight, want in ((None, groups), ("n", products)):
+        got = pair_sums(df, "g", "item", weight).toArrow().to_pydict()
+        assert len(got["total"]) == len(want)
+        assert dict(zip(zip(got["item_a"], got["item_b"]), got["total"])) == want
+
+
+def test_courses_with_common_viewers_are_counted_without_a_shuffle_of_pairs(spark, workdir):
+    """Forty viewers who each played all of 400 courses make 3.2 million pairs, of which 79,800 differ."""
+    from lectern.plans.engagement import co_viewed_courses
+    spark.range(400).selectExpr("id AS chapter_id", "id AS course_id").write.parquet(f"{workdir}/chapters.parquet")
+    (spark.range(40 * 400).selectExpr("id div 400 AS user_id", "id % 400 AS chapter_id",
+                                      "timestamp_ntz'2026-01-05 00:00:00' AS viewed_at",
+                                      "timestamp_ntz'2026-01-05 00:00:00' AS ingested_at")
+     .write.parquet(f"{workdir}/chapter_views.parquet"))
+    pairs = co_viewed_courses(spark, workdir)
+    assert pairs.where("shared_viewers = 40 AND course_a < course_b").count() == pairs.count() == 400 * 399 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cell" in plan and "hashpartitioning(course_id_a" not in plan
+
+
 def test_previous_and_next_in_order_match_brute_force(spark):
     from lectern.operators.sequences import next_in_order, previous_in_order
     from lectern.functions.times import hour_start
