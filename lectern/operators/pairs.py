@@ -125,7 +125,7 @@ class _Grid:
         same = self.left.places.keys() == self.right.places.keys()
         for top in range(0, len(left), step):
             band = self.sums[top:min(top + step, len(left)), :len(right)]
-            i, j = np.nonzero(band)
+            i, j = np.divmod(np.flatnonzero(band != 0), len(right))
             a, b, total = left[top + i], right[j], band[i, j]
             first = a < b
             if same:  # one block with itself: each pair is there in both orders
